@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame
 
 from kerbside.functions.numbers import exact_sum, percent, sum_where
 from kerbside.functions.sql import named
-from kerbside.functions.times import elapsed_seconds
 from kerbside.layers.codes import ZONE_COUNT, is_zone
+from kerbside.layers.fact import elapsed_minutes
 from kerbside.layers.zones import with_borough
-from kerbside.schemas import DROPOFF, PICKUP
 from kerbside.settings import DEFAULTS, Settings
 from kerbside.sources.inline import inline_rows
 
@@ -36,7 +35,7 @@ def borough_flows(
             origin_pct=percent("count(*)", "sum(count(*)) OVER (PARTITION BY pickup_borough)"),
             revenue=exact_sum("total_amount"),
             average_distance="avg(trip_distance)",
-            average_minutes=f"avg({elapsed_seconds(PICKUP, DROPOFF, settings.time_zone)}) / 60",
+            average_minutes=f"avg({elapsed_minutes(settings)})",
         )
     )
 

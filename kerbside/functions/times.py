@@ -17,9 +17,19 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def utc_seconds(wall_clock: str, zone: str) -> str:
+    """A time in ``zone`` as epoch seconds. A skipped or repeated one takes the earlier offset.
+
+    ``to_utc_timestamp`` resolves the zone once per task, where ``convert_timezone`` would parse
+    its name again for every row.
+    """
+    as_if_utc = f"timestamp_seconds({seconds_between(EPOCH, wall_clock)})"
+    return f"unix_seconds(to_utc_timestamp({as_if_utc}, {literal(zone)}))"
+
+
 def to_utc(wall_clock: str, zone: str) -> str:
-    """Read a time in ``zone`` as UTC. A skipped or repeated one takes the earlier offset."""
-    return f"convert_timezone({literal(zone)}, 'UTC', {wall_clock})"
+    """A whole-second time in ``zone`` as UTC, by the rules of :func:`utc_seconds`."""
+    return f"timestampadd(SECOND, {utc_seconds(wall_clock, zone)}, {EPOCH})"
 
 
 def to_local(utc: str, zone: str) -> str:
@@ -54,7 +64,7 @@ def seconds_between(start: str, end: str) -> str:
 
 def elapsed_seconds(start: str, end: str, zone: str) -> str:
     """Seconds that really passed between two wall-clock times of ``zone``."""
-    return seconds_between(to_utc(start, zone), to_utc(end, zone))
+    return f"({utc_seconds(end, zone)} - {utc_seconds(start, zone)})"
 
 
 def hour_number(time: str) -> str:

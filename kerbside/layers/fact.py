@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.keys import surrogate_key
 from kerbside.functions.sql import literal, named
-from kerbside.functions.times import day_of, hour_key, hour_of, seconds_between, to_utc
+from kerbside.functions.times import (
+    day_of,
+    elapsed_seconds,
+    from_hour_number,
+    hour_key,
+    utc_seconds,
+)
 from kerbside.layers.codes import decode
 from kerbside.schemas import DROPOFF, FACT_TRIPS, PICKUP, TRIP, TRIP_KEY, subset
 from kerbside.settings import DEFAULTS, Settings
@@ -32,7 +38,12 @@ DECODED = {
 
 def pickup_hour_utc(settings: Settings) -> str:
     """SQL for the UTC hour in which a trip starts, which is how weather is keyed."""
-    return hour_of(to_utc(PICKUP, settings.time_zone))
+    return from_hour_number(f"floor({utc_seconds(PICKUP, settings.time_zone)} / 3600)")
+
+
+def elapsed_minutes(settings: Settings) -> str:
+    """SQL for the minutes that a trip really took, also across a change of the clocks."""
+    return f"({elapsed_seconds(PICKUP, DROPOFF, settings.time_zone)} / 60)"
 
 
 def bare_facts(valid_trips: DataFrame) -> DataFrame:
@@ -52,24 +63,15 @@ def trip_facts(
     created_at: datetime,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """One fact per valid trip, linked to the distinct UTC hours in ``weather_hours.hour_utc``.
-
-    The duration is the time that really passed, also across a change of the clocks.
-    """
-    zone = settings.time_zone
-    facts = bare_facts(
-        valid_trips.select(
-            "*",
-            *named(trip_key=TRIP_HASH, _start=to_utc(PICKUP, zone), _end=to_utc(DROPOFF, zone)),
-        )
+    """One fact per valid trip, linked to the distinct UTC hours in ``weather_hours.hour_utc``."""
+    derived = named(
+        trip_key=TRIP_HASH,
+        trip_duration_minutes=f"round({elapsed_minutes(settings)}, 2)",
+        hour_utc=pickup_hour_utc(settings),
+        created_at=literal(created_at),
     )
+    facts = bare_facts(valid_trips.select("*", *derived))
     for code_set, (code, name) in DECODED.items():
         facts = decode(facts, labels, code_set, code, name)
     weather_keys = weather_hours.select("hour_utc", *named(weather_key=hour_key("hour_utc")))
-    derived = {
-        "trip_duration_minutes": f"round({seconds_between('_start', '_end')} / 60, 2)",
-        "created_at": literal(created_at),
-    }
-    return facts.join(weather_keys, F.expr(f"hour_utc = {hour_of('_start')}"), "left").selectExpr(
-        *(f"{derived.get(name, name)} AS {name}" for name in FACT_TRIPS)
-    )
+    return facts.join(weather_keys, "hour_utc", "left").selectExpr(*FACT_TRIPS)

@@ -5,14 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from kerbside import schemas
+from kerbside.functions.keys import fingerprint
 from kerbside.functions.numbers import truncated_int
 from kerbside.functions.sql import literal, literals, struct
 from kerbside.functions.text import file_name
 from kerbside.functions.times import seconds_between
 from kerbside.layers import codes
-from kerbside.operators.classify import RowRule, breaks, classify
+from kerbside.operators.classify import RowRule, breaks, classify, quarantined
 from kerbside.operators.dedupe import keep_greatest, keep_greatest_with_total
-from kerbside.schemas import DROPOFF, PICKUP, TRIP_KEY
+from kerbside.operators.joins import lookup_join
+from kerbside.schemas import DROPOFF, PICKUP, TRIP_SORT_KEY
 from kerbside.settings import DEFAULTS, Settings
 
 WALL_SECONDS = seconds_between(PICKUP, DROPOFF)
@@ -37,11 +39,8 @@ REPAIRS = {
     "trip_type": "coalesce(trip_type, 1)",
 }
 
-# The trip key with its most selective column first, which is the quickest order to sort by.
-SORT_KEY = (PICKUP, *(name for name in TRIP_KEY if name != PICKUP))
-
-# The same key as silver sees it, where zones out of range all count as missing.
-SILVER_KEY = tuple(REPAIRS.get(name, name) for name in SORT_KEY)
+# The trip key as silver sees it, where zones out of range all count as missing.
+SILVER_KEY = tuple(REPAIRS.get(name, name) for name in TRIP_SORT_KEY)
 
 # Of a trip's versions the highest fare wins, then the latest. The other columns break any tie.
 PRECEDENCE = ("fare_amount", "ingestion_time", *schemas.BRONZE_TRIPS)
@@ -108,12 +107,17 @@ def to_bronze(landing: DataFrame) -> DataFrame:
     return _replace(with_bronze_names(landing), integers)
 
 
-def _replace(rows: DataFrame, expressions: dict[str, str]) -> DataFrame:
+def _replace(rows: DataFrame, changes: dict[str, str]) -> DataFrame:
     return rows.selectExpr(
-        *(f"{expressions[name]} AS {name}" if name in expressions else name for name in rows.columns)
+        *(f"{changes[name]} AS {name}" if name in changes else name for name in rows.columns)
     )
 
 
+def repair(raw: DataFrame) -> DataFrame:
+    """Apply the ``REPAIRS``."""
+    return _replace(raw, REPAIRS)
+
+
 def chosen_versions(bronze: DataFrame) -> DataFrame:
     """The one raw row that stands for each trip."""
     return keep_greatest(bronze, SILVER_KEY, PRECEDENCE)
@@ -121,7 +125,7 @@ def chosen_versions(bronze: DataFrame) -> DataFrame:
 
 def clean_trips(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One repaired row per trip, with the issues and status of its raw values."""
-    return _replace(classify(chosen_versions(bronze), row_rules(settings)), REPAIRS)
+    return repair(classify(chosen_versions(bronze), row_rules(settings)))
 
 
 def with_usable_key(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -129,14 +133,32 @@ def with_usable_key(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return bronze.where(f"NOT {breaks(_key_rules(settings), 'FAIL')}")
 
 
-def valid_trips(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows of :func:`clean_trips` that are not quarantined.
+def valid_versions(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Those of the :func:`chosen_versions` that no rule puts in quarantine.
 
     Only the lineage rule depends on which version wins; the others apply before the shuffle.
     """
-    chosen = keep_greatest(with_usable_key(bronze, settings), SORT_KEY, PRECEDENCE)
-    traceable = chosen.where(f"NOT {_LINEAGE_RULE.condition}")
-    return _replace(classify(traceable, row_rules(settings)), REPAIRS)
+    chosen = keep_greatest(with_usable_key(bronze, settings), TRIP_SORT_KEY, PRECEDENCE)
+    return chosen.where(f"NOT {_LINEAGE_RULE.condition}")
+
+
+def valid_trips(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows of :func:`clean_trips` that are not quarantined."""
+    return repair(classify(valid_versions(bronze, settings), row_rules(settings)))
+
+
+def quarantined_trips(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows of :func:`clean_trips` that are quarantined, with their ``fail_reasons``.
+
+    A trip can fail only by its key or if one of its versions is untraceable, so no other trip
+    needs to be deduplicated.
+    """
+    marked = bronze.selectExpr("*", f"{fingerprint(TRIP_SORT_KEY)} AS _trip")
+    untraceable = marked.where(_LINEAGE_RULE.condition).selectExpr("_trip", "true AS _suspect")
+    suspects = lookup_join(marked, untraceable.distinct(), ["_trip"], "left").where(
+        f"_suspect OR {breaks(_key_rules(settings), 'FAIL')}"
+    )
+    return quarantined(clean_trips(suspects.drop("_trip", "_suspect"), settings))
 
 
 def updated_silver(

@@ -6,13 +6,15 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from kerbside.functions.sql import any_of, first_match, literal
+from kerbside.functions.sql import any_of, first_match, literals
 
 IS_VALID = "dq_status IN ('PASS', 'WARN')"
 IS_QUARANTINED = "dq_status = 'FAIL'"
 VIEW_NAME = first_match({"valid": IS_VALID, "quarantined": IS_QUARANTINED}, "unclassified")
 FAIL_REASONS = "filter(qc_error_descriptions, issue -> issue LIKE 'FAIL:%')"
 
+_MAX_RULES = 63
+
 
 @dataclass(frozen=True)
 class RowRule:
@@ -37,13 +39,22 @@ def breaks(rules: Sequence[RowRule], severity: str) -> str:
 
 
 def classify(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
-    """Add ``qc_error_descriptions``, in rule order, and the worst severity as ``dq_status``."""
-    entries = ", ".join(f"IF({rule.condition}, {literal(rule.issue)}, '')" for rule in rules)
-    status = first_match({"FAIL": breaks(rules, "FAIL"), "WARN": breaks(rules, "WARN")}, "PASS")
-    # Neither column uses a lambda, which would take the whole projection out of generated code.
-    return rows.selectExpr(
-        "*",
-        f"array_remove(array({entries}), '') AS qc_error_descriptions",
+    """Add ``qc_error_descriptions``, in rule order, and the worst severity as ``dq_status``.
+
+    Each rule sets one bit of a number from which both columns follow, so they cannot disagree,
+    and a clean row never builds a list.
+    """
+    if not 0 < len(rules) <= _MAX_RULES:
+        raise ValueError(f"between 1 and {_MAX_RULES} rules can be applied at once")
+    bits = {1 << position: rule for position, rule in enumerate(rules)}
+    found = " | ".join(f"IF({rule.condition}, {bit}L, 0L)" for bit, rule in bits.items())
+    failures = sum(bit for bit, rule in bits.items() if rule.severity == "FAIL")
+    every_issue = f"array({literals(rule.issue for rule in rules)})"
+    issues = f"filter({every_issue}, (issue, position) -> getbit(_found, position) = 1)"
+    status = first_match({"PASS": "_found = 0", "FAIL": f"_found & {failures}L != 0"}, "WARN")
+    return rows.selectExpr("*", f"{found} AS _found").selectExpr(
+        "* EXCEPT (_found)",
+        f"IF(_found = 0, array(), {issues}) AS qc_error_descriptions",
         f"{status} AS dq_status",
     )
 

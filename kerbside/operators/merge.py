@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from kerbside.functions.sql import first_match, named, struct
+from kerbside.functions.sql import first_match, struct
 
 ACTION = "action"
-DUPLICATE_KEY_MESSAGE = "cannot merge: more than one row has the key "
+DUPLICATE_KEY_MESSAGE = "cannot merge: the source has more than one row with the key "
 
 
 def merge(
@@ -17,43 +17,38 @@ def merge(
 
     The action is ``inserted`` or ``untouched`` for a key on one side only, else ``updated`` or
     ``unchanged``. Nulls in a key match each other. The ``keep`` columns, such as a creation time,
-    are set on insert and never updated. A key that either side holds twice fails the job,
-    because the outcome would be arbitrary.
-
-    Both sides cross one range shuffle, which pairs the rows, counts duplicates and leaves the
-    result evenly split and ordered by ``key``, ready to be written.
+    are set on insert and never updated. A key that the source holds twice fails the job, because
+    the outcome would be arbitrary.
     """
     values = [name for name in target.columns if name not in key]
-    compared = [name for name in values if name not in keep]
-    pairs = (
-        target.selectExpr(*key, f"{struct(values)} AS _old")
-        .unionByName(source.selectExpr(*key, f"{struct(values)} AS _new"), allowMissingColumns=True)
-        .repartitionByRange(*key)
-        .groupBy(*key)
-        .agg(
-            *named(
-                _old="any_value(_old, true)",
-                _new="any_value(_new, true)",
-                _copies="greatest(count(_old), count(_new))",
-            )
-        )
+    # Nulls inside a struct are equal, so the duplicate check and the join share one shuffle and
+    # one sort. The hash in front gives that sort a prefix which settles nearly every comparison.
+    match_on = (f"xxhash64({', '.join(key)}) AS _hash", f"{struct(key)} AS _key")
+    refusal = f"raise_error(concat('{DUPLICATE_KEY_MESSAGE}', to_json(_key)))"
+    stored = target.selectExpr(
+        *match_on, "true AS _stored", *(f"{name} AS _stored_{name}" for name in values)
+    )
+    incoming = (
+        source.selectExpr(*match_on, *values)
+        .selectExpr("*", "count(*) OVER (PARTITION BY _hash, _key) AS _incoming")
+        .where(f"IF(_incoming > 1, {refusal}, true)")
     )
-    refusal = f"raise_error(concat('{DUPLICATE_KEY_MESSAGE}', to_json({struct(key)})))"
+    equal = (f"{name} <=> _stored_{name}" for name in values if name not in keep)
     action = first_match(
         {
-            "inserted": "_old IS NULL",
-            "untouched": "_new IS NULL",
-            "unchanged": " AND ".join(f"_old.{name} <=> _new.{name}" for name in compared) or "true",
+            "inserted": "_stored IS NULL",
+            "untouched": "_incoming IS NULL",
+            "unchanged": " AND ".join(equal) or "true",
         },
         otherwise="updated",
     )
 
     def merged(name: str) -> str:
         if name in key:
-            return name
-        preferred, other = ("_old", "_new") if name in keep else ("_new", "_old")
-        return f"IF({preferred} IS NULL, {other}.{name}, {preferred}.{name}) AS {name}"
+            return f"_key.{name}"
+        from_target = "_stored" if name in keep else "_incoming IS NULL"
+        return f"IF({from_target}, _stored_{name}, {name}) AS {name}"
 
-    return pairs.where(f"IF(_copies > 1, {refusal}, true)").selectExpr(
+    return stored.join(incoming, ["_hash", "_key"], "full").selectExpr(
         *map(merged, target.columns), f"{action} AS {ACTION}"
     )

@@ -1,7 +1,7 @@
 """Questions about consecutive rows, for series too long to sort in one task.
 
 A window partitioned by series sends a whole series to one task. These operators cut each series
-into periods, work on the periods in parallel, and join them up through one summary row each.
+into periods, work on the periods in parallel, and join them up through a row or two each.
 """
 
 from collections.abc import Sequence
@@ -26,10 +26,22 @@ class Series:
     order: tuple[str, ...]
     period: str
 
+    def in_periods(self, rows: DataFrame) -> DataFrame:
+        """Add ``_period``, and a ``_hash`` that spares the sort most text comparisons."""
+        return rows.selectExpr(
+            "*", f"{self.period} AS _period", f"xxhash64(_period, {', '.join(self.key)}) AS _hash"
+        )
+
+    @property
+    def whole(self) -> str:
+        """Window over the rows of one series."""
+        return f"PARTITION BY {', '.join(self.key)} ORDER BY {', '.join(self.order)}"
+
     @property
     def within_period(self) -> str:
         """Window over the rows of one period."""
-        return f"PARTITION BY {', '.join(self.key)}, _period ORDER BY {', '.join(self.order)}"
+        key = ", ".join(["_hash", "_period", *self.key])
+        return f"PARTITION BY {key} ORDER BY {', '.join(self.order)}"
 
     @property
     def across_periods(self) -> str:
@@ -39,16 +51,20 @@ class Series:
 
 def with_previous(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """Add the struct ``previous``: ``columns`` of the row before, null for a series' first row."""
-    periods = rows.selectExpr("*", f"{series.period} AS _period", f"{struct(columns)} AS _values")
-    carried = (
-        periods.groupBy(*series.key, "_period")
-        .agg(*named(_last=f"max_by(_values, {struct(series.order)})"))
-        .selectExpr(*series.key, "_period", f"lag(_last) OVER ({series.across_periods}) AS _carried")
-    )
-    return periods.join(carried, [*series.key, "_period"]).selectExpr(
+    row_before = f"lag({struct(columns)})"
+    local = series.in_periods(rows).selectExpr(
         *rows.columns,
-        f"coalesce(lag(_values) OVER ({series.within_period}), _carried) AS previous",
+        f"{row_before} OVER ({series.within_period}) AS _previous",
+        f"lead(true) OVER ({series.within_period}) IS NULL AS _closes_period",
+    )
+    # Among only the first and last rows of the periods, each first row follows its predecessor.
+    openers = (
+        local.where("_previous IS NULL OR _closes_period")
+        .selectExpr("*", f"{row_before} OVER ({series.whole}) AS previous")
+        .where("_previous IS NULL")
     )
+    others = local.where("_previous IS NOT NULL").selectExpr("*", "_previous AS previous")
+    return others.union(openers).drop("_previous", "_closes_period")
 
 
 def longest_streak(rows: DataFrame, series: Series, condition: str) -> DataFrame:
@@ -59,12 +75,12 @@ def longest_streak(rows: DataFrame, series: Series, condition: str) -> DataFrame
     """
     key = series.key
     streaks = (
-        rows.selectExpr(*key, *series.order, f"{series.period} AS _period", f"{condition} AS _hit")
+        series.in_periods(rows.selectExpr("*", f"{condition} AS _hit"))
         .selectExpr("*", f"count_if(_hit IS NOT TRUE) OVER ({series.within_period}) AS _breaks")
-        .groupBy(*key, "_period", "_breaks")
+        .groupBy(*key, "_hash", "_period", "_breaks")
         .agg(*named(_length="count_if(_hit)"))
     )
-    periods = streaks.groupBy(*key, "_period").agg(
+    periods = streaks.groupBy(*key, "_hash", "_period").agg(
         *named(
             _longest="max(_length)",
             _opening="sum(IF(_breaks = 0, _length, 0))",

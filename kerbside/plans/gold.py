@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from kerbside.errors import CalendarError
 from kerbside.layers import marts
-from kerbside.layers.dates import calendar_summary, date_dimension
+from kerbside.layers.dates import calendar_bounds, calendar_summary, date_dimension
 from kerbside.layers.fact import trip_facts
 from kerbside.layers.weather import weather_dimension
 from kerbside.layers.zones import zone_dimension
 from kerbside.operators.classify import valid
 from kerbside.plans.run import Run
 from kerbside.session import run_together
-from kerbside.sources.table import Partitions
+from kerbside.sources.table import Change
 from kerbside.sources.warehouse import Warehouse
 
 _SET_ON_INSERT = ["created_at"]
@@ -22,7 +22,10 @@ _SET_ON_INSERT = ["created_at"]
 def upsert_dim_date(warehouse: Warehouse, trips: DataFrame, weather: DataFrame, run: Run) -> None:
     """Extend the calendar over all trip and weather dates, and verify that it has no gap."""
     table = warehouse["dim_date"]
-    table.upsert(date_dimension(trips, weather, run.settings))
+    needed = calendar_bounds(trips, weather, run.settings).select("date_from", "date_to")
+    stored = table.read().selectExpr("full_date AS date_from", "full_date AS date_to")
+    ends = needed.union(stored).selectExpr("min(date_from)", "max(date_to)").first()
+    table.upsert(date_dimension(warehouse.spark, ends, run.settings))
     summary = calendar_summary(table.read()).first()
     if summary.missing_days or summary.repeated_days:
         raise CalendarError(
@@ -70,14 +73,15 @@ def upsert_facts(
 
 
 def refresh_facts(
-    warehouse: Warehouse, labels: DataFrame, run: Run, dates: Partitions = None
+    warehouse: Warehouse, labels: DataFrame, run: Run, change: Change | None = None
 ) -> None:
-    """Make the facts of some pickup dates, or of all, equal to the valid trips in silver.
+    """Make the facts equal to the valid silver trips: all of them, or after one silver ``change``.
 
-    A trip whose newest version is quarantined leaves the fact table.
+    A trip whose winning version is now quarantined leaves the fact table.
     """
+    silver, dates = change or (warehouse["silver_trips"].read(), None)
     facts = trip_facts(
-        valid(warehouse["silver_trips"].read(dates)),
+        valid(silver),
         warehouse["dim_weather"].read().selectExpr("weather_timestamp AS hour_utc"),
         labels,
         run.started_at,

@@ -35,14 +35,14 @@ def load_month(
 ) -> None:
     """Load one file month of ``trips`` and ``landing``, and carry it on to silver and the facts.
 
-    Only the pickup dates that occur in the month are rewritten; with late or corrected trips
-    these include earlier ones. The facts take their weather from the stored dimension.
+    Late trips add to earlier pickup dates and corrections rewrite them; no other date is touched.
+    The facts take their weather from the stored dimension.
     """
     bronze.adopt_trips(warehouse, trips, month)
     if landing is not None:
         bronze.load_trip_files(warehouse, landing, month)
-    dates = silver.upsert_trips(warehouse, warehouse["bronze_trips"].read([month]), run)
-    gold.refresh_facts(warehouse, labels, run, dates)
+    silver.upsert_trips(warehouse, warehouse["bronze_trips"].read([month]), run)
+    gold.refresh_facts(warehouse, labels, run, warehouse["silver_trips"].last_change())
 
 
 def load_all_months(

@@ -1,16 +1,19 @@
 """Running a layer's checks, recording them, and putting them to the gate."""
 
 import logging
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from kerbside.functions.sql import literal, literals, named, struct
 from kerbside.plans.run import Run
 from kerbside.quality import gate, history
-from kerbside.quality.suite import Suite, Tables
-from kerbside.schemas import RUN_KEY
-from kerbside.session import materialize
+from kerbside.quality.suite import Probe, Suite, Tables
+from kerbside.schemas import DQ_RESULTS, RUN_KEY
+from kerbside.session import run_together
 from kerbside.settings import DEFAULTS, Settings
+from kerbside.sources.inline import inline_rows
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.warehouse import TABLES, Warehouse
 
@@ -54,9 +57,18 @@ def record_run_log(warehouse: Warehouse, flagged_results: DataFrame) -> None:
 
 
 def record_checks(warehouse: Warehouse, suite: Suite, tables: Tables, run: Run) -> DataFrame:
-    """Run a suite, record its results and log line under the run's id, and return the results."""
-    stamp = named(run_id=literal(run.run_id), run_ts=literal(run.started_at))
-    results = materialize(suite.run(tables).select(*stamp, "*").coalesce(1))
+    """Run a suite, record its results and log line under the run's id, and return the results.
+
+    Each probe is a job of its own that returns one row per check. Side by side they are planned
+    in parallel, and the small ones fill the gaps that the large ones leave on the cluster.
+    """
+
+    def graded(probe: Probe) -> list[Row]:
+        return replace(suite, probes=(probe,)).run(tables).collect()
+
+    parts = run_together(warehouse.spark, *(partial(graded, probe) for probe in suite.probes))
+    stamped = ((run.run_id, run.started_at, *row) for part in parts for row in part)
+    results = inline_rows(warehouse.spark, stamped, DQ_RESULTS)
     record_results(warehouse, results)
     record_run_log(warehouse, _flagged(results, suite))
     return results

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,7 @@ class Tables:
         self.settings = settings
         self._read = read
         self._frames: dict[str, DataFrame] = {}
+        self._lock = Lock()
 
     @classmethod
     def of(cls, frames: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> "Tables":
@@ -28,9 +30,10 @@ class Tables:
         return cls(frames.__getitem__, settings)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = self._read(name)
-        return self._frames[name]
+        with self._lock:
+            if name not in self._frames:
+                self._frames[name] = self._read(name)
+            return self._frames[name]
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from kerbside.layers.fact import bare_facts
-from kerbside.layers.trips import valid_trips
+from kerbside.layers.trips import repair, valid_versions
 from kerbside.layers.weather import observations
 from kerbside.layers.zones import clean_zones, zone_dimension
 from kerbside.sources.inputs import Inputs
@@ -16,8 +16,8 @@ class Derived(Inputs):
 
     @cached_property
     def facts(self) -> DataFrame:
-        """The valid trips under their fact names."""
-        return bare_facts(valid_trips(self.trips))
+        """The valid trips under their fact names, without their issue lists."""
+        return bare_facts(repair(valid_versions(self.trips)))
 
     @cached_property
     def typed_weather(self) -> DataFrame:

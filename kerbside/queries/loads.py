@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.analytics import reconciliation
-from kerbside.layers.trips import SORT_KEY, with_bronze_names
+from kerbside.layers.trips import with_bronze_names
 from kerbside.operators.dedupe import keep_greatest
 from kerbside.plans import bronze, weather_extract
-from kerbside.schemas import TRIP, TRIP_KEY, subset
+from kerbside.schemas import TRIP, TRIP_KEY, TRIP_SORT_KEY, subset
 from kerbside.sources import weather_csv, weather_responses
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.table import Table, TableSpec
 from kerbside.sources.warehouse import BY_PICKUP_DATE, Warehouse
 
 _CORRECTABLE = ("fare_amount", "tip_amount")
-_TRIP_CHARGES = TableSpec(subset(TRIP, *TRIP_KEY, *_CORRECTABLE), SORT_KEY, BY_PICKUP_DATE)
+_TRIP_CHARGES = TableSpec(subset(TRIP, *TRIP_KEY, *_CORRECTABLE), TRIP_SORT_KEY, BY_PICKUP_DATE)
 
 
 def preload_source_check(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -87,7 +87,7 @@ def merge_rerun_proof(spark: SparkSession, input_folder: str) -> DataFrame:
 
 def _corrected_charges(inputs: Inputs, times: int) -> Table:
     table = Warehouse.scratch(inputs.spark).table("trip_charges", _TRIP_CHARGES)
-    table.append(keep_greatest(inputs.trips, SORT_KEY, _CORRECTABLE))
+    table.append(keep_greatest(inputs.trips, TRIP_SORT_KEY, _CORRECTABLE))
     for _ in range(times):
-        table.upsert(keep_greatest(with_bronze_names(inputs.landing), SORT_KEY, _CORRECTABLE))
+        table.upsert(keep_greatest(with_bronze_names(inputs.landing), TRIP_SORT_KEY, _CORRECTABLE))
     return table

@@ -50,8 +50,7 @@ def trip_issue_classification(spark: SparkSession, input_folder: str) -> DataFra
 
 def trip_quarantine(spark: SparkSession, input_folder: str) -> DataFrame:
     """The trips kept out of gold, with their reasons and lineage."""
-    kept_back = classify.quarantined(trips.clean_trips(Inputs(spark, input_folder).trips))
-    return kept_back.select(
+    return trips.quarantined_trips(Inputs(spark, input_folder).trips).select(
         *TRIP_KEY, "fare_amount", "source_file", "ingestion_time", "fail_reasons"
     )
 

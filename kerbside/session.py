@@ -4,12 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.errors import KerbsideError
 
+Result = TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _COMMON_OPTIONS = {
@@ -67,9 +70,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_together(spark: SparkSession, *tasks: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     """Submit independent jobs side by side, wait for all, and raise the first one's failure."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        for future in [pool.submit(inherit(task)) for task in tasks]:
-            future.result()
+        futures = [pool.submit(inherit(task)) for task in tasks]
+    return [future.result() for future in futures]

@@ -17,10 +17,10 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 
 
 def inline_rows(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
-    """A few rows as a local relation, which needs no Python workers and has a known size."""
+    """A few rows as one local partition, which needs no Python workers and has a known size."""
     spark_schema = StructType.fromDDL(ddl(schema))
     records = [dict(zip(schema, row, strict=True)) for row in rows]
     if not records:
         return no_rows(spark, schema)
     table = pa.Table.from_pylist(records, to_arrow_schema(spark_schema))
-    return spark.createDataFrame(table, spark_schema)
+    return spark.createDataFrame(table, spark_schema).coalesce(1)

@@ -13,6 +13,7 @@ keeps showing the version that it was read from. A table takes one writer at a t
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
@@ -38,6 +39,8 @@ Partitions = Collection[str | None] | None
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_BOOKKEEPING: Schema = {ACTION: "string", "write_id": "string"}
+
 _MERGE_COUNTS = ("inserted", "updated", "deleted", "copied")
 HISTORY: Schema = {
     "version": "int",
@@ -77,6 +80,13 @@ class Batch(NamedTuple):
     number: int
 
 
+class Change(NamedTuple):
+    """What one change wrote: ``rows`` replace the ``partitions``, and are additions elsewhere."""
+
+    rows: DataFrame
+    partitions: Partitions
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. Number 0 is a table that does not exist yet."""
@@ -85,6 +95,7 @@ class Version:
     operation: str = ""
     committed_at: str = ""
     write_id: str = ""
+    replaced: list[str | None] | None = None
     schema: Schema = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
@@ -103,8 +114,9 @@ class Version:
 
 
 def _partition_value(folder: str) -> str | None:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else unquote(value)
+    """The value in ``write_id=.../column=value``. An unpartitioned table is all null partition."""
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value in ("", _NULL_PARTITION) else unquote(value)
 
 
 class Table:
@@ -117,6 +129,7 @@ class Table:
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
         self._latest: Version | None = None
+        self._last_scan: tuple[list[str], DataFrame | None] = ([], None)
 
     # Reading
 
@@ -137,13 +150,19 @@ class Table:
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows now stored, or those of some partitions."""
-        return self._scan(self.version(), partitions).selectExpr(*self.spec.schema)
+        return self._scan(self.version().folders_of(partitions)).selectExpr(*self.spec.schema)
 
     def read_with_actions(self) -> DataFrame:
         """The rows now stored, each with what the latest change, an upsert, did to it."""
         version = self.version()
         action = f"IF(write_id = {literal(version.write_id)}, {ACTION}, 'untouched') AS {ACTION}"
-        return self._scan(version, None).selectExpr(*self.spec.schema, action)
+        return self._scan(version.folders).selectExpr(*self.spec.schema, action)
+
+    def last_change(self) -> Change:
+        """What the latest change wrote, for carrying just that on to a dependent table."""
+        version = self.version()
+        written = [folder for folder in version.folders if version.write_id in folder]
+        return Change(self._scan(written).selectExpr(*self.spec.schema), version.replaced)
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions into which ``rows`` fall. They are dates or months, so they are few."""
@@ -156,6 +175,15 @@ class Table:
         """The stored partitions that may share keys with ``rows``; no job runs if none exist."""
         return self.partitions_of(rows) if self.version().folders else None
 
+    def partitions_sharing_keys(self, rows: DataFrame) -> Partitions:
+        """The stored partitions that do share a key with ``rows``, found from the keys alone."""
+        candidates = self.partitions_touched_by(rows)
+        if not candidates:
+            return candidates
+        key = self.spec.key
+        keys = rows.select(*key).distinct()
+        return self.partitions_of(join_on(self.read(candidates), keys, key, "left_semi"))
+
     def history(self) -> DataFrame:
         """One row per version, with the rows that an upsert inserted, updated, deleted, copied."""
         rows = (
@@ -200,6 +228,13 @@ class Table:
         base = self.version()
         self._store(base, "rewrite", change(self.read(partitions)), partitions, batch)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that several changes have added files to."""
+        writes = Counter(map(_partition_value, self.version().folders))
+        scattered = [partition for partition, count in writes.items() if count > 1]
+        if scattered:
+            self.rewrite(lambda rows: rows.hint("rebalance"), scattered)
+
     def insert_new_keys(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Add those of ``rows``, one per key, whose key is not yet stored in ``partitions``."""
         base, key = self.version(), self.spec.key
@@ -223,7 +258,8 @@ class Table:
         rows = conform(rows, self.spec.schema)
         if base.folders:
             groups = rows.selectExpr(f"{group} AS _group", "true AS _replaced").distinct()
-            stored = lookup_join(_with_group(self._scan(base), group), groups, ["_group"], "left")
+            stored = _with_group(self._scan(base.folders), group)
+            stored = lookup_join(stored, groups, ["_group"], "left")
             affected = self.partitions_of(stored.where("_replaced"))
             survivors = stored.where("_replaced IS NULL").where(self._within(affected))
             rows = conform(survivors, self.spec.schema).union(rows)
@@ -236,7 +272,10 @@ class Table:
     def synchronize(
         self, rows: DataFrame, keep: Sequence[str] = (), partitions: Partitions = None
     ) -> None:
-        """Upsert the complete content of ``partitions``, deleting the keys that it lacks."""
+        """Upsert the complete content of ``partitions``, deleting the keys that it lacks.
+
+        Rows of other partitions must have new keys, and are added.
+        """
         self._merge(rows, keep, partitions, delete_missing=True)
 
     # Layout and versions
@@ -253,23 +292,26 @@ class Table:
         values = ", ".join(literal(value or _NULL_PARTITION) for value in partitions) or "NULL"
         return f"coalesce(CAST({column} AS string), '{_NULL_PARTITION}') IN ({values})"
 
-    def _scan(self, version: Version, partitions: Partitions = None) -> DataFrame:
-        schema = {
-            **self.spec.schema,
-            **self._partition_schema,
-            ACTION: "string",
-            "write_id": "string",
-        }
-        paths = [f"{self._data.path}/{folder}" for folder in version.folders_of(partitions)]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).option("basePath", self._data.path).parquet(*paths)
+    def _scan(self, folders: list[str]) -> DataFrame:
+        """The stored files with their bookkeeping columns. A repeated scan is not listed again."""
+        last_folders, rows = self._last_scan
+        if rows is None or folders != last_folders:
+            schema = self.spec.schema | self._partition_schema | _BOOKKEEPING
+            if folders:
+                reader = self.spark.read.schema(ddl(schema)).option("basePath", self._data.path)
+                rows = reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
+            else:
+                rows = no_rows(self.spark, schema)
+            self._last_scan = (folders, rows)
+        return rows
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        rows, partitioning = conform(rows, self.spec.schema), self.spec.partitioning
+        partitioning = self.spec.partitioning
         if partitioning is None:
             return rows
-        return rows.withColumn(partitioning.column, F.expr(partitioning.expression))
+        rows = rows.withColumn(partitioning.column, F.expr(partitioning.expression))
+        # Unlike a plain repartition, a rebalance splits a partition too large for one task.
+        return rows.hint("rebalance", partitioning.column) if partitioning.gather else rows
 
     def _store(
         self,
@@ -279,24 +321,19 @@ class Table:
         replacing: Partitions,
         batch: Batch | None = None,
     ) -> None:
-        if base.includes(batch):
-            return
-        rows, partitioning = self._laid_out(rows), self.spec.partitioning
-        if partitioning and partitioning.gather:
-            # Unlike a plain repartition, this splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", partitioning.column)
-        self._publish(base, operation, self._write(rows), replacing, batch, {})
+        if not base.includes(batch):
+            write_id = self._write(self._laid_out(conform(rows, self.spec.schema)))
+            self._publish(base, operation, write_id, replacing, batch, {})
 
     def _merge(
         self, rows: DataFrame, keep: Sequence[str], partitions: Partitions, delete_missing: bool
     ) -> None:
         base = self.version()
-        stored = self._scan(base, partitions).selectExpr(*self.spec.schema | self._partition_schema)
-        # With the partition leading the key, the merge's own shuffle also gathers the partitions.
-        key = list(dict.fromkeys([*self._partition_schema, *self.spec.key]))
+        merged = merge(self.read(partitions), conform(rows, self.spec.schema), self.spec.key, keep)
         deleted = f"{ACTION} = 'untouched'" if delete_missing else "false"
+        # Counted in the writing stage, where Spark takes each task's figures exactly once.
         counts = Observation()
-        merged = merge(stored, self._laid_out(rows), key, keep).observe(
+        counted = self._laid_out(merged).observe(
             counts,
             *named(
                 inserted=f"count_if({ACTION} = 'inserted')",
@@ -305,7 +342,7 @@ class Table:
                 copied=f"count_if({ACTION} IN ('unchanged', 'untouched') AND NOT ({deleted}))",
             ),
         )
-        write_id = self._write(merged.where(f"NOT ({deleted})"))
+        write_id = self._write(counted.where(f"NOT ({deleted})"))
         self._publish(base, "upsert", write_id, partitions, None, counts.get)
 
     def _write(self, rows: DataFrame) -> str:
@@ -335,6 +372,7 @@ class Table:
             operation=operation,
             committed_at=utc_now().isoformat(),
             write_id=write_id,
+            replaced=None if replacing is None else list(replacing),
             schema=self.spec.schema,
             folders=[folder for folder in base.folders if folder not in replaced] + written,
             last_batches=base.last_batches | ({batch.stream: batch.number} if batch else {}),

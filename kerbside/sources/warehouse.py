@@ -27,7 +27,7 @@ TABLES = {
         schemas.GRID_HOUR_KEY,
         Partitioning("date_month", "string", month_or_none("date_text")),
     ),
-    "silver_trips": TableSpec(schemas.SILVER_TRIPS, schemas.TRIP_KEY, BY_PICKUP_DATE),
+    "silver_trips": TableSpec(schemas.SILVER_TRIPS, schemas.TRIP_SORT_KEY, BY_PICKUP_DATE),
     "silver_zones": TableSpec(schemas.SILVER_ZONES, ("location_id",)),
     "silver_weather": TableSpec(schemas.SILVER_WEATHER, ("date_text",)),
     "dim_date": TableSpec(schemas.DIM_DATE, ("date_key",)),

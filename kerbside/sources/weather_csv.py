@@ -12,8 +12,10 @@ from kerbside.operators.dedupe import keep_first
 from kerbside.schemas import BRONZE_GRID_WEATHER, MEASURES, WEATHER_CSV, conform
 
 HEADER = ",".join(WEATHER_CSV)
-FIELD_COUNT = len(WEATHER_CSV)
 
+_COMMAS = "octet_length(line) - octet_length(replace(line, ','))"
+_HAS_ALL_FIELDS = f"({_COMMAS} = {len(WEATHER_CSV) - 1})"
+_DELIVERY = ("delivery_id", "file_name", "landed_at")
 _BRONZE_NAMES = {
     "date": "date_text",
     "month": "month_text",
@@ -22,26 +24,23 @@ _BRONZE_NAMES = {
 }
 
 
-def _split(deliveries: DataFrame) -> DataFrame:
-    """Replace the text by its ``header`` line and ``records``, the fields of each other line."""
-    kept = ("delivery_id", "file_name", "landed_at")
-    lines = deliveries.selectExpr(*kept, r"array_remove(split(csv_text, r'\r?\n'), '') AS lines")
-    return lines.selectExpr(
-        *kept,
-        "get(lines, 0) AS header",
-        "transform(slice(lines, 2, size(lines)), line -> split(line, ',')) AS records",
+def _with_lines(deliveries: DataFrame) -> DataFrame:
+    """Replace the text by its ``header`` and its other non-empty ``lines``."""
+    all_lines = r"array_remove(split(replace(csv_text, '\r\n', '\n'), '\n'), '') AS all_lines"
+    return deliveries.selectExpr(*_DELIVERY, all_lines).selectExpr(
+        *_DELIVERY, "get(all_lines, 0) AS header", "slice(all_lines, 2, size(all_lines)) AS lines"
     )
 
 
 def shapes(deliveries: DataFrame) -> DataFrame:
     """Per delivery: its ``header``, its ``data_rows`` and the ``bad_rows`` of the wrong width."""
-    return _split(deliveries).select(
+    return _with_lines(deliveries).select(
         "delivery_id",
         "file_name",
         "header",
         *named(
-            data_rows="CAST(size(records) AS bigint)",
-            bad_rows=f"CAST(size(filter(records, r -> size(r) != {FIELD_COUNT})) AS bigint)",
+            data_rows="CAST(size(lines) AS bigint)",
+            bad_rows=f"CAST(size(filter(lines, line -> NOT {_HAS_ALL_FIELDS})) AS bigint)",
         ),
     )
 
@@ -51,32 +50,35 @@ def malformed_deliveries(deliveries: DataFrame) -> DataFrame:
     return shapes(deliveries).where("bad_rows > 0").drop("header")
 
 
-def _lines(deliveries: DataFrame, records: str) -> DataFrame:
+def _cells(with_lines: DataFrame, chosen_lines: str) -> DataFrame:
+    """One row per chosen line, with a text column per field and nulls for empty ones."""
     cells = (f"nullif(fields[{index}], '') AS `{name}`" for index, name in enumerate(WEATHER_CSV))
-    kept = ("delivery_id", "file_name", "landed_at")
-    exploded = _split(deliveries).selectExpr(*kept, f"explode({records}) AS fields")
-    return exploded.selectExpr(*kept, *cells)
+    return (
+        with_lines.selectExpr("* EXCEPT (header, lines)", f"explode({chosen_lines}) AS line")
+        .selectExpr("* EXCEPT (line)", "split(line, ',') AS fields")
+        .selectExpr("* EXCEPT (fields)", *cells)
+    )
 
 
 def well_formed_lines(deliveries: DataFrame) -> DataFrame:
-    """Every data line of the right width, as text columns with nulls for empty cells."""
-    return _lines(deliveries, f"filter(records, r -> size(r) = {FIELD_COUNT})")
-
-
-def lines_of_well_formed_files(deliveries: DataFrame) -> DataFrame:
-    """Like :func:`well_formed_lines`, but one bad line leaves out its whole delivery."""
-    return _lines(deliveries, f"IF(forall(records, r -> size(r) = {FIELD_COUNT}), records, NULL)")
+    """Every data line of the right width, whatever else its delivery holds."""
+    return _cells(_with_lines(deliveries), f"filter(lines, line -> {_HAS_ALL_FIELDS})")
 
 
 def first_delivered_hours(deliveries: DataFrame) -> DataFrame:
-    """One bronze row per grid point and time text, from the first delivery that holds it.
+    """One bronze row per grid point and time text, from the first well-formed delivery with it.
 
     If that delivery repeats the hour, a digest of the content decides, so that the choice does
-    not depend on the order of the lines.
+    not depend on the order of the lines. Other deliveries are spared the hashing.
     """
+    times = "transform(lines, line -> substring_index(line, ',', 1))"
+    judged = _with_lines(deliveries).selectExpr(
+        "*", f"size(array_distinct({times})) < size(lines) AS repeats_a_time"
+    )
+    digest = f"IF(repeats_a_time, {content_digest([*MEASURES, 'month'])}, NULL)"
     chosen = keep_first(
-        lines_of_well_formed_files(deliveries),
-        key=["longitude", "latitude", "date"],
-        order=["landed_at", "delivery_id", f"{content_digest([*MEASURES, 'month'])} DESC"],
+        _cells(judged, f"IF(forall(lines, line -> {_HAS_ALL_FIELDS}), lines, NULL)"),
+        key=["xxhash64(latitude, longitude, date)", "latitude", "longitude", "date"],
+        order=["landed_at", "delivery_id", f"{digest} DESC"],
     )
     return conform(chosen.withColumnsRenamed(_BRONZE_NAMES), BRONZE_GRID_WEATHER)

@@ -7,16 +7,16 @@ from kerbside.functions.numbers import cents, exact_sum_or_zero
 from kerbside.functions.sql import first_match, named
 from kerbside.functions.times import day_of, hour_key, hour_of
 from kerbside.layers.fact import pickup_hour_utc
-from kerbside.layers.trips import SORT_KEY, with_usable_key
+from kerbside.layers.trips import with_usable_key
 from kerbside.layers.weather import hourly
 from kerbside.operators.joins import lookup_join
-from kerbside.schemas import BRONZE_TRIPS, PICKUP, TRIP, subset
+from kerbside.schemas import BRONZE_TRIPS, PICKUP, TRIP, TRIP_SORT_KEY, subset
 from kerbside.settings import DEFAULTS, Settings
 from kerbside.sources.table import Batch, Table, TableSpec
 from kerbside.sources.warehouse import BY_FILE_MONTH, BY_PICKUP_DATE, Warehouse, by_month_of
 from kerbside.streaming.runner import start
 
-_SEEN_TRIPS = TableSpec(subset(TRIP, *SORT_KEY), SORT_KEY, BY_PICKUP_DATE)
+_SEEN_TRIPS = TableSpec(subset(TRIP, *TRIP_SORT_KEY), TRIP_SORT_KEY, BY_PICKUP_DATE)
 
 _ZONE_HOURS = TableSpec(
     {
@@ -80,7 +80,7 @@ def track_zone_demand(
         )
 
     usable = with_usable_key(bronze, settings).where("source_file IS NOT NULL")
-    return start(usable.select(*SORT_KEY), warehouse, "hourly_zone_demand", apply, interval)
+    return start(usable.select(*TRIP_SORT_KEY), warehouse, "hourly_zone_demand", apply, interval)
 
 
 def trips_with_weather(warehouse: Warehouse) -> Table:

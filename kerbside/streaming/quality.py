@@ -9,7 +9,6 @@ from kerbside.quality.checks import COMPLETENESS, STRICT, forbid
 from kerbside.quality.suite import GRADE_COLUMNS, grade, measure
 from kerbside.quality.suites import bronze_trips
 from kerbside.schemas import CHECK_KEY, DQ_RESULTS, subset
-from kerbside.session import materialize
 from kerbside.sources.table import Batch, Table, TableSpec
 from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming.runner import start
@@ -48,8 +47,7 @@ def grade_files(
     grades = grade(measure(bronze, FILE_CHECKS, by=["source_file"]))
 
     def apply(changed_grades: DataFrame, _: Batch) -> None:
-        # The merge reads its source twice, and the state must be updated only once.
-        file_grades(warehouse).upsert(materialize(changed_grades))
+        file_grades(warehouse).upsert(changed_grades)
 
     return start(grades, warehouse, "file_quality", apply, interval, output_mode="update")
 

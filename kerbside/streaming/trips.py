@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.functions.sql import named
 from kerbside.functions.text import file_name
 from kerbside.functions.times import utc_now
-from kerbside.layers.trips import to_bronze, updated_silver
+from kerbside.layers.trips import repair, to_bronze, updated_silver
 from kerbside.operators.joins import lookup_join
-from kerbside.schemas import SILVER_TRIPS, TRIP_KEY
+from kerbside.schemas import SILVER_TRIPS, TRIP_SORT_KEY
 from kerbside.settings import DEFAULTS, Settings
 from kerbside.sources.table import Batch, Table, TableSpec
 from kerbside.sources.warehouse import BY_PICKUP_DATE, Warehouse
@@ -37,7 +37,7 @@ def ingest_trip_files(
 
 def live_silver_trips(warehouse: Warehouse) -> Table:
     """The silver trips that the stream keeps, each with the number of ``copies`` that arrived."""
-    spec = TableSpec(SILVER_TRIPS | {"copies": "bigint"}, TRIP_KEY, BY_PICKUP_DATE)
+    spec = TableSpec(SILVER_TRIPS | {"copies": "bigint"}, TRIP_SORT_KEY, BY_PICKUP_DATE)
     return warehouse.table("live_silver_trips", spec)
 
 
@@ -53,7 +53,7 @@ def upsert_silver_trips(
     def apply(rows: DataFrame, batch: Batch) -> None:
         table.rewrite(
             lambda stored: updated_silver(stored, rows, utc_now(), settings),
-            table.partitions_touched_by(rows),
+            table.partitions_sharing_keys(repair(rows)),
             batch,
         )
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from kerbside.queries import sql
 from kerbside.sources.inputs import DECLARED
 
 
@@ -23,6 +24,11 @@ def connect(input_folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(input_folder: str, query: str) -> list[tuple]:
+    """The rows of a query over the folder's sources and the shared SQL expressions."""
+    return connect(input_folder).sql(sql.with_shared(query)).fetchall()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and rows agree, in any order; doubles may differ by their last few bits."""
     actual, expected = _in_order(actual), _in_order(expected)
