@@ -40,10 +40,11 @@ def repeats_by_file(bronze: DataFrame) -> DataFrame:
 
     Every row first counts as new. Only the few contents that repeat are then looked at in full.
     """
+    earliest_or_null = "IF(count(ingestion_time) = count(*), min(ingestion_time), NULL)"
     holders = (
         possible_repeats(bronze, list(TRIP))
         .groupBy(*named(content=struct(TRIP)), "source_file")
-        .agg(*named(copies="count(*)", arrival="min(struct(ingestion_time))"))
+        .agg(*named(copies="count(*)", arrival=earliest_or_null))
     )
     # A content has one row per file by now, however many copies of it there are.
     is_owner = "row_number() OVER (PARTITION BY content ORDER BY arrival, source_file) = 1"

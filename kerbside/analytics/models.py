@@ -52,6 +52,8 @@ def estimate_fares(
         return assembler.transform(distinct.select("*", *named(minutes=f"{WALL_SECONDS} / 60")))
 
     training = materialize(examples(train_from, predict_from).select("features", "fare_amount"))
+    if training.isEmpty():
+        raise KerbsideError(f"no metered trips from {train_from} to {predict_from} to learn from")
     tariff = LinearRegression(labelCol="fare_amount", solver="normal", regParam=1e-6).fit(training)
     return tariff.transform(examples(predict_from, predict_until)).select(
         *columns, *named(predicted_fare="greatest(prediction, 0)")

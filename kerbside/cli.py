@@ -10,7 +10,6 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.analytics.demand import revenue_by_month_and_payment
 from kerbside.errors import KerbsideError
@@ -32,6 +31,15 @@ from kerbside.streaming.trips import ingest_trip_files, upsert_silver_trips
 
 _ROWS_SHOWN = 250
 
+_STREAM_SOURCES = {
+    "bronze-trips": "trip_landing",
+    "silver-trips": "taxi_trips",
+    "zone-demand": "taxi_trips",
+    "weather-enrichment": "taxi_trips",
+    "file-quality": "taxi_trips",
+    "alerts": "dq_results",
+}
+
 
 @dataclass
 class Job:
@@ -80,12 +88,12 @@ def run(job: Job) -> None:
 
 
 def load_month(job: Job) -> None:
-    """Take one file month of trips through bronze, silver and the facts."""
-    inputs = job.inputs
-    inputs.verify(*full_run.SOURCES)
-    monthly.load_month(
-        job.warehouse, job.options.month, inputs.trips, inputs.labels, job.run, inputs.landing
-    )
+    """Take one file month of trips through bronze, silver and the facts; extend the calendar."""
+    inputs, warehouse, month = job.inputs, job.warehouse, job.options.month
+    inputs.verify("taxi_trips", "trip_landing", "code_labels")
+    monthly.load_month(warehouse, month, inputs.trips, inputs.labels, job.run, inputs.landing)
+    trips = warehouse["bronze_trips"].read([month])
+    gold.upsert_dim_date(warehouse, trips, warehouse["silver_weather"].read(), job.run)
 
 
 def load_trips(job: Job) -> None:
@@ -157,41 +165,25 @@ def compact(job: Job) -> None:
     print("\n".join(table.superseded_paths()))
 
 
-# Each stream's source, and how to start it on those rows with a trigger interval.
-_STREAMS: dict[str, tuple[str, Callable[[Job, DataFrame, str | None], StreamingQuery]]] = {
-    "bronze-trips": (
-        "trip_landing",
-        lambda job, rows, every: ingest_trip_files(
-            rows, job.warehouse["bronze_trips"].read(), job.warehouse, every
-        ),
-    ),
-    "silver-trips": (
-        "taxi_trips",
-        lambda job, rows, every: upsert_silver_trips(rows, job.warehouse, every, job.run.settings),
-    ),
-    "zone-demand": (
-        "taxi_trips",
-        lambda job, rows, every: track_zone_demand(rows, job.warehouse, every, job.run.settings),
-    ),
-    "weather-enrichment": (
-        "taxi_trips",
-        lambda job, rows, every: enrich_with_weather(
-            rows,
-            observations(job.inputs.weather, job.run.settings),
-            job.warehouse,
-            every,
-            job.run.settings,
-        ),
-    ),
-    "file-quality": ("taxi_trips", lambda job, rows, every: grade_files(rows, job.warehouse, every)),
-    "alerts": ("dq_results", lambda job, rows, every: track_alerts(rows, job.warehouse, every)),
-}
-
-
 def stream(job: Job) -> None:
     """Run a stream until it has caught up or, with --every, until it is stopped."""
-    source, start = _STREAMS[job.options.name]
-    start(job, job.inputs.stream(source), job.options.every).awaitTermination()
+    rows = job.inputs.stream(_STREAM_SOURCES[job.options.name])
+    warehouse, every, settings = job.warehouse, job.options.every, job.run.settings
+    match job.options.name:
+        case "bronze-trips":
+            running = ingest_trip_files(rows, warehouse["bronze_trips"].read(), warehouse, every)
+        case "silver-trips":
+            running = upsert_silver_trips(rows, warehouse, every, settings)
+        case "zone-demand":
+            running = track_zone_demand(rows, warehouse, every, settings)
+        case "weather-enrichment":
+            weather = observations(job.inputs.weather, settings)
+            running = enrich_with_weather(rows, weather, warehouse, every, settings)
+        case "file-quality":
+            running = grade_files(rows, warehouse, every)
+        case "alerts":
+            running = track_alerts(rows, warehouse, every)
+    running.awaitTermination()
 
 
 def query(job: Job) -> None:
@@ -264,7 +256,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--last-date", type=date.fromisoformat)
     add(compact, "--warehouse").add_argument("table", choices=TABLES, metavar="table")
     command = add(stream, *folders)
-    command.add_argument("name", choices=_STREAMS)
+    command.add_argument("name", choices=_STREAM_SOURCES)
     command.add_argument("--every", help="trigger interval, such as '1 minute'")
     command = add(query, "--input")
     command.add_argument("name", choices=all_queries(), metavar="name")

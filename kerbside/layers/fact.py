@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbside.functions.keys import surrogate_key
 from kerbside.functions.sql import literal, named

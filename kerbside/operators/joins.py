@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.keys import fingerprint
 from kerbside.functions.sql import literal, literals, named
 from kerbside.session import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-SALT_BUCKETS = 32
+HOT_KEY_SHARE = 0.001
+SALT_BUCKETS = 1_024
 
 _BYTES_PER_FIELD = 16
 
@@ -34,15 +36,26 @@ def lookup_join(
 
     Spark sizes a summary by the table it came from and would shuffle ``rows`` by a key that may
     hold most of them. So the summary is computed once and measured. If it is small it is
-    broadcast and ``rows`` stay where they are. Otherwise every key is spread over
-    ``SALT_BUCKETS`` tasks, which adaptive execution splits further if they are still too large.
+    broadcast and ``rows`` stay where they are; otherwise the hot keys are salted.
     """
     lookup = materialize(lookup)
     if _measured_bytes(lookup) <= max_broadcast_bytes:
         return join_on(rows, F.broadcast(lookup), on, how)
+    return salted_join(rows, lookup, on, how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Like :func:`join_on`, with each hot key of ``rows`` spread over ``SALT_BUCKETS`` tasks.
+
+    One pass with a frequent-items sketch finds every key that holds ``HOT_KEY_SHARE`` of the rows,
+    in a list of at most the inverse of that share. Only their ``lookup`` rows are replicated.
+    """
+    key_hash = fingerprint(on)
+    hot = rows.select(*named(key=key_hash)).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    buckets = f"IF({key_hash} IN ({literals(hot or [None])}), {SALT_BUCKETS}, 1)"
     # The salt is the same whenever a lost task is run again, and it separates identical rows.
-    salted = rows.selectExpr("*", f"spark_partition_id() % {SALT_BUCKETS} AS _salt")
-    replicated = lookup.selectExpr("*", f"explode(sequence(0, {SALT_BUCKETS - 1})) AS _salt")
+    salted = rows.selectExpr("*", f"spark_partition_id() % {buckets} AS _salt")
+    replicated = lookup.selectExpr("*", f"explode(sequence(0, {buckets} - 1)) AS _salt")
     return join_on(salted, replicated, [*on, "_salt"], how).drop("_salt")
 
 

@@ -11,14 +11,20 @@ DUPLICATE_KEY_MESSAGE = "cannot merge: the source has more than one row with the
 
 
 def merge(
-    target: DataFrame, source: DataFrame, key: Sequence[str], keep: Sequence[str] = ()
+    target: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    keep: Sequence[str] = (),
+    stamps: Sequence[str] = (),
 ) -> DataFrame:
     """Upsert ``source`` into ``target`` and tell in ``action`` what happened to each row.
 
     The action is ``inserted`` or ``untouched`` for a key on one side only, else ``updated`` or
-    ``unchanged``. Nulls in a key match each other. The ``keep`` columns, such as a creation time,
-    are set on insert and never updated. A key that the source holds twice fails the job, because
-    the outcome would be arbitrary.
+    ``unchanged``. Nulls in a key match each other. A key that the source holds twice fails the
+    job, because the outcome would be arbitrary.
+
+    Two kinds of audit column make no difference between rows. The ``keep`` columns are set on
+    insert only, and the ``stamps`` whenever the row is inserted or updated.
     """
     values = [name for name in target.columns if name not in key]
     # Nulls inside a struct are equal, so the duplicate check and the join share one shuffle and
@@ -33,7 +39,7 @@ def merge(
         .selectExpr("*", "count(*) OVER (PARTITION BY _hash, _key) AS _incoming")
         .where(f"IF(_incoming > 1, {refusal}, true)")
     )
-    equal = (f"{name} <=> _stored_{name}" for name in values if name not in keep)
+    equal = (f"{name} <=> _stored_{name}" for name in values if name not in (*keep, *stamps))
     action = first_match(
         {
             "inserted": "_stored IS NULL",
@@ -42,13 +48,18 @@ def merge(
         },
         otherwise="updated",
     )
+    retained = {
+        **dict.fromkeys(stamps, f"{ACTION} IN ('untouched', 'unchanged')"),
+        **dict.fromkeys(keep, "_stored"),
+    }
 
     def merged(name: str) -> str:
         if name in key:
             return f"_key.{name}"
-        from_target = "_stored" if name in keep else "_incoming IS NULL"
-        return f"IF({from_target}, _stored_{name}, {name}) AS {name}"
+        return f"IF({retained.get(name, '_incoming IS NULL')}, _stored_{name}, {name}) AS {name}"
 
-    return stored.join(incoming, ["_hash", "_key"], "full").selectExpr(
-        *map(merged, target.columns), f"{action} AS {ACTION}"
+    return (
+        stored.join(incoming, ["_hash", "_key"], "full")
+        .selectExpr("*", f"{action} AS {ACTION}")
+        .selectExpr(*map(merged, target.columns), ACTION)
     )

@@ -121,7 +121,8 @@ def changes(results: DataFrame) -> DataFrame:
         with_previous(shown, CHECK_HISTORY, list(earlier_names))
         .where(" OR ".join(f"{name} != previous.{name}" for name in earlier_names))
         .selectExpr(
-            *shown.columns, *(f"previous.{name} AS {alias}" for name, alias in earlier_names.items())
+            *shown.columns,
+            *(f"previous.{name} AS {alias}" for name, alias in earlier_names.items()),
         )
     )
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.analytics import reconciliation
+from kerbside.functions.sql import named
 from kerbside.layers.trips import with_bronze_names
 from kerbside.operators.dedupe import keep_greatest
 from kerbside.plans import bronze, weather_extract
 from kerbside.schemas import TRIP, TRIP_KEY, TRIP_SORT_KEY, subset
 from kerbside.sources import weather_csv, weather_responses
 from kerbside.sources.inputs import Inputs
+from kerbside.sources.landing import read_weather_files
 from kerbside.sources.table import Table, TableSpec
 from kerbside.sources.warehouse import BY_PICKUP_DATE, Warehouse
 
@@ -31,11 +33,25 @@ def weather_response_validation(spark: SparkSession, input_folder: str) -> DataF
 
 def weather_extract_monthly_csv(spark: SparkSession, input_folder: str) -> DataFrame:
     """The hours of the valid weather answers, landed as monthly CSV files and read back."""
+    csv_folder = _extract(Inputs(spark, input_folder), Warehouse.scratch(spark))
+    return weather_extract.read_extract(spark, csv_folder)
+
+
+def weather_extract_to_bronze(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Hours per grid point and month after the extracted CSV files are loaded into bronze."""
     warehouse = Warehouse.scratch(spark)
+    csv_folder = _extract(Inputs(spark, input_folder), warehouse)
+    bronze.load_weather_files(warehouse, read_weather_files(spark, csv_folder))
+    hours = warehouse["bronze_grid_weather"].read()
+    return hours.groupBy(
+        *named(latitude="double(latitude)", longitude="double(longitude)"), "month_text"
+    ).agg(*named(hours="count(*)", hours_with_temperature="count(temperature_2m)"))
+
+
+def _extract(inputs: Inputs, warehouse: Warehouse) -> str:
     csv_folder = f"{warehouse.path}/weather_extract"
-    responses = Inputs(spark, input_folder).read("weather_responses")
-    weather_extract.extract_months(warehouse, responses, csv_folder)
-    return weather_extract.read_extract(spark, csv_folder)
+    weather_extract.extract_months(warehouse, inputs.read("weather_responses"), csv_folder)
+    return csv_folder
 
 
 def bronze_trips_load(spark: SparkSession, input_folder: str) -> DataFrame:

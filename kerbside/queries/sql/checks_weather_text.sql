@@ -17,7 +17,8 @@ WITH cells AS (
     SELECT *, if(column_name IN ('date_text', 'source_file_month'), 0, 5) AS threshold_pct
     FROM counted
 )
-SELECT column_name, check_name, failed_rows::BIGINT AS failed_rows, total_rows::BIGINT AS total_rows,
+SELECT column_name, check_name,
+    failed_rows::BIGINT AS failed_rows, total_rows::BIGINT AS total_rows,
     (2000000 * failed_rows + total_rows) // nullif(2 * total_rows, 0) / 1e4 AS failed_pct,
     threshold_pct::DOUBLE AS threshold_pct,
     CASE WHEN failed_rows = 0 THEN 'PASS'

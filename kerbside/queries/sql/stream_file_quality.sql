@@ -12,7 +12,8 @@ WITH findings AS (
     FROM findings UNPIVOT INCLUDE NULLS (offends FOR check_name IN (COLUMNS(* EXCLUDE source_file)))
     GROUP BY source_file, check_name
 )
-SELECT source_file, check_name, failed_rows::BIGINT AS failed_rows, total_rows::BIGINT AS total_rows,
+SELECT source_file, check_name,
+    failed_rows::BIGINT AS failed_rows, total_rows::BIGINT AS total_rows,
     (2000000 * failed_rows + total_rows) // nullif(2 * total_rows, 0) / 1e4 AS failed_pct,
     threshold_pct::DOUBLE AS threshold_pct,
     CASE WHEN failed_rows = 0 THEN 'PASS'

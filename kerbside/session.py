@@ -20,6 +20,8 @@ _COMMON_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A run has some two hundred stages, whose generated classes overflow the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -34,6 +36,7 @@ def local_session(cores: int, options: Mapping[str, str] | None = None) -> Spark
     local_options = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
         # Listing a local disk directly is quicker than starting a job to do it.

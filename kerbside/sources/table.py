@@ -11,11 +11,10 @@ A change rewrites only the partitions that it touches. Nothing is ever deleted,
 keeps showing the version that it was read from. A table takes one writer at a time.
 """
 
-import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -31,6 +30,7 @@ from kerbside.operators.merge import ACTION, merge
 from kerbside.schemas import Schema, conform, ddl
 from kerbside.sources.folder import Folder
 from kerbside.sources.inline import inline_rows, no_rows
+from kerbside.sources.versions import Batch, Version, Versions
 
 # Partition values as text, with ``None`` for the null partition. ``None`` instead of a collection
 # stands for the whole table.
@@ -41,8 +41,13 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _BOOKKEEPING: Schema = {ACTION: "string", "write_id": "string"}
 
-_MERGE_COUNTS = ("inserted", "updated", "deleted", "copied")
-HISTORY: Schema = {
+_MERGE_COUNTS = {
+    "inserted": f"count_if({ACTION} = 'inserted')",
+    "updated": f"count_if({ACTION} = 'updated')",
+    "deleted": f"count_if({ACTION} = 'deleted')",
+    "copied": f"count_if({ACTION} IN ('unchanged', 'untouched'))",
+}
+_HISTORY: Schema = {
     "version": "int",
     "operation": "string",
     "committed_at": "timestamp_ntz",
@@ -63,6 +68,15 @@ class Partitioning:
     expression: str
     gather: bool = False
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column. Gathering splits a partition that is too large for one task."""
+        rows = rows.withColumn(self.column, F.expr(self.expression))
+        if not self.gather:
+            return rows
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return rows.hint("rebalance", self.column)
+        return rows.repartitionByRange(self.column, F.hash(*rows.columns))
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -72,12 +86,10 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
 
-
-class Batch(NamedTuple):
-    """One micro-batch of a stream. A table applies it once, however often it is delivered."""
-
-    stream: str
-    number: int
+    @property
+    def partition_schema(self) -> Schema:
+        """The partition column, if there is one."""
+        return {self.partitioning.column: self.partitioning.sql_type} if self.partitioning else {}
 
 
 class Change(NamedTuple):
@@ -87,38 +99,6 @@ class Change(NamedTuple):
     partitions: Partitions
 
 
-@dataclass(frozen=True)
-class Version:
-    """One published state of a table. Number 0 is a table that does not exist yet."""
-
-    number: int = 0
-    operation: str = ""
-    committed_at: str = ""
-    write_id: str = ""
-    replaced: list[str | None] | None = None
-    schema: Schema = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
-    counts: dict[str, int] = field(default_factory=dict)
-
-    def folders_of(self, partitions: Partitions) -> list[str]:
-        """The folders in force that hold the given partitions."""
-        if partitions is None:
-            return self.folders
-        wanted = set(partitions)
-        return [folder for folder in self.folders if _partition_value(folder) in wanted]
-
-    def includes(self, batch: Batch | None) -> bool:
-        """Whether the micro-batch has been applied already."""
-        return batch is not None and batch.number <= self.last_batches.get(batch.stream, -1)
-
-
-def _partition_value(folder: str) -> str | None:
-    """The value in ``write_id=.../column=value``. An unpartitioned table is all null partition."""
-    value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", _NULL_PARTITION) else unquote(value)
-
-
 class Table:
     """A declared table stored under ``path``."""
 
@@ -127,22 +107,17 @@ class Table:
         self.path = path
         self.spec = spec
         self._data = Folder(spark, f"{path}/data")
-        self._versions = Folder(spark, f"{path}/versions")
-        self._latest: Version | None = None
+        self._versions = Versions(Folder(spark, f"{path}/versions"))
         self._last_scan: tuple[list[str], DataFrame | None] = ([], None)
 
     # Reading
 
     def version(self) -> Version:
-        """The newest published version."""
-        if self._latest is None:
-            names = self._versions.names()
-            self._latest = self._load(names[-1]) if names else Version(schema=self.spec.schema)
-        while self._versions.contains(name := _version_file(self._latest.number + 1)):
-            self._latest = self._load(name)
-        if self._latest.schema != self.spec.schema:
-            raise TableError(f"{self.path} is stored as ({ddl(self._latest.schema)})")
-        return self._latest
+        """The newest version. Raises ``TableError`` if it has other columns than declared."""
+        latest = self._versions.latest()
+        if latest.number and latest.schema != self.spec.schema:
+            raise TableError(f"{self.path} is stored as ({ddl(latest.schema)})")
+        return latest
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -150,7 +125,7 @@ class Table:
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows now stored, or those of some partitions."""
-        return self._scan(self.version().folders_of(partitions)).selectExpr(*self.spec.schema)
+        return self._scan(_folders_of(self.version(), partitions)).selectExpr(*self.spec.schema)
 
     def read_with_actions(self) -> DataFrame:
         """The rows now stored, each with what the latest change, an upsert, did to it."""
@@ -164,26 +139,6 @@ class Table:
         written = [folder for folder in version.folders if version.write_id in folder]
         return Change(self._scan(written).selectExpr(*self.spec.schema), version.replaced)
 
-    def partitions_of(self, rows: DataFrame) -> Partitions:
-        """The partitions into which ``rows`` fall. They are dates or months, so they are few."""
-        if self.spec.partitioning is None:
-            return None
-        values = rows.selectExpr(f"{self.spec.partitioning.expression} AS value").distinct()
-        return [row[0] for row in values.selectExpr("CAST(value AS string)").collect()]
-
-    def partitions_touched_by(self, rows: DataFrame) -> Partitions:
-        """The stored partitions that may share keys with ``rows``; no job runs if none exist."""
-        return self.partitions_of(rows) if self.version().folders else None
-
-    def partitions_sharing_keys(self, rows: DataFrame) -> Partitions:
-        """The stored partitions that do share a key with ``rows``, found from the keys alone."""
-        candidates = self.partitions_touched_by(rows)
-        if not candidates:
-            return candidates
-        key = self.spec.key
-        keys = rows.select(*key).distinct()
-        return self.partitions_of(join_on(self.read(candidates), keys, key, "left_semi"))
-
     def history(self) -> DataFrame:
         """One row per version, with the rows that an upsert inserted, updated, deleted, copied."""
         rows = (
@@ -193,9 +148,28 @@ class Table:
                 datetime.fromisoformat(version.committed_at),
                 *map(version.counts.get, _MERGE_COUNTS),
             )
-            for version in map(self._load, self._versions.names())
+            for version in self._versions.all()
         )
-        return inline_rows(self.spark, rows, HISTORY)
+        return inline_rows(self.spark, rows, _HISTORY)
+
+    def partitions_touched_by(self, rows: DataFrame) -> Partitions:
+        """The partitions into which ``rows`` fall. They are dates or months, so they are few.
+
+        If the table is unpartitioned or still empty, the answer is all of it and no job runs.
+        """
+        if self.spec.partitioning is None or not self.version().folders:
+            return None
+        values = rows.selectExpr(f"{self.spec.partitioning.expression} AS value").distinct()
+        return [row[0] for row in values.selectExpr("CAST(value AS string)").collect()]
+
+    def partitions_sharing_keys(self, rows: DataFrame) -> Partitions:
+        """The stored partitions that share a key with ``rows``, found from the keys alone."""
+        candidates = self.partitions_touched_by(rows)
+        if not candidates:
+            return candidates
+        key = self.spec.key
+        matches = join_on(self.read(candidates), rows.select(*key).distinct(), key, "left_semi")
+        return self.partitions_touched_by(matches)
 
     def superseded_paths(self) -> list[str]:
         """Folders that the newest version does not use, for a retention policy to clear."""
@@ -208,15 +182,15 @@ class Table:
     def create(self) -> None:
         """Publish the table empty, unless it exists."""
         if not self.exists():
-            self._publish(self.version(), "create", "", [], None, {})
+            self._publish(self.version(), "create", write_id="", replacing=[])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
         self._store(self.version(), "append", rows, replacing=[], batch=batch)
 
-    def overwrite(self, rows: DataFrame, partitions: Partitions = None) -> None:
-        """Replace the whole table, or some partitions, by ``rows``."""
-        self._store(self.version(), "overwrite", rows, replacing=partitions)
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._store(self.version(), "overwrite", rows, replacing=None)
 
     def rewrite(
         self,
@@ -225,8 +199,7 @@ class Table:
         batch: Batch | None = None,
     ) -> None:
         """Replace the rows of some partitions by what ``change`` makes of them."""
-        base = self.version()
-        self._store(base, "rewrite", change(self.read(partitions)), partitions, batch)
+        self._store(self.version(), "rewrite", change(self.read(partitions)), partitions, batch)
 
     def compact(self) -> None:
         """Rewrite the partitions that several changes have added files to."""
@@ -244,9 +217,8 @@ class Table:
     def insert_new_groups(self, rows: DataFrame, group: str, partitions: Partitions = None) -> None:
         """Add every ``group`` of rows, such as a file, of which ``partitions`` hold no row yet."""
         base = self.version()
-        if base.folders_of(partitions):
-            stored = self.read(partitions).selectExpr(f"{group} AS _group").distinct()
-            rows = lookup_join(_with_group(rows, group), stored, ["_group"], "left_anti")
+        if _folders_of(base, partitions):
+            rows = _match_groups(rows, self.read(partitions), group, "left_anti")
         self._store(base, "insert", rows, replacing=[])
 
     def replace_groups(self, rows: DataFrame, group: str) -> None:
@@ -254,20 +226,21 @@ class Table:
 
         Only partitions that hold such a group are rewritten; without any, this is an append.
         """
-        base, affected = self.version(), None
-        rows = conform(rows, self.spec.schema)
+        base, affected = self.version(), []
         if base.folders:
-            groups = rows.selectExpr(f"{group} AS _group", "true AS _replaced").distinct()
-            stored = _with_group(self._scan(base.folders), group)
-            stored = lookup_join(stored, groups, ["_group"], "left")
-            affected = self.partitions_of(stored.where("_replaced"))
-            survivors = stored.where("_replaced IS NULL").where(self._within(affected))
-            rows = conform(survivors, self.spec.schema).union(rows)
+            outdated = _match_groups(self.read(), rows, group, "left_semi")
+            affected = self.partitions_touched_by(outdated)
+        if _folders_of(base, affected):
+            survivors = _match_groups(self.read(affected), rows, group, "left_anti")
+            rows = survivors.union(conform(rows, self.spec.schema))
         self._store(base, "replace", rows, replacing=affected)
 
-    def upsert(self, rows: DataFrame, keep: Sequence[str] = ()) -> None:
-        """Insert new keys and update known ones, except for their ``keep`` columns."""
-        self._merge(rows, keep, self.partitions_touched_by(rows), delete_missing=False)
+    def upsert(self, rows: DataFrame, keep: Sequence[str] = (), stamps: Sequence[str] = ()) -> None:
+        """Insert new keys and update known ones, by the rules of ``operators.merge``."""
+        base, partitions = self.version(), self.partitions_touched_by(rows)
+        source = conform(rows, self.spec.schema)
+        merged = merge(self.read(partitions), source, self.spec.key, keep, stamps)
+        self._store_merged(base, merged, partitions)
 
     def synchronize(
         self, rows: DataFrame, keep: Sequence[str] = (), partitions: Partitions = None
@@ -276,27 +249,17 @@ class Table:
 
         Rows of other partitions must have new keys, and are added.
         """
-        self._merge(rows, keep, partitions, delete_missing=True)
-
-    # Layout and versions
+        base, source = self.version(), conform(rows, self.spec.schema)
+        merged = merge(self.read(partitions), source, self.spec.key, keep)
+        self._store_merged(base, merged.replace("untouched", "deleted", [ACTION]), partitions)
 
-    @property
-    def _partition_schema(self) -> Schema:
-        partitioning = self.spec.partitioning
-        return {partitioning.column: partitioning.sql_type} if partitioning else {}
-
-    def _within(self, partitions: Partitions) -> str:
-        if partitions is None:
-            return "true"
-        column = self.spec.partitioning.column
-        values = ", ".join(literal(value or _NULL_PARTITION) for value in partitions) or "NULL"
-        return f"coalesce(CAST({column} AS string), '{_NULL_PARTITION}') IN ({values})"
+    # Files and versions
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """The stored files with their bookkeeping columns. A repeated scan is not listed again."""
         last_folders, rows = self._last_scan
         if rows is None or folders != last_folders:
-            schema = self.spec.schema | self._partition_schema | _BOOKKEEPING
+            schema = self.spec.schema | self.spec.partition_schema | _BOOKKEEPING
             if folders:
                 reader = self.spark.read.schema(ddl(schema)).option("basePath", self._data.path)
                 rows = reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
@@ -305,14 +268,6 @@ class Table:
             self._last_scan = (folders, rows)
         return rows
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        partitioning = self.spec.partitioning
-        if partitioning is None:
-            return rows
-        rows = rows.withColumn(partitioning.column, F.expr(partitioning.expression))
-        # Unlike a plain repartition, a rebalance splits a partition too large for one task.
-        return rows.hint("rebalance", partitioning.column) if partitioning.gather else rows
-
     def _store(
         self,
         base: Version,
@@ -322,33 +277,23 @@ class Table:
         batch: Batch | None = None,
     ) -> None:
         if not base.includes(batch):
-            write_id = self._write(self._laid_out(conform(rows, self.spec.schema)))
-            self._publish(base, operation, write_id, replacing, batch, {})
+            write_id = self._write(self._arrange(conform(rows, self.spec.schema)))
+            self._publish(base, operation, write_id, replacing, batch)
 
-    def _merge(
-        self, rows: DataFrame, keep: Sequence[str], partitions: Partitions, delete_missing: bool
-    ) -> None:
-        base = self.version()
-        merged = merge(self.read(partitions), conform(rows, self.spec.schema), self.spec.key, keep)
-        deleted = f"{ACTION} = 'untouched'" if delete_missing else "false"
+    def _store_merged(self, base: Version, merged: DataFrame, replacing: Partitions) -> None:
         # Counted in the writing stage, where Spark takes each task's figures exactly once.
         counts = Observation()
-        counted = self._laid_out(merged).observe(
-            counts,
-            *named(
-                inserted=f"count_if({ACTION} = 'inserted')",
-                updated=f"count_if({ACTION} = 'updated')",
-                deleted=f"count_if({deleted})",
-                copied=f"count_if({ACTION} IN ('unchanged', 'untouched') AND NOT ({deleted}))",
-            ),
-        )
-        write_id = self._write(counted.where(f"NOT ({deleted})"))
-        self._publish(base, "upsert", write_id, partitions, None, counts.get)
+        counted = self._arrange(merged).observe(counts, *named(**_MERGE_COUNTS))
+        write_id = self._write(counted.where(f"{ACTION} != 'deleted'"))
+        self._publish(base, "upsert", write_id, replacing, counts=counts.get)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return self.spec.partitioning.arrange(rows) if self.spec.partitioning else rows
 
     def _write(self, rows: DataFrame) -> str:
         write_id = uuid.uuid4().hex
         path = f"{self._data.path}/write_id={write_id}"
-        rows.write.partitionBy(*self._partition_schema).parquet(path)
+        rows.write.partitionBy(*self.spec.partition_schema).parquet(path)
         return write_id
 
     def _folders_in(self, write_folder: str) -> list[str]:
@@ -362,35 +307,41 @@ class Table:
         operation: str,
         write_id: str,
         replacing: Partitions,
-        batch: Batch | None,
-        counts: dict[str, int],
+        batch: Batch | None = None,
+        counts: dict[str, int] | None = None,
     ) -> None:
-        replaced = set(base.folders_of(replacing))
+        replaced = set(_folders_of(base, replacing))
         written = self._folders_in(f"write_id={write_id}") if write_id else []
-        version = Version(
-            number=base.number + 1,
-            operation=operation,
-            committed_at=utc_now().isoformat(),
-            write_id=write_id,
-            replaced=None if replacing is None else list(replacing),
-            schema=self.spec.schema,
-            folders=[folder for folder in base.folders if folder not in replaced] + written,
-            last_batches=base.last_batches | ({batch.stream: batch.number} if batch else {}),
-            counts=counts,
+        self._versions.publish(
+            Version(
+                number=base.number + 1,
+                schema=self.spec.schema,
+                folders=[folder for folder in base.folders if folder not in replaced] + written,
+                last_batches=base.last_batches | ({batch.stream: batch.number} if batch else {}),
+                operation=operation,
+                committed_at=utc_now().isoformat(),
+                write_id=write_id,
+                replaced=None if replacing is None else list(replacing),
+                counts=counts or {},
+            )
         )
-        try:
-            self._versions.publish_text(_version_file(version.number), json.dumps(asdict(version)))
-        except FileExistsError as error:
-            raise TableError(f"another job changed {self.path} meanwhile; run again") from error
-        self._latest = version
 
-    def _load(self, name: str) -> Version:
-        return Version(**json.loads(self._versions.read_text(name)))
+
+def _partition_value(folder: str) -> str | None:
+    """The value in ``write_id=.../column=value``. An unpartitioned table is all null partition."""
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value in ("", _NULL_PARTITION) else unquote(value)
 
 
-def _version_file(number: int) -> str:
-    return f"{number:010d}.json"
+def _folders_of(version: Version, partitions: Partitions) -> list[str]:
+    if partitions is None:
+        return version.folders
+    wanted = set(partitions)
+    return [folder for folder in version.folders if _partition_value(folder) in wanted]
 
 
-def _with_group(rows: DataFrame, group: str) -> DataFrame:
-    return rows.selectExpr("*", f"{group} AS _group")
+def _match_groups(rows: DataFrame, others: DataFrame, group: str, how: str) -> DataFrame:
+    """Semi or anti join ``rows`` to the values that the expression ``group`` has in ``others``."""
+    value = f"{group} AS _group"
+    groups = others.selectExpr(value).distinct()
+    return lookup_join(rows.selectExpr("*", value), groups, ["_group"], how).drop("_group")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.sources.table import Batch
+from kerbside.sources.versions import Batch
 from kerbside.sources.warehouse import Warehouse
 
 

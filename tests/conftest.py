@@ -23,8 +23,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "3g",
             # The jobs are too short for the optimizing compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
+            # Checksum files would double the many tiny files that the tests write.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
             # Neither UTC nor the city's zone, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

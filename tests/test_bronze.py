@@ -67,7 +67,8 @@ def test_trip_files_take_their_lineage_from_the_folder(spark, warehouse, tmp_pat
 def test_zone_files_keep_their_text_exactly(spark, warehouse, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "zones.csv").write_text(
-        'LocationID,Borough,Zone,service_zone\n1, Padded ,"Öre, ""Old"" \\Town",""\n,,N/A,\n', "utf-8"
+        'LocationID,Borough,Zone,service_zone\n1, Padded ,"Öre, ""Old"" \\Town",""\n,,N/A,\n',
+        encoding="utf-8",
     )
 
     for _ in range(2):

@@ -44,10 +44,10 @@ def test_the_zone_dimension_deletes_nothing(warehouse):
 
 
 def test_facts_refuse_a_trip_key_twice(warehouse, inputs, weather):
-    once = valid_trips(bronze_trips(trip()))
+    once, hours = valid_trips(bronze_trips(trip())), observed_hours(weather)
 
     with pytest.raises(PySparkException, match=DUPLICATE_KEY_MESSAGE):
-        gold.upsert_facts(warehouse, once.union(once), observed_hours(weather), inputs.labels, Run())
+        gold.upsert_facts(warehouse, once.union(once), hours, inputs.labels, Run())
 
     assert not warehouse["fact_trips"].exists()
 

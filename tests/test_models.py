@@ -46,8 +46,8 @@ def test_held_out_fares_do_not_influence_their_predictions(inputs):
         estimates = models.estimate_fares(trips, TRAIN_FROM, PREDICT_FROM, PREDICT_UNTIL)
         return estimates.drop("fare_amount").distinct()
 
-    halved = F.expr("IF(month(lpep_pickup_datetime) = 5 AND fare_amount < 500, 0.5, 1) * fare_amount")
-    changed = inputs.trips.withColumn("fare_amount", halved)
+    halved = "IF(month(lpep_pickup_datetime) = 5 AND fare_amount < 500, 0.5, 1) * fare_amount"
+    changed = inputs.trips.withColumn("fare_amount", F.expr(halved))
     assert_same_rows(predictions(changed), predictions(inputs.trips))
 
 

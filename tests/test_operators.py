@@ -20,9 +20,10 @@ def table(columns: str, *rows: tuple):
 
 def test_the_greatest_row_wins_with_nulls_lowest_and_null_keys_equal():
     rows = table("k a b", (1, None, 9), (1, -5, None), (1, -5, 0), (None, 1, 1), (None, 2, None))
+    counted = rows.selectExpr("*", "1 AS n")
 
     kept = dedupe.keep_greatest(rows, ["k"], ["a", "b"])
-    summed = dedupe.keep_greatest_with_total(rows.selectExpr("*", "1 AS n"), ["k"], rows.columns, "n")
+    summed = dedupe.keep_greatest_with_total(counted, ["k"], rows.columns, "n")
 
     assert values(kept, "*") == [(None, 2, None), (1, -5, 0)]
     assert values(summed, "*") == [(None, 2, None, 2), (1, -5, 0, 3)]

@@ -104,10 +104,12 @@ def test_an_enforced_gate_fails_after_recording_and_a_rerun_replaces_the_run(war
     with pytest.raises(GateError, match="bronze gate of run nightly: stopped.*fare_given"):
         quality.check_layer(warehouse, FARES, rides(None, 5.0), run)
     log = warehouse["dq_run_log"]
-    assert values(log.read(), "run_id", "overall_status") == [("earlier", "WARN"), ("nightly", "FAIL")]
+    statuses = values(log.read(), "run_id", "overall_status")
+    assert statuses == [("earlier", "WARN"), ("nightly", "FAIL")]
 
     fewer_checks = FARES.only(rides=["fare_given"])
-    quality.check_layer(warehouse, fewer_checks, rides(5.0), replace(run, started_at=at("2026-06-01")))
+    next_month = replace(run, started_at=at("2026-06-01"))
+    quality.check_layer(warehouse, fewer_checks, rides(5.0), next_month)
 
     assert values(log.read(), "checks_run", "overall_status") == [(1, "PASS"), (3, "WARN")]
     assert values(warehouse["dq_results"].read(), "run_id") == ["earlier"] * 3 + ["nightly"]

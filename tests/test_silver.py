@@ -90,13 +90,14 @@ def test_weather_is_upserted_with_issues_that_agree_with_its_status(warehouse, i
         observation("2026-04-01T00:00:00Z", **dict.fromkeys(schemas.MEASURES)),
     ]
 
-    for rows in (first, revised):
+    for rows, run in ((first, MONDAY), (first[:1] + revised, TUESDAY)):
         bronze = frame(schemas.BRONZE_WEATHER, rows)
-        months = silver.upsert_weather(warehouse, bronze, inputs.labels, MONDAY)
+        months = silver.upsert_weather(warehouse, bronze, inputs.labels, run)
 
-    assert values(warehouse["silver_weather"].read(), "dq_status", "qc_error_descriptions") == [
-        ("FAIL", ["FAIL:no_measures", "WARN:missing_measure"]),
-        ("WARN", ["WARN:gusts_below_wind", "WARN:unknown_code"]),
-        ("WARN", ["WARN:missing_measure"]),
+    stored = warehouse["silver_weather"].read()
+    assert values(stored, "dq_status", "qc_error_descriptions", "silver_at") == [
+        ("FAIL", ["FAIL:no_measures", "WARN:missing_measure"], TUESDAY.started_at),
+        ("WARN", ["WARN:gusts_below_wind", "WARN:unknown_code"], TUESDAY.started_at),
+        ("WARN", ["WARN:missing_measure"], MONDAY.started_at),
     ]
     assert values(months, "*") == [("2026-03", 2, 0, 2, 744), ("2026-04", 1, 0, 1, 720)]

@@ -9,7 +9,7 @@ from kerbside.layers.weather import observations
 from kerbside.queries import sql
 from kerbside.schemas import LINEAGE, TRIP_KEY
 from kerbside.sources.inputs import Inputs
-from kerbside.sources.table import Table
+from kerbside.sources.versions import Versions
 from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming import demand, quality, trips
 from tests import awkward
@@ -31,7 +31,7 @@ def run_with_a_crash(feed, warehouse, tmp_path, monkeypatch):
 
     The second one stops right after its first table is committed, and is delivered again.
     """
-    publish = Table._publish
+    publish = Versions.publish
 
     def publish_and_stop(*arguments):
         publish(*arguments)
@@ -46,7 +46,7 @@ def run_with_a_crash(feed, warehouse, tmp_path, monkeypatch):
         catch_up()
         deliver(tmp_path, source, rows[1::2] + rows[:8])
         with monkeypatch.context() as patch:
-            patch.setattr(Table, "_publish", publish_and_stop)
+            patch.setattr(Versions, "publish", publish_and_stop)
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
                 catch_up()
         catch_up()
@@ -92,7 +92,8 @@ def test_enriched_trips_are_stored_and_counted_once(feed, warehouse, run_with_a_
         "taxi_trips", lambda rows, tables: demand.enrich_with_weather(rows, weather, tables)
     )
 
-    assert_same_rows(demand.daily_rain_demand(warehouse), expected(feed, "stream_weather_enrichment"))
+    days = demand.daily_rain_demand(warehouse)
+    assert_same_rows(days, expected(feed, "stream_weather_enrichment"))
     stored = demand.trips_with_weather(warehouse).read()
     with_pickup = feed.trips.where("lpep_pickup_datetime IS NOT NULL")
     assert_same_rows(stored.select(*with_pickup.columns), with_pickup)

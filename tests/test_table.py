@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from kerbside.errors import TableError
-from kerbside.sources.table import Batch, Partitioning, Table, TableSpec
+from kerbside.sources.table import Partitioning, Table, TableSpec
+from kerbside.sources.versions import Batch
 from tests.rows import frame, values
 
 SCHEMA = {"id": "int", "note": "string"}
@@ -50,7 +51,8 @@ def test_upserts_are_counted_and_seen_by_another_reader(spark, table):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.append(notes((1, "a")))
-    failing = spark.range(0, 40, 1, 4).selectExpr("id", "IF(id = 39, raise_error('x'), 'b') AS note")
+    fails_last = "IF(id = 39, raise_error('stop'), 'b') AS note"
+    failing = spark.range(0, 40, 1, 4).selectExpr("id", fails_last)
 
     with pytest.raises(PySparkException):
         table.overwrite(failing)
@@ -131,3 +133,17 @@ def test_synchronizing_deletes_only_inside_the_given_partitions(partitioned):
 def test_a_changed_declaration_is_refused(spark, partitioned):
     with pytest.raises(TableError, match="is stored as"):
         Table(spark, partitioned.path, TableSpec({"id": "bigint"})).read()
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_partition_that_holds_most_rows_is_written_by_several_tasks(spark, tmp_path, adaptive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    table = Table(session, str(tmp_path), TableSpec(SCHEMA, partitioning=BY_TENS))
+    rows = session.range(0, 20_000, 1, 8)
+
+    table.append(rows.selectExpr("IF(id % 100 = 0, 11, 1) AS id", "md5(string(id)) AS note"))
+
+    assert len(table.read(["t/=0"]).inputFiles()) > 1
+    assert len(table.read(["t/=1"]).inputFiles()) == 1
