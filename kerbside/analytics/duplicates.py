@@ -14,6 +14,8 @@ from kerbside.session import materialize
 # The part of the trip key that a meter repeats unchanged when it sends a trip again.
 _RIDE = tuple(name for name in TRIP_KEY if name not in (PICKUP, DROPOFF))
 
+_SLICE_SECONDS = 6 * 3600
+
 
 def merge_key_conflicts(bronze: DataFrame) -> DataFrame:
     """The trip keys that several rows hold. More than one version means that they conflict."""
@@ -93,10 +95,9 @@ def _runs(bronze: DataFrame, max_drift: int) -> DataFrame:
     Keys are sorted per ride and slice of time, so that a very frequent ride is spread over many
     tasks. Keys near the edge of a slice are kept because their partner may lie beyond it.
     """
-    slice_seconds = 60 * (max_drift + 1)
     partition = ", ".join(["slice", *_RIDE])
     in_order = f"OVER (PARTITION BY {partition} ORDER BY x, y)"
-    near_edge = f"pmod(x + {max_drift}, {slice_seconds}) < {2 * max_drift}"
+    near_edge = f"pmod(x + {max_drift}, {_SLICE_SECONDS}) < {2 * max_drift}"
     near_previous = f"x - lag(x) {in_order} <= {max_drift}"
     near_next = f"lead(x) {in_order} - x <= {max_drift}"
     first_key = struct([PICKUP, DROPOFF, *_RIDE])
@@ -109,7 +110,7 @@ def _runs(bronze: DataFrame, max_drift: int) -> DataFrame:
             *named(
                 x=seconds_between(EPOCH, PICKUP),
                 y=seconds_between(EPOCH, DROPOFF),
-                slice=f"floor(x / {slice_seconds})",
+                slice=f"floor(x / {_SLICE_SECONDS})",
             ),
         )
         .select(

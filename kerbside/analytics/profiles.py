@@ -8,7 +8,7 @@ from kerbside.functions.text import month_in
 from kerbside.functions.times import month_of, month_text
 from kerbside.layers import charges
 from kerbside.layers.codes import UNKNOWN
-from kerbside.operators.classify import VIEW_NAME, quarantined
+from kerbside.operators.classify import VIEW_NAME
 from kerbside.operators.dedupe import count_copies
 from kerbside.operators.profile import with_share_of_all
 from kerbside.schemas import DIM_ZONE, PICKUP
@@ -63,8 +63,9 @@ def code_distribution(bronze: DataFrame, labels: DataFrame) -> DataFrame:
 
 def vendor_conventions(bronze: DataFrame) -> DataFrame:
     """Per vendor and month, how totals are built and how the dispatch fields are filled."""
-    return bronze.groupBy("vendor_id", *named(pickup_month=month_text(PICKUP))).agg(
+    by_month = bronze.groupBy("vendor_id", *named(month=month_of(PICKUP))).agg(
         *named(
+            pickup_month=month_text(month_of(PICKUP)),
             trips="count(*)",
             base_identity_rows=f"count_if({charges.adds_up(charges.BASE_CHARGES)})",
             full_identity_rows=f"count_if({charges.adds_up(charges.ALL_CHARGES)})",
@@ -73,6 +74,7 @@ def vendor_conventions(bronze: DataFrame) -> DataFrame:
             dispatch_mixed_rows=f"count_if({charges.DISPATCH_MIXED})",
         )
     )
+    return by_month.drop("month")
 
 
 def pickup_months_by_file_month(bronze: DataFrame) -> DataFrame:
@@ -109,11 +111,10 @@ def status_shares(silver: DataFrame) -> DataFrame:
     return shares.select("dq_status", "view_name", "trips", "pct", "revenue")
 
 
-def quarantine_reasons(silver: DataFrame) -> DataFrame:
+def quarantine_reasons(quarantined: DataFrame) -> DataFrame:
     """How often each failure is recorded, and how many trips fixing it alone would release."""
     return (
-        quarantined(silver)
-        .selectExpr("fail_reasons", "explode(array_distinct(fail_reasons)) AS reason")
+        quarantined.selectExpr("fail_reasons", "explode(array_distinct(fail_reasons)) AS reason")
         .select("*", *named(other_entries="size(array_remove(fail_reasons, reason))"))
         .groupBy("reason")
         .agg(

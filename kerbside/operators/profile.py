@@ -9,6 +9,7 @@ from kerbside.functions.numbers import percent, sum_where
 from kerbside.functions.sql import literals, named
 from kerbside.functions.times import EPOCH
 from kerbside.operators.joins import join_on
+from kerbside.session import materialize
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -75,6 +76,7 @@ def _typed_slots(field: StructField) -> str:
 
 def with_share_of_all(counts: DataFrame, count: str, name: str, digits: int) -> DataFrame:
     """Add ``name``, each row's ``count`` as a percentage of the sum over all rows."""
+    counts = materialize(counts)
     return (
         counts.withColumn("_all", counts.selectExpr(f"sum({count})").scalar())
         .selectExpr("*", f"{percent(count, '_all', digits)} AS {name}")

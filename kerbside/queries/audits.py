@@ -2,11 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.analytics import anomalies, demand, duplicates, estimates, profiles, reconciliation
+from kerbside.analytics import (
+    anomalies,
+    demand,
+    duplicates,
+    estimates,
+    profiles,
+    reconciliation,
+    units,
+)
 from kerbside.layers.trips import clean_trips
+from kerbside.operators.classify import quarantined
 from kerbside.operators.profile import column_profile
 from kerbside.queries.derived import Derived
-from kerbside.sources import weather_csv, weather_responses
+from kerbside.sources import weather_csv
 from kerbside.sources.inputs import Inputs
 
 
@@ -43,12 +52,18 @@ def archive_status_shares(spark: SparkSession, input_folder: str) -> DataFrame:
 
 def quarantine_reason_counts(spark: SparkSession, input_folder: str) -> DataFrame:
     """The recorded reasons for which archived trips are in quarantine."""
-    return profiles.quarantine_reasons(Inputs(spark, input_folder).read("archived_trips"))
+    archive = Inputs(spark, input_folder).read("archived_trips")
+    return profiles.quarantine_reasons(quarantined(archive))
 
 
 def weather_unit_verdict(spark: SparkSession, input_folder: str) -> DataFrame:
     """Each grid point's measure ranges, and whether it reports Celsius or Fahrenheit."""
-    return weather_responses.unit_verdicts(Inputs(spark, input_folder).read("weather_responses"))
+    return units.grid_point_ranges(Inputs(spark, input_folder).read("weather_responses"))
+
+
+def station_measure_ranges(spark: SparkSession, input_folder: str) -> DataFrame:
+    """The station's period and measure ranges, and whether its temperatures look like Celsius."""
+    return units.station_ranges(Inputs(spark, input_folder).weather)
 
 
 def landed_file_inventory(spark: SparkSession, input_folder: str) -> DataFrame:

@@ -40,6 +40,11 @@ def calendar_verification(spark: SparkSession, input_folder: str) -> DataFrame:
     return dates.calendar_summary(gold_dim_date(spark, input_folder))
 
 
+def calendar_weekday_counts(spark: SparkSession, input_folder: str) -> DataFrame:
+    """The stored calendar's days by weekday, showing which two count as the weekend."""
+    return dates.weekday_counts(gold_dim_date(spark, input_folder))
+
+
 def gold_dim_weather(spark: SparkSession, input_folder: str) -> DataFrame:
     """The stored weather dimension: one keyed row per observed UTC hour."""
     inputs, warehouse = Derived(spark, input_folder), Warehouse.scratch(spark)

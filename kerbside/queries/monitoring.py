@@ -20,6 +20,16 @@ def dq_catalogue_rebuild(spark: SparkSession, input_folder: str) -> DataFrame:
     return catalogue.annotate(table.read())
 
 
+def dq_basis_shares(spark: SparkSession, input_folder: str) -> DataFrame:
+    """How many rules are structural, tolerated, provisional or untagged."""
+    return catalogue.basis_shares(Inputs(spark, input_folder).rules)
+
+
+def dq_debatable_rules(spark: SparkSession, input_folder: str) -> DataFrame:
+    """The rules with a provisional or unusual threshold, and the reasoning behind each."""
+    return catalogue.debatable_rules(Inputs(spark, input_folder).rules)
+
+
 def dq_results_record(spark: SparkSession, input_folder: str) -> DataFrame:
     """The stored history after new results are recorded; a repeated run replaces its old rows."""
     inputs, warehouse = Inputs(spark, input_folder), Warehouse.scratch(spark)

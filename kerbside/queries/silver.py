@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.analytics import profiles
 from kerbside.layers import trips, weather
 from kerbside.operators import classify
 from kerbside.plans import silver
@@ -55,6 +56,16 @@ def trip_quarantine(spark: SparkSession, input_folder: str) -> DataFrame:
     )
 
 
+def silver_status_shares(spark: SparkSession, input_folder: str) -> DataFrame:
+    """The cleaned trips and their revenue by status."""
+    return profiles.status_shares(trips.clean_trips(Inputs(spark, input_folder).trips))
+
+
+def silver_quarantine_reasons(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Why cleaned trips are in quarantine, and how many each reason alone keeps there."""
+    return profiles.quarantine_reasons(trips.quarantined_trips(Inputs(spark, input_folder).trips))
+
+
 def archive_unclassified_trips(spark: SparkSession, input_folder: str) -> DataFrame:
     """The archived trips that are neither valid nor quarantined, and so vanish from both views."""
     lost = classify.unclassified(Inputs(spark, input_folder).read("archived_trips"))

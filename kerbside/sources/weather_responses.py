@@ -7,9 +7,6 @@ from kerbside.functions.times import from_hour_number, iso_utc_text, month_text
 from kerbside.operators.dedupe import keep_first
 from kerbside.schemas import MEASURES
 
-# No city in this series gets hotter in Celsius, so a higher reading must be Fahrenheit.
-HIGHEST_CELSIUS = 45
-
 VERDICT = first_match(
     {
         "bad_interval": "time_start IS NULL OR time_end IS NULL OR NOT interval_seconds <=> 3600",
@@ -60,24 +57,3 @@ def hourly_rows(responses: DataFrame) -> DataFrame:
         *MEASURES,
         "response_id",
     )
-
-
-def unit_verdicts(responses: DataFrame) -> DataFrame:
-    """Per grid point, the range of its measures and the temperature unit that it suggests.
-
-    Each list is reduced inside its row, so the readings are never exploded.
-    """
-    return responses.groupBy("latitude", "longitude").agg(
-        *named(
-            responses="count(*)",
-            readings="coalesce(sum(array_size(array_compact(temperature_2m))), 0)",
-            min_temp="round(min(array_min(temperature_2m)), 1)",
-            max_temp="round(max(array_max(temperature_2m)), 1)",
-            max_rain="round(max(array_max(rain)), 2)",
-            max_visibility="round(max(array_max(visibility)), 0)",
-            max_wind="round(max(array_max(wind_speed_10m)), 1)",
-            verdict=first_match(
-                {"fahrenheit": f"max(array_max(temperature_2m)) > {HIGHEST_CELSIUS}"}, "celsius"
-            ),
-        )
-    )

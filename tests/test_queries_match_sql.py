@@ -1,5 +1,8 @@
 """Every query that SQL can state gives the rows of that statement."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -11,14 +14,27 @@ from tests.comparing import assert_same_rows, connect
 _FORBIDDEN_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, input_folder) -> Iterator[dict[str, Future]]:
+    """The rows and plan of each selected query. They are small, so several run at a time."""
+
+    def run(name: str) -> tuple[pa.Table, str]:
+        rows = all_queries()[name](spark, input_folder)
+        return rows.toArrow(), rows._jdf.queryExecution().executedPlan().toString()
+
+    selected = (item for item in request.session.items if "outcomes" in item.fixturenames)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_statement(spark, input_folder, name):
-    rows = all_queries()[name](spark, input_folder)
+def test_query_matches_its_statement(outcomes, input_folder, name):
+    rows, plan = outcomes[name].result()
     expected = connect(input_folder).sql(sql.statement(name)).to_arrow_table()
 
     assert expected.num_rows > 0
     assert_same_rows(rows, expected)
-    plan = rows._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in _FORBIDDEN_OPERATORS if operator in plan]
 
 
