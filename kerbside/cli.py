@@ -20,7 +20,7 @@ from kerbside.plans.run import Run
 from kerbside.quality import gate, history
 from kerbside.quality.suites import SUITES
 from kerbside.queries.index import all_queries
-from kerbside.session import open_session
+from kerbside.session import local_session, open_session
 from kerbside.settings import Settings
 from kerbside.sources import landing
 from kerbside.sources.inputs import Inputs
@@ -50,7 +50,9 @@ class Job:
     @cached_property
     def spark(self) -> SparkSession:
         """The session that is already open, or else a new one."""
-        return SparkSession.getActiveSession() or open_session()
+        if active := SparkSession.getActiveSession():
+            return active
+        return local_session(self.options.cores) if self.options.cores else open_session()
 
     @cached_property
     def inputs(self) -> Inputs:
@@ -206,6 +208,7 @@ def _shared_options() -> argparse.ArgumentParser:
     group = parser.add_argument_group("run and settings")
     group.add_argument("--run-id", default=str(uuid.uuid4()), help="default: a new id")
     group.add_argument("--gate", type=gate.GateMode, choices=gate.GateMode, default="report")
+    group.add_argument("--cores", type=int, help="run on this machine, sized for so many cores")
     for field in fields(Settings):
         group.add_argument(
             f"--{field.name.replace('_', '-')}",

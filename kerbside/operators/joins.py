@@ -39,7 +39,7 @@ def lookup_join(
     broadcast and ``rows`` stay where they are; otherwise the hot keys are salted.
     """
     lookup = materialize(lookup)
-    if _measured_bytes(lookup) <= max_broadcast_bytes:
+    if _fits(lookup, max_broadcast_bytes):
         return join_on(rows, F.broadcast(lookup), on, how)
     return salted_join(rows, lookup, on, how)
 
@@ -59,9 +59,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     return join_on(salted, replicated, [*on, "_salt"], how).drop("_salt")
 
 
-def _measured_bytes(rows: DataFrame) -> int:
+def _fits(rows: DataFrame, max_bytes: int) -> bool:
+    """Measure ``rows``, by their text and a fixed amount per field, against the limit."""
     row_bytes = f"octet_length(CAST(struct(*) AS string)) + {_BYTES_PER_FIELD * len(rows.columns)}"
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= max_bytes
 
 
 def flag_members(rows: DataFrame, value: str, members: DataFrame, flag: str) -> DataFrame:

@@ -16,50 +16,63 @@ def merge(
     key: Sequence[str],
     keep: Sequence[str] = (),
     stamps: Sequence[str] = (),
+    delete: DataFrame | None = None,
 ) -> DataFrame:
     """Upsert ``source`` into ``target`` and tell in ``action`` what happened to each row.
 
     The action is ``inserted`` or ``untouched`` for a key on one side only, else ``updated`` or
-    ``unchanged``. Nulls in a key match each other. A key that the source holds twice fails the
-    job, because the outcome would be arbitrary.
+    ``unchanged``. Nulls in a key match each other. A key that arrives twice fails the job, because
+    the outcome would be arbitrary.
 
-    Two kinds of audit column make no difference between rows. The ``keep`` columns are set on
-    insert only, and the ``stamps`` whenever the row is inserted or updated.
+    Args:
+        target: The stored rows.
+        source: The arriving rows, with the same columns.
+        key: The columns that identify a row.
+        keep: Audit columns that are set on insert only, and are not compared.
+        stamps: Audit columns that are set on insert and update, and are not compared.
+        delete: Keys whose stored rows get the action ``deleted``, for the caller to leave out.
     """
     values = [name for name in target.columns if name not in key]
     # Nulls inside a struct are equal, so the duplicate check and the join share one shuffle and
     # one sort. The hash in front gives that sort a prefix which settles nearly every comparison.
     match_on = (f"xxhash64({', '.join(key)}) AS _hash", f"{struct(key)} AS _key")
-    refusal = f"raise_error(concat('{DUPLICATE_KEY_MESSAGE}', to_json(_key)))"
     stored = target.selectExpr(
         *match_on, "true AS _stored", *(f"{name} AS _stored_{name}" for name in values)
     )
-    incoming = (
-        source.selectExpr(*match_on, *values)
-        .selectExpr("*", "count(*) OVER (PARTITION BY _hash, _key) AS _incoming")
-        .where(f"IF(_incoming > 1, {refusal}, true)")
-    )
+    arriving = source.selectExpr(*match_on, "'upsert' AS _request", *values)
+    if delete is not None:
+        deletions = delete.selectExpr(*match_on, "'delete' AS _request")
+        arriving = arriving.unionByName(deletions, allowMissingColumns=True)
+
     equal = (f"{name} <=> _stored_{name}" for name in values if name not in (*keep, *stamps))
     action = first_match(
         {
             "inserted": "_stored IS NULL",
-            "untouched": "_incoming IS NULL",
+            "untouched": "_request IS NULL",
+            "deleted": "_request = 'delete'",
             "unchanged": " AND ".join(equal) or "true",
         },
         otherwise="updated",
     )
-    retained = {
-        **dict.fromkeys(stamps, f"{ACTION} IN ('untouched', 'unchanged')"),
-        **dict.fromkeys(keep, "_stored"),
+    takes_source = {
+        **dict.fromkeys(values, "_request = 'upsert'"),
+        **dict.fromkeys(stamps, f"{ACTION} IN ('inserted', 'updated')"),
+        **dict.fromkeys(keep, "_stored IS NULL"),
     }
-
-    def merged(name: str) -> str:
-        if name in key:
-            return f"_key.{name}"
-        return f"IF({retained.get(name, '_incoming IS NULL')}, _stored_{name}, {name}) AS {name}"
-
+    columns = (
+        f"_key.{name}" if name in key else f"IF({takes_source[name]}, {name}, _stored_{name})"
+        for name in target.columns
+    )
     return (
-        stored.join(incoming, ["_hash", "_key"], "full")
+        stored.join(_refuse_duplicates(arriving), ["_hash", "_key"], "full")
+        .where("_stored OR _request = 'upsert'")
         .selectExpr("*", f"{action} AS {ACTION}")
-        .selectExpr(*map(merged, target.columns), ACTION)
+        .selectExpr(*columns, ACTION)
+        .toDF(*target.columns, ACTION)
     )
+
+
+def _refuse_duplicates(arriving: DataFrame) -> DataFrame:
+    refusal = f"raise_error(concat('{DUPLICATE_KEY_MESSAGE}', to_json(_key)))"
+    counted = arriving.selectExpr("*", "count(*) OVER (PARTITION BY _hash, _key) AS _copies")
+    return counted.where(f"IF(_copies > 1, {refusal}, true)")

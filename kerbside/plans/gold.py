@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from kerbside.errors import CalendarError
 from kerbside.layers import marts
 from kerbside.layers.dates import calendar_bounds, calendar_summary, date_dimension
-from kerbside.layers.fact import trip_facts
+from kerbside.layers.fact import TRIP_HASH, trip_facts
 from kerbside.layers.weather import weather_dimension
 from kerbside.layers.zones import zone_dimension
-from kerbside.operators.classify import valid
+from kerbside.operators.classify import quarantined, valid
 from kerbside.plans.run import Run
+from kerbside.schemas import PICKUP
 from kerbside.session import run_together
-from kerbside.sources.table import Change
 from kerbside.sources.warehouse import Warehouse
 
 _SET_ON_INSERT = ["created_at"]
@@ -72,22 +72,26 @@ def upsert_facts(
     warehouse["fact_trips"].upsert(facts, keep=_SET_ON_INSERT)
 
 
-def refresh_facts(
-    warehouse: Warehouse, labels: DataFrame, run: Run, change: Change | None = None
+def refresh_facts(warehouse: Warehouse, labels: DataFrame, run: Run) -> None:
+    """Make all facts equal to the valid silver trips, with the weather that is stored now."""
+    facts = _facts_of(warehouse["silver_trips"].read(), warehouse, labels, run)
+    warehouse["fact_trips"].synchronize(facts, keep=_SET_ON_INSERT)
+
+
+def apply_silver_changes(
+    warehouse: Warehouse, changed: DataFrame, labels: DataFrame, run: Run
 ) -> None:
-    """Make the facts equal to the valid silver trips: all of them, or after one silver ``change``.
-
-    A trip whose winning version is now quarantined leaves the fact table.
-    """
-    silver, dates = change or (warehouse["silver_trips"].read(), None)
-    facts = trip_facts(
-        valid(silver),
-        warehouse["dim_weather"].read().selectExpr("weather_timestamp AS hour_utc"),
-        labels,
-        run.started_at,
-        run.settings,
+    """Carry some silver rows on to the facts. A trip that is now quarantined leaves them."""
+    warehouse["fact_trips"].upsert(
+        _facts_of(changed, warehouse, labels, run),
+        keep=_SET_ON_INSERT,
+        delete=quarantined(changed).selectExpr(f"{TRIP_HASH} AS trip_key", PICKUP),
     )
-    warehouse["fact_trips"].synchronize(facts, _SET_ON_INSERT, dates)
+
+
+def _facts_of(silver: DataFrame, warehouse: Warehouse, labels: DataFrame, run: Run) -> DataFrame:
+    hours = warehouse["dim_weather"].read().selectExpr("weather_timestamp AS hour_utc")
+    return trip_facts(valid(silver), hours, labels, run.started_at, run.settings)
 
 
 def refresh_marts(warehouse: Warehouse, labels: DataFrame, run: Run) -> None:

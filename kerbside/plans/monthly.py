@@ -42,7 +42,7 @@ def load_month(
     if landing is not None:
         bronze.load_trip_files(warehouse, landing, month)
     silver.upsert_trips(warehouse, warehouse["bronze_trips"].read([month]), run)
-    gold.refresh_facts(warehouse, labels, run, warehouse["silver_trips"].last_change())
+    gold.apply_silver_changes(warehouse, warehouse["silver_trips"].read_last_changes(), labels, run)
 
 
 def load_all_months(

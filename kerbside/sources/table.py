@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.errors import TableError
+from kerbside.functions.keys import fingerprint
 from kerbside.functions.sql import literal, named
 from kerbside.functions.times import utc_now
-from kerbside.operators.joins import join_on, lookup_join
+from kerbside.operators.joins import MAX_BROADCAST_BYTES, join_on, lookup_join
 from kerbside.operators.merge import ACTION, merge
 from kerbside.schemas import Schema, conform, ddl
+from kerbside.session import materialize
 from kerbside.sources.folder import Folder
 from kerbside.sources.inline import inline_rows, no_rows
 from kerbside.sources.versions import Batch, Version, Versions
@@ -39,6 +41,9 @@ Partitions = Collection[str | None] | None
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Fingerprints take about 32 bytes each in a broadcast hash table.
+MAX_BROADCAST_MATCHES = MAX_BROADCAST_BYTES // 32
+
 _BOOKKEEPING: Schema = {ACTION: "string", "write_id": "string"}
 
 _MERGE_COUNTS = {
@@ -68,9 +73,13 @@ class Partitioning:
     expression: str
     gather: bool = False
 
+    def add_column(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column."""
+        return rows.withColumn(self.column, F.expr(self.expression))
+
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column. Gathering splits a partition that is too large for one task."""
-        rows = rows.withColumn(self.column, F.expr(self.expression))
+        """Make rows ready to write. Gathering splits a partition that is too large for one task."""
+        rows = self.add_column(rows)
         if not self.gather:
             return rows
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
@@ -92,11 +101,12 @@ class TableSpec:
         return {self.partitioning.column: self.partitioning.sql_type} if self.partitioning else {}
 
 
-class Change(NamedTuple):
-    """What one change wrote: ``rows`` replace the ``partitions``, and are additions elsewhere."""
+class _Split(NamedTuple):
+    """The ``partitions`` to rewrite, their rows that may change, and those that are only copied."""
 
-    rows: DataFrame
     partitions: Partitions
+    concerned: DataFrame
+    bystanders: DataFrame | None = None
 
 
 class Table:
@@ -133,11 +143,11 @@ class Table:
         action = f"IF(write_id = {literal(version.write_id)}, {ACTION}, 'untouched') AS {ACTION}"
         return self._scan(version.folders).selectExpr(*self.spec.schema, action)
 
-    def last_change(self) -> Change:
-        """What the latest change wrote, for carrying just that on to a dependent table."""
+    def read_last_changes(self) -> DataFrame:
+        """The rows of the keys that the latest upsert or revision concerned, changed or not."""
         version = self.version()
-        written = [folder for folder in version.folders if version.write_id in folder]
-        return Change(self._scan(written).selectExpr(*self.spec.schema), version.replaced)
+        written = self._scan([folder for folder in version.folders if version.write_id in folder])
+        return written.where(f"{ACTION} != 'untouched'").selectExpr(*self.spec.schema)
 
     def history(self) -> DataFrame:
         """One row per version, with the rows that an upsert inserted, updated, deleted, copied."""
@@ -153,23 +163,13 @@ class Table:
         return inline_rows(self.spark, rows, _HISTORY)
 
     def partitions_touched_by(self, rows: DataFrame) -> Partitions:
-        """The partitions into which ``rows`` fall. They are dates or months, so they are few.
+        """The partitions into which ``rows`` fall.
 
         If the table is unpartitioned or still empty, the answer is all of it and no job runs.
         """
         if self.spec.partitioning is None or not self.version().folders:
             return None
-        values = rows.selectExpr(f"{self.spec.partitioning.expression} AS value").distinct()
-        return [row[0] for row in values.selectExpr("CAST(value AS string)").collect()]
-
-    def partitions_sharing_keys(self, rows: DataFrame) -> Partitions:
-        """The stored partitions that share a key with ``rows``, found from the keys alone."""
-        candidates = self.partitions_touched_by(rows)
-        if not candidates:
-            return candidates
-        key = self.spec.key
-        matches = join_on(self.read(candidates), rows.select(*key).distinct(), key, "left_semi")
-        return self.partitions_touched_by(matches)
+        return _rows_per_partition(rows, self.spec.partitioning.expression)
 
     def superseded_paths(self) -> list[str]:
         """Folders that the newest version does not use, for a retention policy to clear."""
@@ -192,21 +192,17 @@ class Table:
         """Replace the whole table."""
         self._store(self.version(), "overwrite", rows, replacing=None)
 
-    def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        partitions: Partitions = None,
-        batch: Batch | None = None,
-    ) -> None:
-        """Replace the rows of some partitions by what ``change`` makes of them."""
-        self._store(self.version(), "rewrite", change(self.read(partitions)), partitions, batch)
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
+        """Replace the whole table by what ``change`` makes of it."""
+        self._store(self.version(), "rewrite", change(self.read()), None, batch)
 
     def compact(self) -> None:
         """Rewrite the partitions that several changes have added files to."""
-        writes = Counter(map(_partition_value, self.version().folders))
+        base = self.version()
+        writes = Counter(map(_partition_value, base.folders))
         scattered = [partition for partition, count in writes.items() if count > 1]
         if scattered:
-            self.rewrite(lambda rows: rows.hint("rebalance"), scattered)
+            self._store(base, "compact", self.read(scattered).hint("rebalance"), scattered)
 
     def insert_new_keys(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Add those of ``rows``, one per key, whose key is not yet stored in ``partitions``."""
@@ -235,26 +231,80 @@ class Table:
             rows = survivors.union(conform(rows, self.spec.schema))
         self._store(base, "replace", rows, replacing=affected)
 
-    def upsert(self, rows: DataFrame, keep: Sequence[str] = (), stamps: Sequence[str] = ()) -> None:
-        """Insert new keys and update known ones, by the rules of ``operators.merge``."""
-        base, partitions = self.version(), self.partitions_touched_by(rows)
-        source = conform(rows, self.spec.schema)
-        merged = merge(self.read(partitions), source, self.spec.key, keep, stamps)
-        self._store_merged(base, merged, partitions)
+    def revise(
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
+    ) -> None:
+        """Replace the stored rows that share a key with ``keys`` by what ``change`` makes of them.
+
+        ``change`` may add rows with those keys. It may also be handed other rows, and must pass
+        them on.
+        """
+        base = self.version()
+        if not base.includes(batch):
+            split = self._split(keys)
+            revised = conform(change(split.concerned), self.spec.schema)
+            rows = self._rejoin(revised.withColumn(ACTION, F.lit("revised")), split)
+            self._publish(base, "revise", self._write(rows), split.partitions, batch)
 
-    def synchronize(
-        self, rows: DataFrame, keep: Sequence[str] = (), partitions: Partitions = None
+    def upsert(
+        self,
+        rows: DataFrame,
+        keep: Sequence[str] = (),
+        stamps: Sequence[str] = (),
+        delete: DataFrame | None = None,
     ) -> None:
-        """Upsert the complete content of ``partitions``, deleting the keys that it lacks.
+        """Insert and update by the rules of ``operators.merge``, and remove the ``delete`` keys.
 
-        Rows of other partitions must have new keys, and are added.
+        Those must not be among ``rows``, and come with the column that decides their partition.
         """
-        base, source = self.version(), conform(rows, self.spec.schema)
-        merged = merge(self.read(partitions), source, self.spec.key, keep)
-        self._store_merged(base, merged.replace("untouched", "deleted", [ACTION]), partitions)
+        base, key = self.version(), self.spec.key
+        source = conform(rows, self.spec.schema)
+        keys = source if delete is None else delete.union(source.select(*delete.columns))
+        split = self._split(keys)
+        merged = merge(split.concerned, source, key, keep, stamps, delete)
+        self._store_merged(base, merged, split)
+
+    def synchronize(self, rows: DataFrame, keep: Sequence[str] = ()) -> None:
+        """Upsert the complete content of the table, deleting the keys that it lacks."""
+        base, stored = self.version(), self.read()
+        merged = merge(stored, conform(rows, self.spec.schema), self.spec.key, keep)
+        without_missing = merged.replace("untouched", "deleted", [ACTION])
+        self._store_merged(base, without_missing, _Split(None, stored))
 
     # Files and versions
 
+    def _split(self, keys: DataFrame) -> _Split:
+        """Find the stored rows that ``keys`` concern, by joining eight-byte fingerprints.
+
+        Only partitions that hold such a row are rewritten; a new key just adds a file. If the
+        matches can be broadcast, the other rows of those partitions are copied without a shuffle.
+        """
+        partitioning = self.spec.partitioning
+        if partitioning is None or not self.version().folders:
+            return _Split(None, self.read())
+        key_hash = fingerprint(f"CAST({n} AS {self.spec.schema[n]})" for n in self.spec.key)
+        located = named(_hash=key_hash, _partition=partitioning.expression)
+        arriving = materialize(keys.select(*located).distinct())
+        nearby = self.read(_rows_per_partition(arriving, "_partition")).select(*located)
+        shared = materialize(nearby.join(arriving, "_hash", "left_semi"))
+        matches = _rows_per_partition(shared, "_partition")
+        stored = self.read(matches)
+        if sum(matches.values()) > MAX_BROADCAST_MATCHES:
+            return _Split(matches, stored)
+        concerned, bystanders = (
+            stored.join(F.broadcast(shared), F.expr(f"{key_hash} = _hash"), how)
+            for how in ("left_semi", "left_anti")
+        )
+        return _Split(matches, concerned, bystanders)
+
+    def _rejoin(self, changed: DataFrame, split: _Split) -> DataFrame:
+        """All rows to write. The bystanders come straight from their partitions' files."""
+        rows = self._arrange(changed)
+        if split.bystanders is None:
+            return rows
+        copied = split.bystanders.withColumn(ACTION, F.lit("untouched"))
+        return rows.unionByName(self.spec.partitioning.add_column(copied))
+
     def _scan(self, folders: list[str]) -> DataFrame:
         """The stored files with their bookkeeping columns. A repeated scan is not listed again."""
         last_folders, rows = self._last_scan
@@ -280,12 +330,12 @@ class Table:
             write_id = self._write(self._arrange(conform(rows, self.spec.schema)))
             self._publish(base, operation, write_id, replacing, batch)
 
-    def _store_merged(self, base: Version, merged: DataFrame, replacing: Partitions) -> None:
+    def _store_merged(self, base: Version, merged: DataFrame, split: _Split) -> None:
         # Counted in the writing stage, where Spark takes each task's figures exactly once.
         counts = Observation()
-        counted = self._arrange(merged).observe(counts, *named(**_MERGE_COUNTS))
+        counted = self._rejoin(merged, split).observe(counts, *named(**_MERGE_COUNTS))
         write_id = self._write(counted.where(f"{ACTION} != 'deleted'"))
-        self._publish(base, "upsert", write_id, replacing, counts=counts.get)
+        self._publish(base, "upsert", write_id, split.partitions, counts=counts.get)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return self.spec.partitioning.arrange(rows) if self.spec.partitioning else rows
@@ -321,7 +371,6 @@ class Table:
                 operation=operation,
                 committed_at=utc_now().isoformat(),
                 write_id=write_id,
-                replaced=None if replacing is None else list(replacing),
                 counts=counts or {},
             )
         )
@@ -340,6 +389,12 @@ def _folders_of(version: Version, partitions: Partitions) -> list[str]:
     return [folder for folder in version.folders if _partition_value(folder) in wanted]
 
 
+def _rows_per_partition(rows: DataFrame, partition: str) -> dict[str | None, int]:
+    """Count rows by a partition expression. Its values are dates or months, so they are few."""
+    counts = rows.groupBy(*named(value=partition)).count()
+    return dict(counts.selectExpr("CAST(value AS string)", "count").collect())
+
+
 def _match_groups(rows: DataFrame, others: DataFrame, group: str, how: str) -> DataFrame:
     """Semi or anti join ``rows`` to the values that the expression ``group`` has in ``others``."""
     value = f"{group} AS _group"

@@ -28,7 +28,6 @@ class Version:
         operation: The kind of change that led to this version.
         committed_at: Its UTC time in ISO format.
         write_id: Names the folders that it wrote.
-        replaced: The partitions that it replaced; ``None`` for the whole table.
         counts: For a merge, the rows that it inserted, updated, deleted and copied.
     """
 
@@ -39,7 +38,6 @@ class Version:
     operation: str = ""
     committed_at: str = ""
     write_id: str = ""
-    replaced: list[str | None] | None = None
     counts: dict[str, int] = field(default_factory=dict)
 
     def includes(self, batch: Batch | None) -> bool:

@@ -1,5 +1,7 @@
 """Streams that carry trips into bronze and silver."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,11 +54,8 @@ def upsert_silver_trips(
     table = live_silver_trips(warehouse)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        table.rewrite(
-            lambda stored: updated_silver(stored, rows, utc_now(), settings),
-            table.partitions_sharing_keys(repair(rows)),
-            batch,
-        )
+        fold_in = partial(updated_silver, bronze=rows, cleaned_at=utc_now(), settings=settings)
+        table.revise(repair(rows), fold_in, batch)
 
     counted = bronze.selectExpr("*", "1L AS copies")
     return start(counted, warehouse, "silver_trip_upsert", apply, interval)

@@ -109,25 +109,36 @@ def test_a_second_writer_is_refused_instead_of_being_overwritten(spark, table):
     assert values(table.read(), "note") == ["theirs"]
 
 
-def test_an_upsert_leaves_the_files_of_other_partitions_alone(partitioned):
-    untouched = set(partitioned.read(["t/=1"]).inputFiles())
+@pytest.mark.parametrize("broadcast_limit", [100, 0])
+def test_an_upsert_rewrites_only_partitions_with_a_match(partitioned, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("kerbside.sources.table.MAX_BROADCAST_MATCHES", broadcast_limit)
+    without_a_match = set(partitioned.read(["t/=1"]).inputFiles())
 
-    partitioned.upsert(notes((2, "B"), (None, "D")))
+    partitioned.upsert(
+        notes((2, "B"), (12, "new")), delete=notes((None, ""), (99, "never stored")).select("id")
+    )
 
-    assert len(untouched) == 1 and untouched < set(partitioned.read().inputFiles())
-    assert values(partitioned.last_change().rows, "*") == [(None, "D"), (1, "a"), (2, "B")]
+    assert len(without_a_match) == 1 and without_a_match < set(partitioned.read().inputFiles())
+    assert values(partitioned.read(), "*") == [(1, "a"), (2, "B"), (11, "c"), (12, "new")]
+    assert values(partitioned.read_last_changes(), "id") == [2, 12]
+    assert partitioned.version().counts == {"inserted": 1, "updated": 1, "deleted": 1, "copied": 1}
 
 
-def test_only_partitions_with_a_matching_key_share_keys(partitioned):
-    arriving = notes((3, "new"), (11, "known"), (None, "known"), (40, "new"))
-    assert set(partitioned.partitions_sharing_keys(arriving)) == {"t/=1", None}
+def test_a_revision_sees_only_the_rows_of_its_keys(partitioned):
+    def shout(stored):
+        return stored.selectExpr("id", "upper(note) AS note").union(notes((3, "new")))
 
+    partitioned.revise(notes((2, ""), (None, ""), (3, "")), shout)
 
-def test_synchronizing_deletes_only_inside_the_given_partitions(partitioned):
-    partitioned.synchronize(notes((2, "b"), (12, "new")), partitions=["t/=0", None])
+    assert values(partitioned.read(), "note") == ["B", "D", "a", "c", "new"]
+    assert values(partitioned.read_last_changes(), "id") == [None, 2, 3]
 
-    assert values(partitioned.read(), "id") == [2, 11, 12]
-    assert partitioned.version().counts == {"inserted": 1, "updated": 0, "deleted": 2, "copied": 1}
+
+def test_synchronizing_deletes_the_keys_that_are_missing(partitioned):
+    partitioned.synchronize(notes((2, "b"), (12, "new")))
+
+    assert values(partitioned.read(), "id") == [2, 12]
+    assert partitioned.version().counts == {"inserted": 1, "updated": 0, "deleted": 3, "copied": 1}
 
 
 def test_a_changed_declaration_is_refused(spark, partitioned):
