@@ -32,6 +32,9 @@ _RAIN_KNOTS = (0.25, 0.5, 1.0, 2.0, 4.0)
 # How many trips' worth of evidence holds each demand coefficient at zero.
 _PRIOR_TRIPS = 4.0
 
+# A one-off surge is learned as at most about this multiple of its hour's usual trips.
+_SURGE_FACTOR = 3
+
 _SEGMENT_SEEDS = range(20)
 
 
@@ -93,11 +96,16 @@ def predict_hourly_demand(
     one.
     """
     hours = materialize(
-        demand_per_weather_hour(facts, weather, settings).select(
-            "hour_utc", "trips", array_to_vector(F.expr(_demand_features())).alias("features")
+        demand_per_weather_hour(facts, weather, settings).withColumn(
+            "features", array_to_vector(F.expr(_demand_features()))
+        )
+    )
+    usual = "median(trips) OVER (PARTITION BY day_of_week, local_hour)"
+    training = materialize(
+        hours.where(f"hour_utc < {literal(predict_from)}").selectExpr(
+            "features", f"least(trips, {_SURGE_FACTOR} * ({usual} + 2)) AS trips"
         )
     )
-    training = hours.where(f"hour_utc < {literal(predict_from)}")
     held_out = hours.where(f"hour_utc >= {literal(predict_from)}")
     training_trips = training.selectExpr("sum(trips)").first()[0]
     if not training_trips:
@@ -109,7 +117,7 @@ def predict_hourly_demand(
         regParam=_PRIOR_TRIPS / training_trips,
         tol=1e-3,
     ).fit(training)
-    return model.transform(held_out).drop("features")
+    return model.transform(held_out).select("hour_utc", "trips", "predicted_trips")
 
 
 def segment_zones(facts: DataFrame, segments: int = 4, min_trips: int = 20) -> DataFrame:

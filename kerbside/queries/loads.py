@@ -11,7 +11,8 @@ from kerbside.schemas import TRIP, TRIP_KEY, TRIP_SORT_KEY, subset
 from kerbside.sources import weather_csv, weather_responses
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.landing import read_weather_files
-from kerbside.sources.table import Table, TableSpec
+from kerbside.sources.spec import TableSpec
+from kerbside.sources.table import Table
 from kerbside.sources.warehouse import BY_PICKUP_DATE, Warehouse
 
 _CORRECTABLE = ("fare_amount", "tip_amount")

@@ -1,51 +1,25 @@
-"""Parquet tables whose changes take effect whole or not at all.
+"""Stored tables that take inserts, upserts and replacements by key, each as a few joins."""
 
-Spark cannot overwrite a folder that it is reading, and a job that stops midway leaves part of its
-files. So every change writes ordinary Parquet into a new folder, and then publishes a small
-version file that lists the folders now in force::
-
-    fact_trips/data/write_id=3f9c.../pickup_date=2026-03-01/part-....parquet
-    fact_trips/versions/0000000002.json
-
-A change rewrites only the partitions that it touches. Nothing is ever deleted, so a DataFrame
-keeps showing the version that it was read from. A table takes one writer at a time.
-"""
-
-import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kerbside.errors import TableError
 from kerbside.functions.keys import fingerprint
 from kerbside.functions.sql import literal, named
-from kerbside.functions.times import utc_now
 from kerbside.operators.joins import MAX_BROADCAST_BYTES, join_on, lookup_join
 from kerbside.operators.merge import ACTION, merge
-from kerbside.schemas import Schema, conform, ddl
+from kerbside.schemas import Schema, conform
 from kerbside.session import materialize
-from kerbside.sources.folder import Folder
-from kerbside.sources.inline import inline_rows, no_rows
-from kerbside.sources.versions import Batch, Version, Versions
-
-# Partition values as text, with ``None`` for the null partition. ``None`` instead of a collection
-# stands for the whole table.
-Partitions = Collection[str | None] | None
-
-# The folder name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from kerbside.sources.inline import inline_rows
+from kerbside.sources.parquet import ParquetTable, Partitions, folders_of
+from kerbside.sources.versions import Batch, Version
 
 # Fingerprints take about 32 bytes each in a broadcast hash table.
 MAX_BROADCAST_MATCHES = MAX_BROADCAST_BYTES // 32
 
-_BOOKKEEPING: Schema = {ACTION: "string", "write_id": "string"}
-
 _MERGE_COUNTS = {
     "inserted": f"count_if({ACTION} = 'inserted')",
     "updated": f"count_if({ACTION} = 'updated')",
@@ -60,47 +34,6 @@ _HISTORY: Schema = {
 }
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """A split into one folder per value of ``expression``, which must follow from the key.
-
-    ``gather`` shuffles rows by partition before they are written. That pays off when every task
-    would otherwise write a small file into each of many partitions.
-    """
-
-    column: str
-    sql_type: str
-    expression: str
-    gather: bool = False
-
-    def add_column(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column."""
-        return rows.withColumn(self.column, F.expr(self.expression))
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Make rows ready to write. Gathering splits a partition that is too large for one task."""
-        rows = self.add_column(rows)
-        if not self.gather:
-            return rows
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            return rows.hint("rebalance", self.column)
-        return rows.repartitionByRange(self.column, F.hash(*rows.columns))
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """The declaration of a stored table."""
-
-    schema: Schema
-    key: tuple[str, ...] = ()
-    partitioning: Partitioning | None = None
-
-    @property
-    def partition_schema(self) -> Schema:
-        """The partition column, if there is one."""
-        return {self.partitioning.column: self.partitioning.sql_type} if self.partitioning else {}
-
-
 class _Split(NamedTuple):
     """The ``partitions`` to rewrite, their rows that may change, and those that are only copied."""
 
@@ -109,33 +42,10 @@ class _Split(NamedTuple):
     bystanders: DataFrame | None = None
 
 
-class Table:
-    """A declared table stored under ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
-        self.spark = spark
-        self.path = path
-        self.spec = spec
-        self._data = Folder(spark, f"{path}/data")
-        self._versions = Versions(Folder(spark, f"{path}/versions"))
-        self._last_scan: tuple[list[str], DataFrame | None] = ([], None)
+class Table(ParquetTable):
+    """A stored table whose changes depend on what it already holds, and so can be repeated."""
 
-    # Reading
-
-    def version(self) -> Version:
-        """The newest version. Raises ``TableError`` if it has other columns than declared."""
-        latest = self._versions.latest()
-        if latest.number and latest.schema != self.spec.schema:
-            raise TableError(f"{self.path} is stored as ({ddl(latest.schema)})")
-        return latest
-
-    def exists(self) -> bool:
-        """Whether any version has been published."""
-        return self.version().number > 0
-
-    def read(self, partitions: Partitions = None) -> DataFrame:
-        """The rows now stored, or those of some partitions."""
-        return self._scan(_folders_of(self.version(), partitions)).selectExpr(*self.spec.schema)
+    _bookkeeping = ParquetTable._bookkeeping | {ACTION: "string"}
 
     def read_with_actions(self) -> DataFrame:
         """The rows now stored, each with what the latest change, an upsert, did to it."""
@@ -144,7 +54,7 @@ class Table:
         return self._scan(version.folders).selectExpr(*self.spec.schema, action)
 
     def read_last_changes(self) -> DataFrame:
-        """The rows of the keys that the latest upsert or revision concerned, changed or not."""
+        """At least the rows whose keys the latest upsert or revision was given, changed or not."""
         version = self.version()
         written = self._scan([folder for folder in version.folders if version.write_id in folder])
         return written.where(f"{ACTION} != 'untouched'").selectExpr(*self.spec.schema)
@@ -171,39 +81,6 @@ class Table:
             return None
         return _rows_per_partition(rows, self.spec.partitioning.expression)
 
-    def superseded_paths(self) -> list[str]:
-        """Folders that the newest version does not use, for a retention policy to clear."""
-        written = (folder for name in self._data.names() for folder in self._folders_in(name))
-        in_force = set(self.version().folders)
-        return [f"{self._data.path}/{folder}" for folder in written if folder not in in_force]
-
-    # Changing
-
-    def create(self) -> None:
-        """Publish the table empty, unless it exists."""
-        if not self.exists():
-            self._publish(self.version(), "create", write_id="", replacing=[])
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows."""
-        self._store(self.version(), "append", rows, replacing=[], batch=batch)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._store(self.version(), "overwrite", rows, replacing=None)
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
-        """Replace the whole table by what ``change`` makes of it."""
-        self._store(self.version(), "rewrite", change(self.read()), None, batch)
-
-    def compact(self) -> None:
-        """Rewrite the partitions that several changes have added files to."""
-        base = self.version()
-        writes = Counter(map(_partition_value, base.folders))
-        scattered = [partition for partition, count in writes.items() if count > 1]
-        if scattered:
-            self._store(base, "compact", self.read(scattered).hint("rebalance"), scattered)
-
     def insert_new_keys(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Add those of ``rows``, one per key, whose key is not yet stored in ``partitions``."""
         base, key = self.version(), self.spec.key
@@ -213,7 +90,7 @@ class Table:
     def insert_new_groups(self, rows: DataFrame, group: str, partitions: Partitions = None) -> None:
         """Add every ``group`` of rows, such as a file, of which ``partitions`` hold no row yet."""
         base = self.version()
-        if _folders_of(base, partitions):
+        if folders_of(base, partitions):
             rows = _match_groups(rows, self.read(partitions), group, "left_anti")
         self._store(base, "insert", rows, replacing=[])
 
@@ -226,7 +103,7 @@ class Table:
         if base.folders:
             outdated = _match_groups(self.read(), rows, group, "left_semi")
             affected = self.partitions_touched_by(outdated)
-        if _folders_of(base, affected):
+        if folders_of(base, affected):
             survivors = _match_groups(self.read(affected), rows, group, "left_anti")
             rows = survivors.union(conform(rows, self.spec.schema))
         self._store(base, "replace", rows, replacing=affected)
@@ -271,8 +148,6 @@ class Table:
         without_missing = merged.replace("untouched", "deleted", [ACTION])
         self._store_merged(base, without_missing, _Split(None, stored))
 
-    # Files and versions
-
     def _split(self, keys: DataFrame) -> _Split:
         """Find the stored rows that ``keys`` concern, by joining eight-byte fingerprints.
 
@@ -305,31 +180,6 @@ class Table:
         copied = split.bystanders.withColumn(ACTION, F.lit("untouched"))
         return rows.unionByName(self.spec.partitioning.add_column(copied))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        """The stored files with their bookkeeping columns. A repeated scan is not listed again."""
-        last_folders, rows = self._last_scan
-        if rows is None or folders != last_folders:
-            schema = self.spec.schema | self.spec.partition_schema | _BOOKKEEPING
-            if folders:
-                reader = self.spark.read.schema(ddl(schema)).option("basePath", self._data.path)
-                rows = reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
-            else:
-                rows = no_rows(self.spark, schema)
-            self._last_scan = (folders, rows)
-        return rows
-
-    def _store(
-        self,
-        base: Version,
-        operation: str,
-        rows: DataFrame,
-        replacing: Partitions,
-        batch: Batch | None = None,
-    ) -> None:
-        if not base.includes(batch):
-            write_id = self._write(self._arrange(conform(rows, self.spec.schema)))
-            self._publish(base, operation, write_id, replacing, batch)
-
     def _store_merged(self, base: Version, merged: DataFrame, split: _Split) -> None:
         # Counted in the writing stage, where Spark takes each task's figures exactly once.
         counts = Observation()
@@ -337,57 +187,6 @@ class Table:
         write_id = self._write(counted.where(f"{ACTION} != 'deleted'"))
         self._publish(base, "upsert", write_id, split.partitions, counts=counts.get)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return self.spec.partitioning.arrange(rows) if self.spec.partitioning else rows
-
-    def _write(self, rows: DataFrame) -> str:
-        write_id = uuid.uuid4().hex
-        path = f"{self._data.path}/write_id={write_id}"
-        rows.write.partitionBy(*self.spec.partition_schema).parquet(path)
-        return write_id
-
-    def _folders_in(self, write_folder: str) -> list[str]:
-        if self.spec.partitioning is None:
-            return [write_folder]
-        return [f"{write_folder}/{name}" for name in self._data.names(write_folder)]
-
-    def _publish(
-        self,
-        base: Version,
-        operation: str,
-        write_id: str,
-        replacing: Partitions,
-        batch: Batch | None = None,
-        counts: dict[str, int] | None = None,
-    ) -> None:
-        replaced = set(_folders_of(base, replacing))
-        written = self._folders_in(f"write_id={write_id}") if write_id else []
-        self._versions.publish(
-            Version(
-                number=base.number + 1,
-                schema=self.spec.schema,
-                folders=[folder for folder in base.folders if folder not in replaced] + written,
-                last_batches=base.last_batches | ({batch.stream: batch.number} if batch else {}),
-                operation=operation,
-                committed_at=utc_now().isoformat(),
-                write_id=write_id,
-                counts=counts or {},
-            )
-        )
-
-
-def _partition_value(folder: str) -> str | None:
-    """The value in ``write_id=.../column=value``. An unpartitioned table is all null partition."""
-    value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", _NULL_PARTITION) else unquote(value)
-
-
-def _folders_of(version: Version, partitions: Partitions) -> list[str]:
-    if partitions is None:
-        return version.folders
-    wanted = set(partitions)
-    return [folder for folder in version.folders if _partition_value(folder) in wanted]
-
 
 def _rows_per_partition(rows: DataFrame, partition: str) -> dict[str | None, int]:
     """Count rows by a partition expression. Its values are dates or months, so they are few."""

@@ -6,7 +6,8 @@ from kerbside import schemas
 from kerbside.functions.text import month_or_none
 from kerbside.functions.times import day_of, month_of
 from kerbside.session import scratch_path
-from kerbside.sources.table import Partitioning, Table, TableSpec
+from kerbside.sources.spec import Partitioning, TableSpec
+from kerbside.sources.table import Table
 
 # The pickup is part of the trip key, so all versions of a trip meet in one date's partition.
 BY_PICKUP_DATE = Partitioning("pickup_date", "date", day_of(schemas.PICKUP), gather=True)

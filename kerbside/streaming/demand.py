@@ -12,7 +12,8 @@ from kerbside.layers.weather import hourly
 from kerbside.operators.joins import lookup_join
 from kerbside.schemas import BRONZE_TRIPS, PICKUP, TRIP, TRIP_SORT_KEY, subset
 from kerbside.settings import DEFAULTS, Settings
-from kerbside.sources.table import Table, TableSpec
+from kerbside.sources.spec import TableSpec
+from kerbside.sources.table import Table
 from kerbside.sources.versions import Batch
 from kerbside.sources.warehouse import BY_FILE_MONTH, BY_PICKUP_DATE, Warehouse, by_month_of
 from kerbside.streaming.runner import start

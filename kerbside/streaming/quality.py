@@ -9,7 +9,8 @@ from kerbside.quality.checks import COMPLETENESS, STRICT, forbid
 from kerbside.quality.suite import GRADE_COLUMNS, grade, measure
 from kerbside.quality.suites import bronze_trips
 from kerbside.schemas import CHECK_KEY, DQ_RESULTS, subset
-from kerbside.sources.table import Table, TableSpec
+from kerbside.sources.spec import TableSpec
+from kerbside.sources.table import Table
 from kerbside.sources.versions import Batch
 from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming.runner import start

@@ -12,7 +12,8 @@ from kerbside.layers.trips import repair, to_bronze, updated_silver
 from kerbside.operators.joins import lookup_join
 from kerbside.schemas import SILVER_TRIPS, TRIP_SORT_KEY
 from kerbside.settings import DEFAULTS, Settings
-from kerbside.sources.table import Table, TableSpec
+from kerbside.sources.spec import TableSpec
+from kerbside.sources.table import Table
 from kerbside.sources.versions import Batch
 from kerbside.sources.warehouse import BY_PICKUP_DATE, Warehouse
 from kerbside.streaming.runner import start

@@ -64,6 +64,7 @@ _ARCHIVE = [
 
 _ZONES = [
     zone(300, None, borough=" N/A ", zone_name="  ", service_zone="n/a", source_file=None),
+    zone(301, borough=" "),
     zone(None),
     zone(10, "2026-05-01", borough=None),
     zone(20, "2026-05-01", borough=" ", zone_name='Öre, "Old" Town'),

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.analytics import models
+from kerbside.errors import KerbsideError
 from kerbside.layers.fact import bare_facts
 from kerbside.queries import travel
 from kerbside.queries.derived import Derived
@@ -85,6 +86,22 @@ def test_held_out_trips_do_not_influence_predicted_demand(spark, input_folder):
     )
 
 
+def test_one_freak_hour_does_not_distort_predicted_demand(spark, input_folder):
+    inputs = Derived(spark, input_folder)
+    surge = spark.range(2_000).selectExpr("TIMESTAMP_NTZ '2026-04-14 18:00:00'")
+    pickups = inputs.facts.select("lpep_pickup_datetime").union(surge)
+
+    predicted = models.predict_hourly_demand(pickups, inputs.typed_weather, PREDICT_FROM)
+
+    [(highest_prediction, busiest_hour)] = values(predicted, "max(predicted_trips)", "max(trips)")
+    assert highest_prediction < busiest_hour
+
+
+def test_fares_cannot_be_learned_without_trips(spark):
+    with pytest.raises(KerbsideError, match="no metered trips"):
+        models.estimate_fares(bronze_trips(), TRAIN_FROM, PREDICT_FROM, PREDICT_UNTIL)
+
+
 def test_every_zone_lies_nearest_to_the_centre_of_its_own_segment(spark, folder):
     pickup_hours = fetch(
         folder,

@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from kerbside.errors import TableError
-from kerbside.sources.table import Partitioning, Table, TableSpec
+from kerbside.sources.spec import Partitioning, TableSpec
+from kerbside.sources.table import Table
 from kerbside.sources.versions import Batch
 from tests.rows import frame, values
 
