@@ -4,11 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from kerbside.functions.sql import first_match, struct
+from kerbside.functions.sql import first_match, named, struct
 
 ACTION = "action"
 DUPLICATE_KEY_MESSAGE = "cannot merge: the source has more than one row with the key "
 
+_UNIQUE_OR_FAIL = f"IF(_copies > 1, raise_error('{DUPLICATE_KEY_MESSAGE}' || to_json(_key)), true)"
+
 
 def merge(
     target: DataFrame,
@@ -72,7 +74,12 @@ def merge(
     )
 
 
+def count_unique(rows: DataFrame, key: Sequence[str]) -> int:
+    """Count rows from their keys alone, failing as :func:`merge` does if one occurs twice."""
+    copies = rows.groupBy(*named(_key=struct(key))).agg(*named(_copies="count(*)"))
+    return copies.where(_UNIQUE_OR_FAIL).count()
+
+
 def _refuse_duplicates(arriving: DataFrame) -> DataFrame:
-    refusal = f"raise_error(concat('{DUPLICATE_KEY_MESSAGE}', to_json(_key)))"
     counted = arriving.selectExpr("*", "count(*) OVER (PARTITION BY _hash, _key) AS _copies")
-    return counted.where(f"IF(_copies > 1, {refusal}, true)")
+    return counted.where(_UNIQUE_OR_FAIL)

@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType, NumericType, StructField, TimestampNTZType
+from pyspark.sql.types import DataType, NumericType
 
 from kerbside.functions.numbers import percent, sum_where
 from kerbside.functions.sql import literals, named
-from kerbside.functions.times import EPOCH
 from kerbside.operators.joins import join_on
 from kerbside.session import materialize
 
@@ -15,34 +14,22 @@ from kerbside.session import materialize
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: nulls, exact distinct values and, for numbers, range, negatives and zeros.
 
-    One scan turns each cell into a narrow (column, value) pair. Tasks count equal pairs before
-    the shuffle, and every figure is then read off those counts.
+    Each cell becomes a narrow (column, value) pair, in one scan per data type. Tasks count equal
+    pairs before the shuffle, and every figure is then read off those counts.
     """
-    fields = rows.schema.fields
-    cells = ", ".join(f"{index}, {_typed_slots(field)}" for index, field in enumerate(fields))
-    frequencies = (
-        rows.selectExpr(f"stack({len(fields)}, {cells}) AS (position, whole, real, span, text)")
-        .groupBy("position", "whole", "real", "span", "text")
-        .agg(*named(cells="count(*)"))
-        .selectExpr(
-            "position",
-            "cells",
-            "coalesce(whole, real) AS number",
-            "whole IS NULL AND real IS NULL AND span IS NULL AND text IS NULL AS is_null",
-        )
-    )
+    types = [field.dataType for field in rows.schema.fields]
     # One empty entry per column keeps the columns of a table without rows in the result.
-    placeholders = rows.sparkSession.range(0, len(fields), 1, 1).selectExpr(
-        "CAST(id AS int)", "0L", "NULL", "true"
+    frequencies = rows.sparkSession.range(0, len(types), 1, 1).selectExpr(
+        "CAST(id AS int) AS position", "0L AS cells", "double(NULL) AS number", "true AS is_null"
     )
-    names = literals(field.name for field in fields)
-    numeric = f"array({literals(isinstance(f.dataType, NumericType) for f in fields)})[position]"
+    for data_type in dict.fromkeys(types):
+        frequencies = frequencies.union(_value_frequencies(rows, data_type))
+    numeric = f"array({literals(isinstance(each, NumericType) for each in types)})[position]"
     return (
-        frequencies.union(placeholders)
-        .groupBy("position")
+        frequencies.groupBy("position")
         .agg(
             *named(
-                column_name=f"array({names})[position]",
+                column_name=f"array({literals(rows.columns)})[position]",
                 total_rows="sum(cells)",
                 null_rows=sum_where("cells", "is_null"),
                 distinct_values="count_if(NOT is_null)",
@@ -56,21 +43,19 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def _typed_slots(field: StructField) -> str:
-    """Put a cell into the one of four slots that holds it exactly and without formatting it."""
-    value = f"`{field.name}`"
-    match field.dataType:
-        case IntegralType():
-            slot = "bigint"
-        case NumericType():
-            slot = "double"
-        case TimestampNTZType():
-            slot, value = "interval day to second", f"{value} - {EPOCH}"
-        case _:
-            slot = "string"
-    return ", ".join(
-        f"CAST({value if sql_type == slot else 'NULL'} AS {sql_type})"
-        for sql_type in ("bigint", "double", "interval day to second", "string")
+def _value_frequencies(rows: DataFrame, data_type: DataType) -> DataFrame:
+    """How many cells hold each value, in the columns of one type."""
+    cells = [
+        f"{position}, `{field.name}`"
+        for position, field in enumerate(rows.schema.fields)
+        if field.dataType == data_type
+    ]
+    number = "double(value)" if isinstance(data_type, NumericType) else "NULL"
+    return (
+        rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (position, value)")
+        .groupBy("position", "value")
+        .count()
+        .selectExpr("position", "count", number, "value IS NULL")
     )
 
 

@@ -129,6 +129,9 @@ class ParquetTable:
         rows.write.partitionBy(*self.spec.partition_schema).parquet(path)
         return write_id
 
+    def _written_by(self, write_id: str) -> list[str]:
+        return self._folders_in(f"write_id={write_id}") if write_id else []
+
     def _folders_in(self, write_folder: str) -> list[str]:
         if self.spec.partitioning is None:
             return [write_folder]
@@ -144,7 +147,7 @@ class ParquetTable:
         counts: dict[str, int] | None = None,
     ) -> None:
         replaced = set(folders_of(base, replacing))
-        written = self._folders_in(f"write_id={write_id}") if write_id else []
+        written = self._written_by(write_id)
         self._versions.publish(
             Version(
                 number=base.number + 1,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.keys import fingerprint
 from kerbside.functions.sql import literal, named
 from kerbside.operators.joins import MAX_BROADCAST_BYTES, join_on, lookup_join
-from kerbside.operators.merge import ACTION, merge
+from kerbside.operators.merge import ACTION, count_unique, merge
 from kerbside.schemas import Schema, conform
 from kerbside.session import materialize
 from kerbside.sources.inline import inline_rows
@@ -55,8 +55,7 @@ class Table(ParquetTable):
 
     def read_last_changes(self) -> DataFrame:
         """At least the rows whose keys the latest upsert or revision was given, changed or not."""
-        version = self.version()
-        written = self._scan([folder for folder in version.folders if version.write_id in folder])
+        written = self._scan(self._written_by(self.version().write_id))
         return written.where(f"{ACTION} != 'untouched'").selectExpr(*self.spec.schema)
 
     def history(self) -> DataFrame:
@@ -138,15 +137,21 @@ class Table(ParquetTable):
         source = conform(rows, self.spec.schema)
         keys = source if delete is None else delete.union(source.select(*delete.columns))
         split = self._split(keys)
-        merged = merge(split.concerned, source, key, keep, stamps, delete)
-        self._store_merged(base, merged, split)
+        if folders_of(base, split.partitions):
+            merged = merge(split.concerned, source, key, keep, stamps, delete)
+            self._store_merged(base, merged, split)
+        else:
+            self._store_all_new(base, source)
 
     def synchronize(self, rows: DataFrame, keep: Sequence[str] = ()) -> None:
         """Upsert the complete content of the table, deleting the keys that it lacks."""
-        base, stored = self.version(), self.read()
-        merged = merge(stored, conform(rows, self.spec.schema), self.spec.key, keep)
-        without_missing = merged.replace("untouched", "deleted", [ACTION])
-        self._store_merged(base, without_missing, _Split(None, stored))
+        base, source = self.version(), conform(rows, self.spec.schema)
+        if base.folders:
+            whole = _Split(None, self.read())
+            merged = merge(whole.concerned, source, self.spec.key, keep)
+            self._store_merged(base, merged.replace("untouched", "deleted", [ACTION]), whole)
+        else:
+            self._store_all_new(base, source)
 
     def _split(self, keys: DataFrame) -> _Split:
         """Find the stored rows that ``keys`` concern, by joining eight-byte fingerprints.
@@ -180,6 +185,13 @@ class Table(ParquetTable):
         copied = split.bystanders.withColumn(ACTION, F.lit("untouched"))
         return rows.unionByName(self.spec.partitioning.add_column(copied))
 
+    def _store_all_new(self, base: Version, source: DataFrame) -> None:
+        """Merge rows that match nothing. Only their keys are shuffled, once they are written."""
+        write_id = self._write(self._arrange(source.withColumn(ACTION, F.lit("inserted"))))
+        inserted = count_unique(self._scan(self._written_by(write_id)), self.spec.key)
+        counts = dict.fromkeys(_MERGE_COUNTS, 0) | {"inserted": inserted}
+        self._publish(base, "upsert", write_id, replacing=[], counts=counts)
+
     def _store_merged(self, base: Version, merged: DataFrame, split: _Split) -> None:
         # Counted in the writing stage, where Spark takes each task's figures exactly once.
         counts = Observation()

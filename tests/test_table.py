@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from kerbside.errors import TableError
+from kerbside.operators.merge import DUPLICATE_KEY_MESSAGE
 from kerbside.sources.spec import Partitioning, TableSpec
 from kerbside.sources.table import Table
 from kerbside.sources.versions import Batch
@@ -61,6 +62,16 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert values(Table(spark, table.path, table.spec).read(), "*") == [(1, "a")]
 
 
+@pytest.mark.parametrize("stored", [[], [(1, "a")], [(21, "a")]], ids=["empty", "known", "new"])
+def test_a_key_that_arrives_twice_is_refused(table, stored):
+    table.upsert(notes(*stored))
+
+    with pytest.raises(PySparkException, match=DUPLICATE_KEY_MESSAGE + '{"id":1}'):
+        table.upsert(notes((1, "b"), (1, "c"), (2, "d")))
+
+    assert values(table.read(), "*") == stored
+
+
 def test_a_reader_keeps_its_version_and_old_files_are_only_listed(table):
     table.append(notes((1, "a")))
     before = table.read()
