@@ -34,11 +34,12 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 
 def deliver(folder: Path, source: str, rows: list[dict]) -> None:
-    """Add one more file to a source of an input folder."""
+    """Add one more file to a source of an input folder. A stream never sees it half written."""
     files = folder / f"{source}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(files.iterdir()))}.parquet"
-    pq.write_table(frame(DECLARED[source], rows).toArrow(), files / name)
+    pq.write_table(frame(DECLARED[source], rows).toArrow(), files / f"_{name}")
+    (files / f"_{name}").rename(files / name)
 
 
 def trip(pickup: str | None = "2026-03-10 08:05:00", seconds: int = 600, **changes) -> dict:

@@ -124,3 +124,16 @@ def test_late_results_lengthen_shorten_and_end_a_streak(feed, warehouse, tmp_pat
     assert streaks_after(day1="FAIL", day3="FAIL") == [(3, 3)]
     assert streaks_after(day5="WARN", day6="FAIL") == [(2, 6)]
     assert streaks_after(day8="PASS") == []
+
+
+def test_a_stream_with_an_interval_keeps_taking_new_files(feed, warehouse, tmp_path):
+    deliver(tmp_path, "dq_results", [result("first", "2026-03-01", "FAIL")])
+    running = quality.track_alerts(feed.stream("dq_results"), warehouse, interval="1 second")
+    try:
+        running.processAllAvailable()
+        deliver(tmp_path, "dq_results", [result("second", "2026-03-02", "FAIL")])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+
+    assert values(quality.open_alerts(warehouse).read(), "consecutive_failures") == [2]
