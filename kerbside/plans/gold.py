@@ -67,15 +67,15 @@ def upsert_facts(
     labels: DataFrame,
     run: Run,
 ) -> None:
-    """Upsert some valid trips as facts, keeping each one's ``created_at`` and deleting nothing."""
+    """Upsert all valid trips as facts, keeping each one's ``created_at`` and deleting nothing."""
     facts = trip_facts(valid_trips, weather_hours, labels, run.started_at, run.settings)
-    warehouse["fact_trips"].upsert(facts, keep=_SET_ON_INSERT)
+    warehouse["fact_trips"].reload(facts, keep=_SET_ON_INSERT, delete_missing=False)
 
 
 def refresh_facts(warehouse: Warehouse, labels: DataFrame, run: Run) -> None:
     """Make all facts equal to the valid silver trips, with the weather that is stored now."""
     facts = _facts_of(warehouse["silver_trips"].read(), warehouse, labels, run)
-    warehouse["fact_trips"].synchronize(facts, keep=_SET_ON_INSERT)
+    warehouse["fact_trips"].reload(facts, keep=_SET_ON_INSERT, delete_missing=True)
 
 
 def apply_silver_changes(

@@ -143,15 +143,17 @@ class Table(ParquetTable):
         else:
             self._store_all_new(base, source)
 
-    def synchronize(self, rows: DataFrame, keep: Sequence[str] = ()) -> None:
-        """Upsert the complete content of the table, deleting the keys that it lacks."""
+    def reload(self, rows: DataFrame, keep: Sequence[str] = (), *, delete_missing: bool) -> None:
+        """Upsert a source that covers the whole table, without looking for matches first."""
         base, source = self.version(), conform(rows, self.spec.schema)
-        if base.folders:
-            whole = _Split(None, self.read())
-            merged = merge(whole.concerned, source, self.spec.key, keep)
-            self._store_merged(base, merged.replace("untouched", "deleted", [ACTION]), whole)
-        else:
+        if not base.folders:
             self._store_all_new(base, source)
+            return
+        whole = _Split(None, self.read())
+        merged = merge(whole.concerned, source, self.spec.key, keep)
+        if delete_missing:
+            merged = merged.replace("untouched", "deleted", [ACTION])
+        self._store_merged(base, merged, whole)
 
     def _split(self, keys: DataFrame) -> _Split:
         """Find the stored rows that ``keys`` concern, by joining eight-byte fingerprints.

@@ -146,8 +146,11 @@ def test_a_revision_sees_only_the_rows_of_its_keys(partitioned):
     assert values(partitioned.read_last_changes(), "id") == [None, 2, 3]
 
 
-def test_synchronizing_deletes_the_keys_that_are_missing(partitioned):
-    partitioned.synchronize(notes((2, "b"), (12, "new")))
+def test_a_reload_deletes_the_missing_keys_only_if_told_to(partitioned):
+    partitioned.reload(notes((2, "b")), delete_missing=False)
+    assert values(partitioned.read(), "id") == [None, 1, 2, 11]
+
+    partitioned.reload(notes((2, "b"), (12, "new")), delete_missing=True)
 
     assert values(partitioned.read(), "id") == [2, 12]
     assert partitioned.version().counts == {"inserted": 1, "updated": 0, "deleted": 3, "copied": 1}
