@@ -1,13 +1,14 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never
-adds links, never gathers a component in one place, and halves long paths on every pass.
+adds links and halves long paths on every pass. Both steps are salted, so the links of one huge
+star are spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
 
 from kerbside.functions.sql import named
-from kerbside.operators.joins import join_on
+from kerbside.operators.joins import with_group_totals
 from kerbside.session import materialize
 
 
@@ -27,24 +28,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(*named(lowest="min(root)"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to its own lowest neighbour."""
-    onward = _lowest_neighbours(links).withColumnRenamed("node", "root")
+    ends = links.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
     return (
-        join_on(links, onward, ["root"], "left")
-        .selectExpr("node", "coalesce(lowest, root) AS root")
-        .distinct()
+        with_group_totals(ends, ["centre"], "neighbour", lowest="min(neighbour)")
+        .where("neighbour > centre")
+        .selectExpr("neighbour AS node", "least(lowest, centre) AS root")
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
     return (
-        join_on(links, _lowest_neighbours(links), ["node"], "inner")
+        with_group_totals(links, ["node"], "root", lowest="min(root)")
         .selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
         .distinct()
     )

@@ -59,6 +59,39 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     return join_on(salted, replicated, [*on, "_salt"], how).drop("_salt")
 
 
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that grows with them, salting every key by ``spread_by``.
+
+    A lookup row is copied only for the salts that occur with its key, so a rare key costs one
+    copy and a hot one ``SALT_BUCKETS``. ``rows`` are read twice.
+    """
+    salted = _with_salt(rows, spread_by)
+    copies = join_on(salted.select(*on, "_salt").distinct(), lookup, on, "inner")
+    return join_on(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: str
+) -> DataFrame:
+    """Add aggregates over its group to every row, as a window would, but never gather a group.
+
+    The totals are aggregated before the shuffle and come back salted as in :func:`spread_join`.
+    """
+    salted = _with_salt(rows, spread_by)
+    copies = (
+        salted.groupBy(*keys)
+        .agg(*named(**totals, _salts="collect_set(_salt)"))
+        .selectExpr(*keys, *totals, "explode(_salts) AS _salt")
+    )
+    return join_on(salted, copies, [*keys, "_salt"], "inner").drop("_salt")
+
+
+def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.selectExpr("*", f"pmod(hash({spread_by}), {SALT_BUCKETS}) AS _salt")
+
+
 def _fits(rows: DataFrame, max_bytes: int) -> bool:
     """Measure ``rows``, by their text and a fixed amount per field, against the limit."""
     row_bytes = f"octet_length(CAST(struct(*) AS string)) + {_BYTES_PER_FIELD * len(rows.columns)}"

@@ -19,6 +19,11 @@ class Folder:
     def _entry(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the file system that Spark assumes for a bare path."""
+        return self._files.makeQualified(self._path_class(self.path)).toUri().toASCIIString()
+
     def contains(self, name: str) -> bool:
         """Whether a file or subfolder of this name exists."""
         return self._files.exists(self._entry(name))
