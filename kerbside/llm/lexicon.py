@@ -40,6 +40,9 @@ _CUE_WORDS = {
 ENGLISH_CUES = {word: cue for cue, words in _CUE_WORDS.items() for word in words.split()}
 
 _STEM_LENGTHS = range(3, 8)
+_MATCHES_THAT_EXPLAIN = 5
+# The shorter a stem, the more innocent words it may match that the sample lacks.
+_STEM_RISK = 0.5
 _PORTION_BYTES = 2 << 20
 # A candidate is at least this much more common among toxic documents than among the others.
 _MIN_LIFT = 5
@@ -54,7 +57,7 @@ def normalise(text: bytes) -> str:
 
 def terms_of(word: str) -> list[str]:
     """The entries of a lexicon that match a word: itself, and its stems followed by ``*``."""
-    return [word, *(word[:length] + "*" for length in _STEM_LENGTHS if length <= len(word))]
+    return [word, *(word[:length] + "*" for length in _STEM_LENGTHS if length < len(word))]
 
 
 def learn_insults(sample: DataFrame, max_terms: int) -> dict[str, float]:
@@ -69,20 +72,27 @@ def learn_insults(sample: DataFrame, max_terms: int) -> dict[str, float]:
         return {}
     text, term, count, toxic = _occurrences(sample, candidates)
     strength = 1 - 0.5**count
-    false_alarms = np.bincount(term, strength * ~toxic[text], len(candidates))
+    # One stray match will not condemn a clean text, so it is held against a term only a little.
+    false_alarms = np.bincount(term, strength**3 * ~toxic[text], len(candidates))
     hits = np.bincount(term, strength * toxic[text], len(candidates))
 
     insults, unexplained = {}, toxic.astype(float)
-    available = np.ones(len(candidates), bool)
+    worth = np.array([1 - _STEM_RISK / len(c) if c.endswith("*") else 1 for c in candidates])
     while True:
         explained = np.bincount(term, strength * unexplained[text], len(candidates))
-        gains = np.round(available * (explained - false_alarms), 6)
+        gains = np.round(worth * (explained - false_alarms), 6)
         best = gains.argmax()
         if gains[best] < max(_MIN_GAIN, _MIN_GAIN_SHARE * toxic.sum()):
             return insults
         insults[candidates[best]] = round(hits[best] / (hits[best] + false_alarms[best] + 1), 6)
-        unexplained[text[term == best]] *= 1 - strength[term == best]
-        available[best] = False
+        matches = np.bincount(text, count * (term == best), len(toxic))
+        unexplained = np.maximum(unexplained - matches / _MATCHES_THAT_EXPLAIN, 0)
+        worth *= [not _overlap(candidates[best], other) for other in candidates]
+
+
+def _overlap(term: str, other: str) -> bool:
+    """Whether one entry matches all the words that the other does."""
+    return term in terms_of(other) or other in terms_of(term)
 
 
 def _candidate_terms(sample: DataFrame, max_terms: int) -> list[str]:
@@ -104,8 +114,8 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> list[str]:
         .groupBy("term")
         .agg(*named(hits="sum(IF(toxic, texts, 0))", misses="sum(IF(toxic, 0, texts))"))
         .where(f"hits > 1 AND hits * {clean} > {_MIN_LIFT} * misses * {toxic}")
-        .selectExpr("misses - hits AS shortfall", "-length(term) AS breadth", "term")
-        .orderBy("shortfall", "breadth", "term")
+        .selectExpr("misses - hits AS shortfall", "term")
+        .orderBy("shortfall", "term")
         .limit(max_terms)
     )
     return [row.term for row in best.collect()]

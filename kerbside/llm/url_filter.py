@@ -15,6 +15,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _DIGEST = "unhex(sha2(expression, 256))"
+_PRECEDENCE = f"length(expression), length(host), verdict = '{BLOCK}'"
 
 
 def judge_urls(
@@ -36,13 +37,10 @@ def judge_urls(
         .selectExpr(f"{_fold_case('host')} AS host", "coalesce(path, '') AS path", "verdict")
         .distinct()
     )
-    hash_prefix = f"CAST(conv(hex(substring(digest, 1, {prefix_bytes})), 16, 10) AS bigint) AS prefix"
+    hash_prefix = f"bigint(conv(hex(substring(digest, 1, {prefix_bytes})), 16, 10)) AS prefix"
     listed = (
         rules.selectExpr("*", "concat(host, path) AS expression")
-        .selectExpr(
-            f"{_DIGEST} AS digest",
-            f"struct(length(expression), length(host), verdict = '{BLOCK}', expression, verdict) hit",
-        )
+        .selectExpr(f"{_DIGEST} AS digest", f"struct({_PRECEDENCE}, expression, verdict) AS hit")
         .selectExpr(hash_prefix, "digest AS listed_digest", "hit")
     )
     probes = (
