@@ -24,7 +24,10 @@ def daily_distinct_trips(bronze: DataFrame) -> DataFrame:
     """Each day's rows, and HyperLogLog estimates of its distinct trips and routes."""
 
     def distinct(columns: tuple[str, ...]) -> str:
-        return f"hll_sketch_estimate(hll_sketch_agg({fingerprint(columns)}, {_HLL_BITS}))"
+        # A sketch that one task built remembers the order of its rows. After a union only the
+        # registers count, so repeats and partitions cannot move the estimate.
+        sketch = f"hll_sketch_agg({fingerprint(columns)}, {_HLL_BITS})"
+        return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
 
     return bronze.groupBy(*named(pickup_date=day_of(PICKUP))).agg(
         *named(

@@ -32,9 +32,7 @@ _RAIN_KNOTS = (0.25, 0.5, 1.0, 2.0, 4.0)
 # How many trips' worth of evidence holds each demand coefficient at zero.
 _PRIOR_TRIPS = 4.0
 
-# A one-off surge is learned as at most about this multiple of its hour's usual trips.
-_SURGE_FACTOR = 3
-
+_REWEIGHTINGS = 2
 _SEGMENT_SEEDS = range(20)
 
 
@@ -88,35 +86,44 @@ def _demand_features() -> str:
 
 
 def predict_hourly_demand(
-    facts: DataFrame, weather: DataFrame, predict_from: datetime, settings: Settings = DEFAULTS
+    facts: DataFrame,
+    weather: DataFrame,
+    predict_from: datetime,
+    settings: Settings = DEFAULTS,
+    huber_deviations: float = 3.0,
 ) -> DataFrame:
     """Fit city-wide trips per hour before the UTC time ``predict_from`` and predict the rest.
 
     A Poisson model makes the effects multiply: rain lifts a busy hour by more trips than a quiet
-    one.
+    one. The loss is Huber's: an hour further than ``huber_deviations`` from what is expected pulls
+    no harder than one at that distance. It is fitted by reweighting, from the weekly medians.
     """
     hours = materialize(
         demand_per_weather_hour(facts, weather, settings).withColumn(
             "features", array_to_vector(F.expr(_demand_features()))
         )
     )
-    usual = "median(trips) OVER (PARTITION BY day_of_week, local_hour)"
-    training = materialize(
-        hours.where(f"hour_utc < {literal(predict_from)}").selectExpr(
-            "features", f"least(trips, {_SURGE_FACTOR} * ({usual} + 2)) AS trips"
-        )
-    )
+    training = hours.where(f"hour_utc < {literal(predict_from)}")
     held_out = hours.where(f"hour_utc >= {literal(predict_from)}")
     training_trips = training.selectExpr("sum(trips)").first()[0]
     if not training_trips:
         return held_out.selectExpr("hour_utc", "trips", "0D AS predicted_trips")
-    model = GeneralizedLinearRegression(
+    regression = GeneralizedLinearRegression(
         family="poisson",
         labelCol="trips",
+        weightCol="weight",
         predictionCol="predicted_trips",
         regParam=_PRIOR_TRIPS / training_trips,
         tol=1e-3,
-    ).fit(training)
+    )
+    deviations = "abs(trips - predicted_trips) / sqrt(predicted_trips + 1)"
+    weight = f"1 / greatest({deviations} / {huber_deviations}, 1) AS weight"
+    expected = training.selectExpr(
+        "*", "median(trips) OVER (PARTITION BY day_of_week, local_hour) AS predicted_trips"
+    )
+    for _ in range(_REWEIGHTINGS):
+        model = regression.fit(materialize(expected.selectExpr("features", "trips", weight)))
+        expected = model.transform(training)
     return model.transform(held_out).select("hour_utc", "trips", "predicted_trips")
 
 

@@ -10,6 +10,9 @@ from kerbside.functions.text import read_number, read_utc_time
 # It does not get hotter here in Celsius, so a higher reading points to Fahrenheit.
 HIGHEST_CELSIUS = 45
 
+# Up to this percentage of such readings are put down to faults.
+_FAULTY_READINGS_PCT = 5
+
 
 def _ranges(extreme: Callable[[str, str], str]) -> dict[str, str]:
     """The reported figures, given SQL for the ``min`` or ``max`` of a measure."""
@@ -36,12 +39,22 @@ def grid_point_ranges(responses: DataFrame) -> DataFrame:
 
 
 def station_ranges(bronze: DataFrame) -> DataFrame:
-    """One row: the period and the ranges of the station's readable cells."""
+    """One row: the period and the ranges of the station's readable cells.
+
+    Its unit is judged by the share of ``hot_readings``, as a single one is just a faulty cell.
+    """
+    temperature = read_number("temperature_2m")
+    hot = f"count_if({temperature} > {HIGHEST_CELSIUS})"
+    too_many = f"100 * {hot} > {_FAULTY_READINGS_PCT} * count({temperature})"
+    figures = _ranges(lambda side, measure: f"{side}({read_number(measure)})") | {
+        "verdict": first_match({"fahrenheit": too_many}, "celsius"),
+        "hot_readings": hot,
+    }
     return bronze.agg(
         *named(
             row_count="count(*)",
             first_time=f"min({read_utc_time('date_text')})",
             last_time=f"max({read_utc_time('date_text')})",
-            **_ranges(lambda side, measure: f"{side}({read_number(measure)})"),
+            **figures,
         )
     )

@@ -3,10 +3,13 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
-from kerbside.analytics.estimates import QUANTILES
+from kerbside.analytics.estimates import QUANTILES, daily_distinct_trips
+from kerbside.analytics.units import station_ranges
 from kerbside.queries import audits, monitoring
 from kerbside.schemas import TRIP_KEY
+from kerbside.sources.inputs import Inputs
 from tests.comparing import fetch
 from tests.rows import values
 
@@ -39,6 +42,25 @@ def test_distinct_trips_and_routes_are_within_five_percent(spark, folder):
     ]
 
 
+def test_repeats_and_partitions_do_not_move_the_distinct_estimates(spark, folder):
+    trips = Inputs(spark, folder).trips
+    variants = (trips, trips.union(trips), trips.repartition(7))
+
+    plain, *others = (daily_distinct_trips(rows).drop("total_rows") for rows in variants)
+
+    for estimates in others:
+        assert_same_rows(estimates, plain)
+
+
+def test_one_faulty_reading_does_not_make_a_station_fahrenheit(spark, folder):
+    celsius = Inputs(spark, folder).weather
+    converted = F.expr("string(try_cast(temperature_2m AS double) * 1.8 + 32)")
+
+    stations = (celsius, celsius.withColumn("temperature_2m", converted))
+
+    assert [station_ranges(rows).first().verdict for rows in stations] == ["celsius", "fahrenheit"]
+
+
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, folder):
     exact = fetch(
         folder,
