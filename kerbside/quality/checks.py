@@ -51,6 +51,7 @@ class Check:
         failed: Aggregate that counts the offenders.
         total: Aggregate that counts what was examined.
         scope: What ``total`` counts, for the rule catalogue.
+        offence: The condition that makes a row an offender, if the check judges single rows.
     """
 
     name: str
@@ -59,11 +60,12 @@ class Check:
     failed: str
     total: str = "count(*)"
     scope: str = "table_rows"
+    offence: str | None = None
 
 
 def forbid(name: str, condition: str, category: Category, policy: Policy = TOLERANT) -> Check:
     """No row meets ``condition``. A row for which it is null passes."""
-    return Check(name, category, policy, f"count_if({condition})")
+    return Check(name, category, policy, f"count_if({condition})", offence=condition)
 
 
 def require(name: str, assertion: str, category: Category, policy: Policy) -> Check:

@@ -10,5 +10,6 @@ SILVER = Suite(
     limits=("quarantine_rate_within_limit",),
 )
 GOLD = Suite("gold", gold.PROBES)
+REFERENTIAL = Suite("gold", gold.FOREIGN_KEY_PROBES, empty_passes=True)
 
 SUITES = {suite.layer: suite for suite in (BRONZE, SILVER, GOLD)}

@@ -1,5 +1,7 @@
 """Checks of the bronze trips: on their own, against the zone lookup and against their files."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from kerbside.functions.numbers import sum_where
@@ -103,8 +105,8 @@ NO_EXACT_COPIES = Check(
 def _forbid_for_vendor(name: str, vendor: int, condition: str, policy: Policy = TOLERANT) -> Check:
     """Judge a vendor's convention against its own rows, where a small vendor cannot hide."""
     own = f"vendor_id = {vendor}"
-    failed = f"count_if({own} AND {condition})"
-    return Check(name, BUSINESS, policy, failed, f"count_if({own})", "vendor_rows")
+    check = forbid(name, f"{own} AND {condition}", BUSINESS, policy)
+    return replace(check, total=f"count_if({own})", scope="vendor_rows")
 
 
 FARE_IMPLIES_DISTANCE = forbid(

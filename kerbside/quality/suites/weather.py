@@ -75,7 +75,8 @@ def _with_context(timed: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _in_plausible_range(measure: str) -> Check:
+def in_plausible_range(measure: str) -> Check:
+    """Readings of the measure lie in its ``PLAUSIBLE_RANGES``."""
     low, high = PLAUSIBLE_RANGES[measure]
     rule = {(0, None): "not_negative", (0, 100): "0_to_100"}.get((low, high), "plausible")
     return within(f"{SHORT_NAMES[measure]}_{rule}", measure, low, high)
@@ -133,7 +134,7 @@ _MONTH_SPELLINGS = (
 )
 
 VALUE_CHECKS = (
-    *map(_in_plausible_range, PLAUSIBLE_RANGES),
+    *map(in_plausible_range, PLAUSIBLE_RANGES),
     _GUSTS_AT_LEAST_WIND,
     forbid("weather_code_in_domain", _UNLISTED_CODE, VALIDITY),
     forbid(
@@ -170,7 +171,7 @@ _SILVER_ROW_CHECKS = (
     forbid("weather_code_parsed", "weather_code IS NULL", VALIDITY),
     # Wide enough for either unit; bronze holds the series to Celsius.
     within("temperature_plausible", "temperature_2m", -40, 130),
-    *map(_in_plausible_range, ("rain", "cloud_cover", "precipitation_probability")),
+    *map(in_plausible_range, ("rain", "cloud_cover", "precipitation_probability")),
     _GUSTS_AT_LEAST_WIND,
     forbid("description_known_for_code", _UNLISTED_CODE, CONSISTENCY, STRICT),
     forbid(

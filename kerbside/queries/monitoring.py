@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans.quality import record_results, record_run_log
 from kerbside.quality import catalogue, gate, history
+from kerbside.quality.suites import SUITES
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.warehouse import Warehouse
 
@@ -98,3 +99,10 @@ def approx_threshold_baselines(spark: SparkSession, input_folder: str) -> DataFr
     """The usual and the high failure rate of each provisional rule."""
     inputs = Inputs(spark, input_folder)
     return catalogue.threshold_baselines(inputs.results, inputs.rules)
+
+
+def dq_builtin_catalogue(spark: SparkSession, input_folder: str) -> DataFrame:
+    """The stored catalogue of the built-in checks, with the trip checks' actions verified."""
+    table = Warehouse.scratch(spark)["dq_rules"]
+    table.overwrite(catalogue.describe_suites(spark, SUITES.values()))
+    return catalogue.verify_trip_actions(table.read(), Inputs(spark, input_folder).trips)
