@@ -4,15 +4,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from kerbside.functions.numbers import exact_sum_or_zero, percent
+from kerbside.functions.numbers import exact_sum_or_zero, percent, sum_where
 from kerbside.functions.sql import literal, named
-from kerbside.functions.times import day_of, hour_of, is_weekend, month_text, to_local
+from kerbside.functions.times import (
+    day_of,
+    elapsed_seconds,
+    hour_of,
+    is_weekend,
+    month_text,
+    to_local,
+)
 from kerbside.layers.codes import decode
 from kerbside.layers.fact import pickup_hour_utc
 from kerbside.layers.weather import hourly, observed_hours
 from kerbside.layers.zones import with_borough
-from kerbside.operators.joins import key_usage
-from kerbside.schemas import PICKUP
+from kerbside.operators.joins import key_usage, lookup_join
+from kerbside.schemas import DROPOFF, PICKUP
 from kerbside.settings import DEFAULTS, Settings
 
 
@@ -113,3 +120,37 @@ def revenue_by_month_and_payment(
             revenue=exact_sum_or_zero("total_amount"),
         )
     )
+
+
+def route_times_by_rain(
+    facts: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per route, the trips and exact median minutes in wet and in dry hours, and their ratio.
+
+    Trips are first counted per second of duration, so a busy route is a short histogram.
+    """
+    wet_hours = hourly(weather).selectExpr("hour_utc", "rain > 0 AS wet")
+    trips = facts.select(
+        *named(
+            pu_location_id="pickup_location_id",
+            do_location_id="dropoff_location_id",
+            seconds=elapsed_seconds(PICKUP, DROPOFF, settings.time_zone),
+            hour_utc=pickup_hour_utc(settings),
+        )
+    )
+    median = "percentile(seconds, 0.5, count)"
+    return (
+        lookup_join(trips, wet_hours, ["hour_utc"], "left")
+        .groupBy("pu_location_id", "do_location_id", "wet", "seconds")
+        .count()
+        .groupBy("pu_location_id", "do_location_id")
+        .agg(
+            *named(
+                wet_trips=sum_where("count", "wet"),
+                dry_trips=sum_where("count", "NOT wet"),
+                wet_minutes=f"{median} FILTER (WHERE wet) / 60",
+                dry_minutes=f"{median} FILTER (WHERE NOT wet) / 60",
+            )
+        )
+        .selectExpr("*", "try_divide(wet_minutes, dry_minutes) AS slowdown")
+    )

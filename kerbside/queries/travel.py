@@ -63,3 +63,9 @@ def learned_weather_demand(spark: SparkSession, input_folder: str) -> DataFrame:
 def learned_zone_segments(spark: SparkSession, input_folder: str) -> DataFrame:
     """Pickup zones in four segments, by the shape of their demand over the day."""
     return models.segment_zones(Derived(spark, input_folder).facts)
+
+
+def rain_route_slowdown(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Each route's median travel time in wet hours against that in dry ones."""
+    inputs = Derived(spark, input_folder)
+    return demand.route_times_by_rain(inputs.facts, inputs.typed_weather)
