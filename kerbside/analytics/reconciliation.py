@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from kerbside.functions.numbers import cents, exact_sum
+from kerbside.functions.numbers import cents, exact_sum, exact_sum_or_zero
 from kerbside.functions.sql import first_match, named
 from kerbside.functions.text import file_name
 from kerbside.layers.trips import ZONE_ROLES, with_bronze_names
@@ -125,3 +125,33 @@ def zone_gaps(bronze: DataFrame, zones: DataFrame) -> DataFrame:
             revenue="coalesce(revenue, 0)",
         )
     )
+
+
+def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per pickup date, the facts added, withdrawn and repriced between two states, and the sums."""
+
+    def state(facts: DataFrame, name: str) -> DataFrame:
+        amounts = f"struct(fare_amount, total_amount) AS {name}"
+        return facts.selectExpr("pickup_date", "trip_key", amounts)
+
+    sums = {
+        f"{figure}_{side}": exact_sum_or_zero(f"{side}.{amount}")
+        for figure, amount in (("fares", "fare_amount"), ("revenue", "total_amount"))
+        for side in ("before", "after")
+    }
+    in_both = "before IS NOT NULL AND after IS NOT NULL"
+    return (
+        state(before, "before")
+        .join(state(after, "after"), ["pickup_date", "trip_key"], "full")
+        .groupBy("pickup_date")
+        .agg(
+            *named(
+                trips_before="count(before)",
+                trips_after="count(after)",
+                added="count_if(before IS NULL)",
+                withdrawn="count_if(after IS NULL)",
+                repriced=f"count_if({in_both} AND NOT before.fare_amount <=> after.fare_amount)",
+                **sums,
+            )
+        )
+    )

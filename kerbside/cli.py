@@ -1,6 +1,7 @@
 """Build, check and query a warehouse of taxi trips and weather."""
 
 import argparse
+import csv
 import logging
 import sys
 import uuid
@@ -12,10 +13,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.analytics.demand import revenue_by_month_and_payment
+from kerbside.analytics.reconciliation import restated_days
 from kerbside.errors import KerbsideError
 from kerbside.functions.sql import literals
 from kerbside.layers.weather import observations
-from kerbside.plans import bronze, full_run, gold, monthly, quality, weather_extract
+from kerbside.plans import (
+    bronze,
+    deliveries,
+    full_run,
+    gold,
+    monthly,
+    quality,
+    restatement,
+    weather_extract,
+)
 from kerbside.plans.run import Run
 from kerbside.quality import gate, history
 from kerbside.quality.suites import SUITES
@@ -29,8 +40,6 @@ from kerbside.streaming.demand import enrich_with_weather, track_zone_demand
 from kerbside.streaming.quality import grade_files, track_alerts
 from kerbside.streaming.trips import ingest_trip_files, upsert_silver_trips
 
-_ROWS_SHOWN = 250
-
 _STREAM_SOURCES = {
     "bronze-trips": "trip_landing",
     "silver-trips": "taxi_trips",
@@ -77,16 +86,37 @@ class Job:
         self.inputs.verify(source)
         return self.inputs.read(source)
 
-
-def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=60)
+    def report(self, rows: DataFrame, part: str = "") -> None:
+        """Write ``rows`` as Parquet under ``--save``, or else print all of them, tab-separated."""
+        if self.options.save:
+            rows.write.parquet(f"{self.options.save}/{part}")
+            return
+        printer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+        printer.writerow(rows.columns)
+        printer.writerows(rows.toLocalIterator())
 
 
 def run(job: Job) -> None:
     """Build and check every layer, then the marts. Give the same --run-id to resume."""
     full_run.run_all_layers(job.spark, job.options.input, job.options.warehouse, job.run)
     marts(job)
-    _show(full_run.row_counts(job.warehouse))
+    job.report(full_run.row_counts(job.warehouse))
+
+
+def run_months(job: Job) -> None:
+    """Take each month's delivered files, or those of --month, through all layers and gates."""
+    options = job.options
+    folders = deliveries.Deliveries(options.trips, options.weather, options.zones)
+    labels = job.spark.read.parquet(options.labels)
+    job.report(deliveries.run_months(folders, labels, options.warehouse, job.run, options.month))
+
+
+def restate(job: Job) -> None:
+    """Replace trip files by their corrections in all layers, and report how each day changes."""
+    before = job.warehouse["fact_trips"].read()
+    files = job.delivery("trip_landing", landing.read_trip_files)
+    restatement.restate(job.warehouse, files, job.inputs.labels, job.run)
+    job.report(restated_days(before, job.warehouse["fact_trips"].read()).orderBy("pickup_date"))
 
 
 def load_month(job: Job) -> None:
@@ -114,7 +144,7 @@ def load_zones(job: Job) -> None:
 def load_weather(job: Job) -> None:
     """Load weather CSV files into bronze, and list those that are rejected."""
     deliveries = job.delivery("weather_files", landing.read_weather_files)
-    _show(bronze.load_weather_files(job.warehouse, deliveries))
+    job.report(bronze.load_weather_files(job.warehouse, deliveries))
     if job.options.station:
         grid = job.warehouse["bronze_grid_weather"].read()
         at_station = f"array(latitude, longitude) = array({literals(job.options.station)})"
@@ -130,9 +160,9 @@ def extract_weather(job: Job) -> None:
 
 def check(job: Job) -> None:
     """Run, record and gate all checks of one stored layer, and list those that did not pass."""
-    tables = quality.stored_tables(job.warehouse, job.inputs, job.run.settings)
+    tables = quality.stored_tables(job.warehouse, job.inputs.read, job.run.settings)
     results = quality.check_layer(job.warehouse, SUITES[job.options.layer], tables, job.run)
-    _show(results.where("status != 'PASS'").orderBy("status", "table_name", "check_name"))
+    job.report(results.where("status != 'PASS'").orderBy("status", "table_name", "check_name"))
 
 
 def decide(job: Job) -> None:
@@ -144,8 +174,19 @@ def decide(job: Job) -> None:
 def status(job: Job) -> None:
     """Show each layer's latest quality run and its findings, worst first."""
     results, rules = job.warehouse["dq_results"].read(), job.warehouse["dq_rules"].read()
-    _show(history.layer_overview(results, rules).orderBy("layer_order"))
-    _show(history.findings(results, rules).orderBy("priority").drop("run_id", "rule_description"))
+    job.report(history.layer_overview(results, rules).orderBy("layer_order"), "layers")
+    job.report(history.findings(results, rules).orderBy("priority").drop("run_id"), "findings")
+
+
+def references(job: Job) -> None:
+    """Report whether every foreign key of the stored facts finds its dimension row."""
+    job.report(quality.referential_report(job.warehouse).orderBy("check_name"))
+
+
+def facts(job: Job) -> None:
+    """Carry silver's changes, such as a stream's, on to the facts; --all compares every fact."""
+    refresh = gold.refresh_facts if job.options.all else gold.catch_up_facts
+    refresh(job.warehouse, job.inputs.labels, job.run)
 
 
 def marts(job: Job) -> None:
@@ -157,11 +198,11 @@ def revenue(job: Job) -> None:
     """Report revenue by month and payment method for a range of pickup dates."""
     facts = job.warehouse["fact_trips"].read()
     report = revenue_by_month_and_payment(facts, job.options.first_date, job.options.last_date)
-    _show(report.orderBy("pickup_month", "payment_label"))
+    job.report(report.orderBy("pickup_month", "payment_label"))
 
 
 def compact(job: Job) -> None:
-    """Gather a table's small files, and list the folders that it no longer uses."""
+    """Gather a table's small files, and list the paths that it no longer uses."""
     table = job.warehouse[job.options.table]
     table.compact()
     print("\n".join(table.superseded_paths()))
@@ -189,12 +230,8 @@ def stream(job: Job) -> None:
 
 
 def query(job: Job) -> None:
-    """Run a ready-made query, and show its first rows or --save all of them as Parquet."""
-    result = all_queries()[job.options.name](job.spark, job.options.input)
-    if job.options.save:
-        result.write.parquet(job.options.save)
-    else:
-        _show(result)
+    """Run a ready-made query, which always uses the default settings."""
+    job.report(all_queries()[job.options.name](job.spark, job.options.input))
 
 
 def list_queries(_: Job) -> None:
@@ -203,12 +240,25 @@ def list_queries(_: Job) -> None:
         print(f"{name}: {function.__doc__}")
 
 
-def _shared_options() -> argparse.ArgumentParser:
+_REPORTING = (run, run_months, restate, load_weather, check, status, references, revenue, query)
+_WITHOUT_SETTINGS = (
+    load_zones,
+    load_weather,
+    extract_weather,
+    status,
+    references,
+    revenue,
+    compact,
+    query,
+    list_queries,
+)
+
+
+def _run_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     group = parser.add_argument_group("run and settings")
     group.add_argument("--run-id", default=str(uuid.uuid4()), help="default: a new id")
     group.add_argument("--gate", type=gate.GateMode, choices=gate.GateMode, default="report")
-    group.add_argument("--cores", type=int, help="run on this machine, sized for so many cores")
     for field in fields(Settings):
         group.add_argument(
             f"--{field.name.replace('_', '-')}",
@@ -222,13 +272,17 @@ def _shared_options() -> argparse.ArgumentParser:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbside", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    shared = _shared_options()
+    run_options = _run_options()
     folders = {"--input": "folder of the sources", "--warehouse": "folder of the stored tables"}
 
     def add(action: Callable[[Job], None], *needs: str) -> argparse.ArgumentParser:
         name, purpose = action.__name__.replace("_", "-"), action.__doc__
-        command = commands.add_parser(name, parents=[shared], help=purpose, description=purpose)
+        parents = [] if action in _WITHOUT_SETTINGS else [run_options]
+        command = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         command.set_defaults(action=action)
+        command.add_argument("--cores", type=int, help="run on this machine, with so many cores")
+        if action in _REPORTING:
+            command.add_argument("--save", metavar="FOLDER", help="write the report as Parquet")
         for option in needs:
             command.add_argument(option, required=True, help=folders[option])
         return command
@@ -241,6 +295,12 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add(run, *folders)
+    command = add(run_months, "--warehouse")
+    for feed, kind in (("trips", "Parquet"), ("weather", "CSV"), ("zones", "CSV")):
+        command.add_argument(f"--{feed}", required=True, help=f"folder of the {kind} files")
+    command.add_argument("--labels", required=True, help="the Parquet table of code labels")
+    command.add_argument("--month", help="yyyy-MM, or 'none'; default: all, in order")
+    add(restate, *folders).add_argument("--files", help="default: trip_landing of --input")
     add(load_month, *folders).add_argument("month", help="yyyy-MM, or 'none'")
     command = add_load(load_trips)
     command.add_argument("--month", help="only the files of this yyyy-MM")
@@ -253,6 +313,8 @@ def _parser() -> argparse.ArgumentParser:
     add(check, *folders).add_argument("layer", choices=SUITES)
     add(decide, "--input").add_argument("layer")
     add(status, "--warehouse")
+    add(references, "--warehouse")
+    add(facts, *folders).add_argument("--all", action="store_true", help="say, after new labels")
     add(marts, *folders)
     command = add(revenue, "--warehouse")
     command.add_argument("--first-date", type=date.fromisoformat)
@@ -261,9 +323,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add(stream, *folders)
     command.add_argument("name", choices=_STREAM_SOURCES)
     command.add_argument("--every", help="trigger interval, such as '1 minute'")
-    command = add(query, "--input")
-    command.add_argument("name", choices=all_queries(), metavar="name")
-    command.add_argument("--save", metavar="FOLDER", help="a folder that does not exist yet")
+    add(query, "--input").add_argument("name", choices=all_queries(), metavar="name")
     add(list_queries)
     return parser
 

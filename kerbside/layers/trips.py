@@ -12,7 +12,7 @@ from kerbside.functions.text import file_name
 from kerbside.functions.times import seconds_between
 from kerbside.layers import codes
 from kerbside.operators.classify import RowRule, breaks, classify, quarantined
-from kerbside.operators.dedupe import keep_greatest, keep_greatest_with_total
+from kerbside.operators.dedupe import keep_greatest
 from kerbside.operators.joins import lookup_join
 from kerbside.schemas import DROPOFF, PICKUP, TRIP_SORT_KEY
 from kerbside.settings import DEFAULTS, Settings
@@ -168,7 +168,6 @@ def updated_silver(
 
     A stored row competes with its raw values, so the outcome is that of cleaning everything at
     once, in whatever order the rows arrived. It wins against its own copy, keeping ``silver_at``.
-    If both sides have a ``copies`` column, it is summed per trip.
     """
     original = {name: f"IF(raw_values IS NULL, {name}, raw_values.{name})" for name in REPAIRS}
     versions = (
@@ -176,11 +175,7 @@ def updated_silver(
         .drop("raw_values", *schemas.CLASSIFICATION)
         .unionByName(bronze, allowMissingColumns=True)
     )
-    precedence = (*PRECEDENCE, "silver_at")
-    if "copies" in bronze.columns:
-        chosen = keep_greatest_with_total(versions, SILVER_KEY, precedence, "copies")
-    else:
-        chosen = keep_greatest(versions, SILVER_KEY, precedence)
+    chosen = keep_greatest(versions, SILVER_KEY, (*PRECEDENCE, "silver_at"))
     needs_no_repair = " AND ".join(f"{name} <=> {repair}" for name, repair in REPAIRS.items())
     remembered = classify(chosen, row_rules(settings)).selectExpr(
         "*", f"IF({needs_no_repair}, NULL, {struct(schemas.REPAIRABLE)}) AS raw_values"

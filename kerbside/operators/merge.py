@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from kerbside.functions.keys import fingerprint
 from kerbside.functions.sql import first_match, named, struct
 
 ACTION = "action"
+CHANGES = ("inserted", "updated", "deleted")
 DUPLICATE_KEY_MESSAGE = "cannot merge: the source has more than one row with the key "
 
-_UNIQUE_OR_FAIL = f"IF(_copies > 1, raise_error('{DUPLICATE_KEY_MESSAGE}' || to_json(_key)), true)"
-
 
 def merge(
     target: DataFrame,
@@ -74,12 +74,53 @@ def merge(
     )
 
 
+def compare(
+    target: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    keep: Sequence[str] = (),
+    stamps: Sequence[str] = (),
+    delete: DataFrame | None = None,
+) -> DataFrame:
+    """Per key, the ``action`` that :func:`merge` would take, and the target's ``keep`` columns.
+
+    Only keys and a fingerprint of the other columns are shuffled, and they are aggregated first,
+    so even a key that fills the source fails the job without overloading a task.
+    """
+    content = fingerprint(name for name in target.columns if name not in (*keep, *stamps))
+    sides = target.selectExpr(*key, *keep, f"{content} AS _stored").unionByName(
+        source.selectExpr(*key, f"{content} AS _arriving", "1 AS _copies"), allowMissingColumns=True
+    )
+    if delete is not None:
+        sides = sides.unionByName(delete.selectExpr(*key, "1 AS _copies"), allowMissingColumns=True)
+    action = first_match(
+        {
+            "inserted": "_stored IS NULL",
+            "untouched": "_copies IS NULL",
+            "deleted": "_arriving IS NULL",
+            "unchanged": "_stored = _arriving",
+        },
+        otherwise="updated",
+    )
+    single_values = {name: f"max({name})" for name in (*keep, "_stored", "_arriving")}
+    return (
+        sides.groupBy(*key)
+        .agg(*named(**single_values, _copies="sum(_copies)"))
+        .where("coalesce(_stored, _arriving) IS NOT NULL")
+        .selectExpr(*key, *keep, f"{_if_unique(action, struct(key))} AS {ACTION}")
+    )
+
+
 def count_unique(rows: DataFrame, key: Sequence[str]) -> int:
     """Count rows from their keys alone, failing as :func:`merge` does if one occurs twice."""
     copies = rows.groupBy(*named(_key=struct(key))).agg(*named(_copies="count(*)"))
-    return copies.where(_UNIQUE_OR_FAIL).count()
+    return copies.where(_if_unique("true")).count()
 
 
 def _refuse_duplicates(arriving: DataFrame) -> DataFrame:
     counted = arriving.selectExpr("*", "count(*) OVER (PARTITION BY _hash, _key) AS _copies")
-    return counted.where(_UNIQUE_OR_FAIL)
+    return counted.where(_if_unique("true"))
+
+
+def _if_unique(value: str, key: str = "_key") -> str:
+    return f"IF(_copies > 1, raise_error('{DUPLICATE_KEY_MESSAGE}' || to_json({key})), {value})"

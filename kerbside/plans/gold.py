@@ -5,15 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from kerbside.errors import CalendarError
+from kerbside.functions.sql import named
 from kerbside.layers import marts
 from kerbside.layers.dates import calendar_bounds, calendar_summary, date_dimension
-from kerbside.layers.fact import TRIP_HASH, trip_facts
+from kerbside.layers.fact import pickup_hour_utc, trip_facts
 from kerbside.layers.weather import weather_dimension
 from kerbside.layers.zones import zone_dimension
-from kerbside.operators.classify import quarantined, valid
+from kerbside.operators.classify import valid
 from kerbside.plans.run import Run
-from kerbside.schemas import PICKUP
 from kerbside.session import run_together
+from kerbside.sources.parquet import Partitions
 from kerbside.sources.warehouse import Warehouse
 
 _SET_ON_INSERT = ["created_at"]
@@ -72,26 +73,35 @@ def upsert_facts(
     warehouse["fact_trips"].reload(facts, keep=_SET_ON_INSERT, delete_missing=False)
 
 
-def refresh_facts(warehouse: Warehouse, labels: DataFrame, run: Run) -> None:
-    """Make all facts equal to the valid silver trips, with the weather that is stored now."""
-    facts = _facts_of(warehouse["silver_trips"].read(), warehouse, labels, run)
-    warehouse["fact_trips"].reload(facts, keep=_SET_ON_INSERT, delete_missing=True)
-
-
-def apply_silver_changes(
-    warehouse: Warehouse, changed: DataFrame, labels: DataFrame, run: Run
+def refresh_facts(
+    warehouse: Warehouse, labels: DataFrame, run: Run, dates: Partitions = None
 ) -> None:
-    """Carry some silver rows on to the facts. A trip that is now quarantined leaves them."""
-    warehouse["fact_trips"].upsert(
-        _facts_of(changed, warehouse, labels, run),
-        keep=_SET_ON_INSERT,
-        delete=quarantined(changed).selectExpr(f"{TRIP_HASH} AS trip_key", PICKUP),
-    )
-
-
-def _facts_of(silver: DataFrame, warehouse: Warehouse, labels: DataFrame, run: Run) -> DataFrame:
-    hours = warehouse["dim_weather"].read().selectExpr("weather_timestamp AS hour_utc")
-    return trip_facts(valid(silver), hours, labels, run.started_at, run.settings)
+    """Make the facts of some pickup dates, or all, equal to the valid silver trips.
+
+    They take the labels and the weather as they are now. Only those that differ are written.
+    """
+    trips = valid(warehouse["silver_trips"].read(dates))
+    facts = trip_facts(trips, _weather_hours(warehouse), labels, run.started_at, run.settings)
+    warehouse["fact_trips"].reload(facts, _SET_ON_INSERT, delete_missing=True, partitions=dates)
+
+
+def catch_up_facts(warehouse: Warehouse, labels: DataFrame, run: Run) -> None:
+    """Refresh the dates on which silver has changed, or weather has come for a fact without."""
+    stale = warehouse["stale_dates"]
+    if warehouse["fact_trips"].is_empty():
+        refresh_facts(warehouse, labels, run)
+    else:
+        waiting = warehouse["fact_trips"].read().where("weather_key IS NULL")
+        hours = waiting.select("pickup_date", *named(hour_utc=pickup_hour_utc(run.settings)))
+        served = hours.distinct().join(_weather_hours(warehouse), "hour_utc").select("pickup_date")
+        due = stale.read().union(served).selectExpr("string(pickup_date)").distinct()
+        if dates := [date for (date,) in due.collect()]:
+            refresh_facts(warehouse, labels, run, dates)
+    stale.clear()
+
+
+def _weather_hours(warehouse: Warehouse) -> DataFrame:
+    return warehouse["dim_weather"].read().selectExpr("weather_timestamp AS hour_utc")
 
 
 def refresh_marts(warehouse: Warehouse, labels: DataFrame, run: Run) -> None:

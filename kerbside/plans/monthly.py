@@ -35,14 +35,14 @@ def load_month(
 ) -> None:
     """Load one file month of ``trips`` and ``landing``, and carry it on to silver and the facts.
 
-    Late trips add to earlier pickup dates and corrections rewrite them; no other date is touched.
-    The facts take their weather from the stored dimension.
+    Late trips add to earlier pickup dates, and a correction rewrites the file that held its trip.
+    The facts take their weather from the stored dimension, also those that lacked it so far.
     """
     bronze.adopt_trips(warehouse, trips, month)
     if landing is not None:
         bronze.load_trip_files(warehouse, landing, month)
-    silver.upsert_trips(warehouse, warehouse["bronze_trips"].read([month]), run)
-    gold.apply_silver_changes(warehouse, warehouse["silver_trips"].read_last_changes(), labels, run)
+    silver.catch_up_trips(warehouse, run)
+    gold.catch_up_facts(warehouse, labels, run)
 
 
 def load_all_months(

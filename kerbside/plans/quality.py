@@ -1,6 +1,7 @@
 """Running a layer's checks, recording them, and putting them to the gate."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, Row
 from kerbside.functions.sql import literal, literals, named, struct
 from kerbside.plans.run import Run
 from kerbside.quality import gate, history
-from kerbside.quality.suite import Probe, Suite, Tables
+from kerbside.quality.suite import GRADE_COLUMNS, Probe, Suite, Tables
+from kerbside.quality.suites import REFERENTIAL
 from kerbside.schemas import DQ_RESULTS, RUN_KEY
 from kerbside.session import run_together
 from kerbside.settings import DEFAULTS, Settings
@@ -27,13 +29,21 @@ _BRONZE_SOURCES = {
 }
 
 
-def stored_tables(warehouse: Warehouse, inputs: Inputs, settings: Settings = DEFAULTS) -> Tables:
+def stored_tables(
+    warehouse: Warehouse, read_source: Callable[[str], DataFrame], settings: Settings = DEFAULTS
+) -> Tables:
     """All three layers as the warehouse holds them, with the landing and the code lists."""
     return Tables(
-        lambda name: warehouse[name].read() if name in TABLES else inputs.read(name), settings
+        lambda name: warehouse[name].read() if name in TABLES else read_source(name), settings
     )
 
 
+def referential_report(warehouse: Warehouse) -> DataFrame:
+    """Grade every foreign key of the facts as they are stored. Nothing is loaded or recorded."""
+    results = REFERENTIAL.run(Tables(lambda name: warehouse[name].read()))
+    return results.select("check_name", *GRADE_COLUMNS)
+
+
 def tables_over_inputs(
     inputs: Inputs, warehouse: Warehouse | None = None, settings: Settings = DEFAULTS
 ) -> Tables:

@@ -1,18 +1,25 @@
 """Checking, loading and reloading deliveries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.analytics import reconciliation
 from kerbside.functions.sql import named
 from kerbside.layers.trips import with_bronze_names
 from kerbside.operators.dedupe import keep_greatest
-from kerbside.plans import bronze, weather_extract
+from kerbside.operators.joins import join_on
+from kerbside.operators.merge import compare
+from kerbside.plans import bronze, gold, restatement, silver, weather_extract
+from kerbside.plans.run import Run
+from kerbside.queries.derived import Derived
 from kerbside.schemas import TRIP, TRIP_KEY, TRIP_SORT_KEY, subset
+from kerbside.session import run_together
 from kerbside.sources import weather_csv, weather_responses
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.landing import read_weather_files
 from kerbside.sources.spec import TableSpec
-from kerbside.sources.table import Table
+from kerbside.sources.table import MERGE_COUNTS, Table
 from kerbside.sources.warehouse import BY_PICKUP_DATE, Warehouse
 
 _CORRECTABLE = ("fare_amount", "tip_amount")
@@ -91,20 +98,47 @@ def trip_file_replace(spark: SparkSession, input_folder: str) -> DataFrame:
     return reconciliation.reload_summary(before, warehouse["bronze_trips"].read(), inputs.landing)
 
 
+def corrected_files_restatement(spark: SparkSession, input_folder: str) -> DataFrame:
+    """How each day's facts change when the landed files replace their namesakes in all layers."""
+    inputs, warehouse, first_run = Derived(spark, input_folder), Warehouse.scratch(spark), Run()
+    run_together(
+        spark,
+        partial(bronze.adopt_trips, warehouse, inputs.trips),
+        partial(gold.upsert_dim_weather, warehouse, inputs.typed_weather, inputs.labels),
+    )
+    silver.catch_up_trips(warehouse, first_run)
+    gold.catch_up_facts(warehouse, inputs.labels, first_run)
+    before = warehouse["fact_trips"].read()
+    restatement.restate(warehouse, inputs.landing, inputs.labels, Run())
+    return reconciliation.restated_days(before, warehouse["fact_trips"].read())
+
+
 def trip_corrections_upsert(spark: SparkSession, input_folder: str) -> DataFrame:
     """Each trip's fare and tip after the landed trips are upserted, with the action taken."""
-    return _corrected_charges(Inputs(spark, input_folder), times=1).read_with_actions()
+    inputs = Inputs(spark, input_folder)
+    return _apply_corrections(_loaded_charges(inputs), inputs)
 
 
 def merge_rerun_proof(spark: SparkSession, input_folder: str) -> DataFrame:
-    """The rows inserted and updated when the same corrections are applied twice in a row."""
-    merges = _corrected_charges(Inputs(spark, input_folder), times=2).history()
-    return merges.where("operation = 'upsert'").select("version", "inserted", "updated", "deleted")
+    """The rows inserted, updated and carried over when the same corrections are applied twice."""
+    inputs = Inputs(spark, input_folder)
+    table = _loaded_charges(inputs)
+    first, second = (
+        _apply_corrections(table, inputs).agg(*named(attempt=str(attempt), **MERGE_COUNTS))
+        for attempt in (1, 2)
+    )
+    return first.union(second)
 
 
-def _corrected_charges(inputs: Inputs, times: int) -> Table:
+def _loaded_charges(inputs: Inputs) -> Table:
     table = Warehouse.scratch(inputs.spark).table("trip_charges", _TRIP_CHARGES)
     table.append(keep_greatest(inputs.trips, TRIP_SORT_KEY, _CORRECTABLE))
-    for _ in range(times):
-        table.upsert(keep_greatest(with_bronze_names(inputs.landing), TRIP_SORT_KEY, _CORRECTABLE))
     return table
+
+
+def _apply_corrections(table: Table, inputs: Inputs) -> DataFrame:
+    """Upsert the landed trips, and return the rows then stored, each with its ``action``."""
+    corrections = keep_greatest(with_bronze_names(inputs.landing), TRIP_SORT_KEY, _CORRECTABLE)
+    actions = compare(table.read(), corrections, TRIP_SORT_KEY)
+    table.upsert(corrections)
+    return join_on(table.read(), actions, TRIP_SORT_KEY, "inner")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.layers.zones import clean_zones
 from kerbside.plans import full_run, gold, monthly, silver
-from kerbside.plans.quality import check_layer, tables_over_inputs
+from kerbside.plans.quality import check_layer, referential_report, tables_over_inputs
 from kerbside.plans.run import Run
 from kerbside.quality.checks import ADVISORY, Check
 from kerbside.quality.history import with_blocking_flag
@@ -108,16 +108,26 @@ def silver_quality_run(spark: SparkSession, input_folder: str) -> DataFrame:
 
 def gold_quality_run(spark: SparkSession, input_folder: str) -> DataFrame:
     """The stored facts' grain, revenue and foreign keys, recorded, with the gate's verdict."""
-    inputs, warehouse, run = Derived(spark, input_folder), Warehouse.scratch(spark), Run()
+    inputs, run = Derived(spark, input_folder), Run()
+    results = _checked(GOLD_ESSENTIALS, inputs, _stored_star(inputs, run), run)
+    return results.select("check_name", "failed_rows", "total_rows", "status", "verdict")
+
+
+def gold_referential_report(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Whether every foreign key of the stored facts finds its row in the stored dimensions."""
+    return referential_report(_stored_star(Derived(spark, input_folder), Run()))
+
+
+def _stored_star(inputs: Derived, run: Run) -> Warehouse:
+    warehouse = Warehouse.scratch(inputs.spark)
     dimension_sources = (inputs.trips, inputs.typed_weather, clean_zones(inputs.zones))
     run_together(
-        spark,
+        inputs.spark,
         partial(silver.upsert_trips, warehouse, inputs.trips, run),
         partial(gold.upsert_dimensions, warehouse, *dimension_sources, inputs.labels, run),
     )
     gold.refresh_facts(warehouse, inputs.labels, run)
-    results = _checked(GOLD_ESSENTIALS, inputs, warehouse, run)
-    return results.select("check_name", "failed_rows", "total_rows", "status", "verdict")
+    return warehouse
 
 
 def _checked(suite: Suite, inputs: Inputs, warehouse: Warehouse, run: Run) -> DataFrame:

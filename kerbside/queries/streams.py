@@ -32,8 +32,7 @@ def stream_silver_trip_upsert(spark: SparkSession, input_folder: str) -> DataFra
     """The chosen version of each streamed trip, with how many copies of it arrived."""
     inputs, warehouse = Inputs(spark, input_folder), Warehouse.scratch(spark)
     trips.upsert_silver_trips(inputs.stream("taxi_trips"), warehouse).awaitTermination()
-    stored = trips.live_silver_trips(warehouse).read()
-    return stored.selectExpr(
+    return trips.streamed_trips(warehouse).selectExpr(
         *TRIP_KEY, "fare_amount", *LINEAGE, "copies", f"{IS_QUARANTINED} AS quarantined"
     )
 

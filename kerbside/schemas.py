@@ -221,10 +221,8 @@ WEATHER_FILES: Schema = {
 }
 
 WEATHER_LINEAGE: Schema = {"ingestion_timestamp": "timestamp_ntz", "source_file_month": "string"}
-BRONZE_WEATHER: Schema = {
-    **dict.fromkeys(("date_text", *MEASURES, "month_text"), "string"),
-    **WEATHER_LINEAGE,
-}
+STATION_CSV: Schema = dict.fromkeys(("date_text", *MEASURES, "month_text"), "string")
+BRONZE_WEATHER: Schema = STATION_CSV | WEATHER_LINEAGE
 BRONZE_GRID_WEATHER: Schema = {"latitude": "string", "longitude": "string", **BRONZE_WEATHER}
 GRID_HOUR_KEY = ("date_text", "latitude", "longitude")
 

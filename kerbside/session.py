@@ -20,6 +20,8 @@ _COMMON_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark clears a checkpoint of its own making once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run has some two hundred stages, whose generated classes overflow the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -2,26 +2,24 @@
 
 Spark cannot overwrite a folder that it is reading, and a job that stops midway leaves part of its
 files. So every change writes ordinary Parquet into a new folder, and then publishes a small
-version file that lists the folders now in force::
+pointer file that lists the paths now in force::
 
     fact_trips/data/write_id=3f9c.../pickup_date=2026-03-01/part-....parquet
     fact_trips/versions/0000000002.json
 
-A change rewrites only the partitions that it touches. Nothing is ever deleted, so a DataFrame
-keeps showing the version that it was read from. A table takes one writer at a time.
+A path is a folder, or a single file once others of its folder have been replaced. Nothing is ever
+deleted, so a DataFrame keeps showing what it was read from. A table takes one writer at a time.
 """
 
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection
-from typing import ClassVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.errors import TableError
-from kerbside.functions.times import utc_now
-from kerbside.schemas import Schema, conform, ddl
+from kerbside.schemas import conform, ddl
 from kerbside.sources.folder import Folder
 from kerbside.sources.inline import no_rows
 from kerbside.sources.spec import TableSpec
@@ -31,6 +29,10 @@ from kerbside.sources.versions import Batch, Version, Versions
 # stands for the whole table.
 Partitions = Collection[str | None] | None
 
+FILE = "_file"
+SMALL_FILE_BYTES = 32 * 1024 * 1024
+BATCHES_PER_COMPACTION = 8
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -38,9 +40,6 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class ParquetTable:
     """A declared table stored under ``path``, which can be read, appended to and replaced."""
 
-    # Columns that a scan offers besides the declared ones.
-    _bookkeeping: ClassVar[Schema] = {"write_id": "string"}
-
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark = spark
         self.path = path
@@ -56,121 +55,143 @@ class ParquetTable:
             raise TableError(f"{self.path} is stored as ({ddl(latest.schema)})")
         return latest
 
-    def exists(self) -> bool:
-        """Whether any version has been published."""
-        return self.version().number > 0
+    def is_empty(self) -> bool:
+        """Whether the table has no data file."""
+        return not self.version().paths
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows now stored, or those of some partitions."""
-        return self._scan(folders_of(self.version(), partitions)).selectExpr(*self.spec.schema)
+        return self._read(paths_of(self.version(), partitions))
 
     def superseded_paths(self) -> list[str]:
-        """Folders that the newest version does not use, for a retention policy to clear."""
-        written = (folder for name in self._data.names() for folder in self._folders_in(name))
-        in_force = set(self.version().folders)
-        return [f"{self._data.path}/{folder}" for folder in written if folder not in in_force]
+        """Folders and files that are no longer in force, for a retention policy to clear."""
+        written = [folder for name in self._data.names() for folder in self._folders_in(name)]
+        unused = self._without(written, self.version().paths)
+        return [f"{self._data.path}/{path}" for path in unused]
 
     def create(self) -> None:
         """Publish the table empty, unless it exists."""
-        if not self.exists():
-            self._publish(self.version(), "create", write_id="", replacing=[])
+        if not self.version().number:
+            self._publish(self.version(), written=[], replacing=[])
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
-        self._store(self.version(), "append", rows, replacing=[], batch=batch)
+        self._store(self.version(), rows, replacing=[], batch=batch)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._store(self.version(), "overwrite", rows, replacing=None)
+        base = self.version()
+        self._store(base, rows, base.paths)
+
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        base = self.version()
+        if base.paths:
+            self._publish(base, written=[], replacing=base.paths)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
         """Replace the whole table by what ``change`` makes of it."""
-        self._store(self.version(), "rewrite", change(self.read()), None, batch)
+        base = self.version()
+        self._store(base, change(self._read(base.paths)), base.paths, batch)
 
     def compact(self) -> None:
-        """Rewrite the partitions that several changes have added files to."""
+        """Gather the small files of each partition. A stream does so every few batches."""
         base = self.version()
-        writes = Counter(map(_partition_value, base.folders))
-        scattered = [partition for partition, count in writes.items() if count > 1]
+        small = self._files_of(self._with_files(base.paths, below_bytes=SMALL_FILE_BYTES))
+        per_partition = Counter(map(_partition_value, small))
+        scattered = [file for file in small if per_partition[_partition_value(file)] > 1]
         if scattered:
-            self._store(base, "compact", self.read(scattered).hint("rebalance"), scattered)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        """The stored files with their bookkeeping columns. A repeated scan is not listed again."""
-        last_folders, rows = self._last_scan
-        if rows is None or folders != last_folders:
-            schema = self.spec.schema | self.spec.partition_schema | self._bookkeeping
-            if folders:
-                reader = self.spark.read.schema(ddl(schema)).option("basePath", self._data.path)
-                rows = reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
-            else:
-                rows = no_rows(self.spark, schema)
-            self._last_scan = (folders, rows)
+            self._store(base, self._read(scattered).hint("rebalance"), scattered)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        """The files under some paths. A repeated scan is not listed again."""
+        last_paths, rows = self._last_scan
+        if paths != last_paths:
+            schema = self.spec.schema | self.spec.partition_schema | {"write_id": "string"}
+            reader = self.spark.read.schema(ddl(schema)).option("basePath", self._data.path)
+            rows = reader.parquet(*(f"{self._data.path}/{path}" for path in paths))
+            self._last_scan = (paths, rows)
         return rows
 
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.spec.schema)
+        return self._scan(paths).selectExpr(*self.spec.schema)
+
+    def _with_files(self, paths: list[str], below_bytes: int | None = None) -> DataFrame:
+        """The rows under some paths, each with the path of its ``FILE``, encoded as in a URI."""
+        if not paths:
+            return no_rows(self.spark, self.spec.schema | {FILE: "string"})
+        rows = self._scan(paths)
+        if below_bytes:
+            rows = rows.where(f"_metadata.file_size < {below_bytes}")
+        depth = 2 + len(self.spec.partition_schema)
+        file = f"substring_index(_metadata.file_path, '/', -{depth}) AS {FILE}"
+        return rows.selectExpr(*self.spec.schema, file)
+
+    def _files_of(self, rows: DataFrame) -> list[str]:
+        return sorted(unquote(file) for (file,) in rows.select(FILE).distinct().collect())
+
     def _store(
-        self,
-        base: Version,
-        operation: str,
-        rows: DataFrame,
-        replacing: Partitions,
-        batch: Batch | None = None,
+        self, base: Version, rows: DataFrame, replacing: Collection[str], batch: Batch | None = None
     ) -> None:
         if not base.includes(batch):
-            write_id = self._write(self._arrange(conform(rows, self.spec.schema)))
-            self._publish(base, operation, write_id, replacing, batch)
+            written = self._write(self._arrange(conform(rows, self.spec.schema)))
+            self._publish(base, written, replacing, batch)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return self.spec.partitioning.arrange(rows) if self.spec.partitioning else rows
 
-    def _write(self, rows: DataFrame) -> str:
-        write_id = uuid.uuid4().hex
-        path = f"{self._data.path}/write_id={write_id}"
-        rows.write.partitionBy(*self.spec.partition_schema).parquet(path)
-        return write_id
-
-    def _written_by(self, write_id: str) -> list[str]:
-        return self._folders_in(f"write_id={write_id}") if write_id else []
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder = f"write_id={uuid.uuid4().hex}"
+        rows.write.partitionBy(*self.spec.partition_schema).parquet(f"{self._data.path}/{folder}")
+        return self._folders_in(folder)
 
     def _folders_in(self, write_folder: str) -> list[str]:
         if self.spec.partitioning is None:
             return [write_folder]
         return [f"{write_folder}/{name}" for name in self._data.names(write_folder)]
 
+    def _without(self, paths: list[str], removed: Collection[str]) -> list[str]:
+        """What is left of ``paths``. A folder that loses some of its files leaves the others."""
+        removed = set(removed)
+        divided = {path.rpartition("/")[0] for path in removed}
+
+        def parts(path: str) -> list[str]:
+            return [f"{path}/{n}" for n in self._data.names(path)] if path in divided else [path]
+
+        return [part for path in paths for part in parts(path) if part not in removed]
+
     def _publish(
         self,
         base: Version,
-        operation: str,
-        write_id: str,
-        replacing: Partitions,
+        written: list[str],
+        replacing: Collection[str],
         batch: Batch | None = None,
         counts: dict[str, int] | None = None,
     ) -> None:
-        replaced = set(folders_of(base, replacing))
-        written = self._written_by(write_id)
         self._versions.publish(
             Version(
                 number=base.number + 1,
                 schema=self.spec.schema,
-                folders=[folder for folder in base.folders if folder not in replaced] + written,
+                paths=self._without(base.paths, replacing) + written,
                 last_batches=base.last_batches | ({batch.stream: batch.number} if batch else {}),
-                operation=operation,
-                committed_at=utc_now().isoformat(),
-                write_id=write_id,
                 counts=counts or {},
             )
         )
+        if batch and (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
+            self.compact()
 
 
-def _partition_value(folder: str) -> str | None:
+def _partition_value(path: str) -> str | None:
     """The value in ``write_id=.../column=value``. An unpartitioned table is all null partition."""
-    value = folder.partition("/")[2].partition("=")[2]
+    value = path.partition("/")[2].partition("/")[0].partition("=")[2]
     return None if value in ("", _NULL_PARTITION) else unquote(value)
 
 
-def folders_of(version: Version, partitions: Partitions) -> list[str]:
-    """The folders of a version that hold the given partitions."""
+def paths_of(version: Version, partitions: Partitions) -> list[str]:
+    """The paths of a version that hold the given partitions."""
     if partitions is None:
-        return version.folders
+        return version.paths
     wanted = set(partitions)
-    return [folder for folder in version.folders if _partition_value(folder) in wanted]
+    return [path for path in version.paths if _partition_value(path) in wanted]

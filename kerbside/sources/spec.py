@@ -47,3 +47,7 @@ class TableSpec:
     def partition_schema(self) -> Schema:
         """The partition column, if there is one."""
         return {self.partitioning.column: self.partitioning.sql_type} if self.partitioning else {}
+
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column, if there is one, leaving the rows where they are."""
+        return self.partitioning.add_column(rows) if self.partitioning else rows

@@ -1,126 +1,92 @@
 """Stored tables that take inserts, upserts and replacements by key, each as a few joins."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
-from datetime import datetime
-from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbside.functions.keys import fingerprint
-from kerbside.functions.sql import literal, named
+from kerbside.functions.sql import named
 from kerbside.operators.joins import MAX_BROADCAST_BYTES, join_on, lookup_join
-from kerbside.operators.merge import ACTION, count_unique, merge
-from kerbside.schemas import Schema, conform
-from kerbside.session import materialize
-from kerbside.sources.inline import inline_rows
-from kerbside.sources.parquet import ParquetTable, Partitions, folders_of
+from kerbside.operators.merge import ACTION, CHANGES, compare, count_unique, merge
+from kerbside.schemas import conform
+from kerbside.session import materialize, run_together
+from kerbside.sources.parquet import FILE, ParquetTable, Partitions, paths_of
 from kerbside.sources.versions import Batch, Version
 
-# Fingerprints take about 32 bytes each in a broadcast hash table.
-MAX_BROADCAST_MATCHES = MAX_BROADCAST_BYTES // 32
+# A key with its audit columns takes less than 256 bytes in a broadcast hash table.
+MAX_BROADCAST_MATCHES = MAX_BROADCAST_BYTES // 256
 
-_MERGE_COUNTS = {
-    "inserted": f"count_if({ACTION} = 'inserted')",
-    "updated": f"count_if({ACTION} = 'updated')",
-    "deleted": f"count_if({ACTION} = 'deleted')",
+MERGE_COUNTS = {
+    **{change: f"count_if({ACTION} = '{change}')" for change in CHANGES},
     "copied": f"count_if({ACTION} IN ('unchanged', 'untouched'))",
 }
-_HISTORY: Schema = {
-    "version": "int",
-    "operation": "string",
-    "committed_at": "timestamp_ntz",
-    **dict.fromkeys(_MERGE_COUNTS, "bigint"),
-}
-
-
-class _Split(NamedTuple):
-    """The ``partitions`` to rewrite, their rows that may change, and those that are only copied."""
-
-    partitions: Partitions
-    concerned: DataFrame
-    bystanders: DataFrame | None = None
+_NO_COUNTS = dict.fromkeys(MERGE_COUNTS, 0)
 
 
 class Table(ParquetTable):
-    """A stored table whose changes depend on what it already holds, and so can be repeated."""
-
-    _bookkeeping = ParquetTable._bookkeeping | {ACTION: "string"}
-
-    def read_with_actions(self) -> DataFrame:
-        """The rows now stored, each with what the latest change, an upsert, did to it."""
-        version = self.version()
-        action = f"IF(write_id = {literal(version.write_id)}, {ACTION}, 'untouched') AS {ACTION}"
-        return self._scan(version.folders).selectExpr(*self.spec.schema, action)
-
-    def read_last_changes(self) -> DataFrame:
-        """At least the rows whose keys the latest upsert or revision was given, changed or not."""
-        written = self._scan(self._written_by(self.version().write_id))
-        return written.where(f"{ACTION} != 'untouched'").selectExpr(*self.spec.schema)
-
-    def history(self) -> DataFrame:
-        """One row per version, with the rows that an upsert inserted, updated, deleted, copied."""
-        rows = (
-            (
-                version.number,
-                version.operation,
-                datetime.fromisoformat(version.committed_at),
-                *map(version.counts.get, _MERGE_COUNTS),
-            )
-            for version in self._versions.all()
-        )
-        return inline_rows(self.spark, rows, _HISTORY)
+    """A stored table whose changes depend on what it already holds, and so can be repeated.
+
+    A merge into a partitioned table writes the rows that differ, and copies only the files that
+    held their old versions. One that changes nothing writes nothing. A table without partitions is
+    small, and is merged whole.
+    """
 
     def partitions_touched_by(self, rows: DataFrame) -> Partitions:
         """The partitions into which ``rows`` fall.
 
         If the table is unpartitioned or still empty, the answer is all of it and no job runs.
         """
-        if self.spec.partitioning is None or not self.version().folders:
+        if self.spec.partitioning is None or self.is_empty():
             return None
         return _rows_per_partition(rows, self.spec.partitioning.expression)
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows whose key has the eight-byte fingerprint of one of ``keys``.
+
+        Only their partitions are read. Many keys are first narrowed down to those that are stored,
+        so that as a rule no whole row is shuffled.
+        """
+        if self.is_empty():
+            return self.read()
+        key_hash = fingerprint(f"CAST({n} AS {self.spec.schema[n]})" for n in self.spec.key)
+        partition = self.spec.partitioning.expression if self.spec.partitioning else "NULL"
+        wanted = materialize(keys.select(*named(_hash=key_hash, _partition=partition)).distinct())
+        partitions = _rows_per_partition(wanted, "_partition")
+        nearby, count = self.read(partitions), sum(partitions.values())
+        if count > MAX_BROADCAST_MATCHES:
+            stored_hashes = nearby.select(*named(_hash=key_hash))
+            wanted = materialize(stored_hashes.join(wanted, "_hash", "left_semi"))
+            count = wanted.count()
+        return nearby.join(_sized(wanted, count), F.expr(f"{key_hash} = _hash"), "left_semi")
+
     def insert_new_keys(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Add those of ``rows``, one per key, whose key is not yet stored in ``partitions``."""
         base, key = self.version(), self.spec.key
-        new_rows = join_on(rows, self.read(partitions).select(*key), key, "left_anti")
-        self._store(base, "insert", new_rows, replacing=[])
+        self._store(base, join_on(rows, self.read(partitions).select(*key), key, "left_anti"), [])
 
     def insert_new_groups(self, rows: DataFrame, group: str, partitions: Partitions = None) -> None:
         """Add every ``group`` of rows, such as a file, of which ``partitions`` hold no row yet."""
         base = self.version()
-        if folders_of(base, partitions):
-            rows = _match_groups(rows, self.read(partitions), group, "left_anti")
-        self._store(base, "insert", rows, replacing=[])
+        if paths_of(base, partitions):
+            rows = match_groups(rows, self.read(partitions), group, "left_anti")
+        self._store(base, rows, replacing=[])
 
     def replace_groups(self, rows: DataFrame, group: str) -> None:
         """Add ``rows`` in place of all stored rows of the same ``group``, such as a file or run.
 
-        Only partitions that hold such a group are rewritten; without any, this is an append.
+        Only the files that hold such a group are rewritten; without any, this is an append.
         """
         base, affected = self.version(), []
-        if base.folders:
-            outdated = _match_groups(self.read(), rows, group, "left_semi")
-            affected = self.partitions_touched_by(outdated)
-        if folders_of(base, affected):
-            survivors = _match_groups(self.read(affected), rows, group, "left_anti")
+        if base.paths:
+            stored = self._with_files(base.paths)
+            affected = self._files_of(match_groups(stored, rows, group, "left_semi"))
+        if affected:
+            survivors = match_groups(self._read(affected), rows, group, "left_anti")
             rows = survivors.union(conform(rows, self.spec.schema))
-        self._store(base, "replace", rows, replacing=affected)
-
-    def revise(
-        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
-    ) -> None:
-        """Replace the stored rows that share a key with ``keys`` by what ``change`` makes of them.
-
-        ``change`` may add rows with those keys. It may also be handed other rows, and must pass
-        them on.
-        """
-        base = self.version()
-        if not base.includes(batch):
-            split = self._split(keys)
-            revised = conform(change(split.concerned), self.spec.schema)
-            rows = self._rejoin(revised.withColumn(ACTION, F.lit("revised")), split)
-            self._publish(base, "revise", self._write(rows), split.partitions, batch)
+        self._store(base, rows, affected)
 
     def upsert(
         self,
@@ -128,88 +94,125 @@ class Table(ParquetTable):
         keep: Sequence[str] = (),
         stamps: Sequence[str] = (),
         delete: DataFrame | None = None,
+        batch: Batch | None = None,
     ) -> None:
         """Insert and update by the rules of ``operators.merge``, and remove the ``delete`` keys.
 
         Those must not be among ``rows``, and come with the column that decides their partition.
         """
-        base, key = self.version(), self.spec.key
-        source = conform(rows, self.spec.schema)
+        base, source = self.version(), conform(rows, self.spec.schema)
+        if base.includes(batch):
+            return
         keys = source if delete is None else delete.union(source.select(*delete.columns))
-        split = self._split(keys)
-        if folders_of(base, split.partitions):
-            merged = merge(split.concerned, source, key, keep, stamps, delete)
-            self._store_merged(base, merged, split)
+        nearby = paths_of(base, self.partitions_touched_by(keys))
+        if not nearby:
+            self._store_all_new(base, source, batch)
+        elif self.spec.partitioning is None:
+            merged = merge(self.read(), source, self.spec.key, keep, stamps, delete)
+            self._store_whole(base, merged, batch)
         else:
-            self._store_all_new(base, source)
+            stored = self._with_files(nearby)
+            verdicts = compare(stored, source, self.spec.key, [*keep, FILE], stamps, delete)
+            self._store_changes(base, source, verdicts, keep, batch)
+
+    def revise(
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
+    ) -> None:
+        """Upsert what ``change`` makes of the rows :meth:`matching` ``keys``: one row per key."""
+        if self.version().includes(batch):
+            return
+        revised = change(self.matching(keys))
+        if self.is_empty():
+            self.append(revised, batch)
+        else:
+            self.upsert(materialize(revised), batch=batch)
 
-    def reload(self, rows: DataFrame, keep: Sequence[str] = (), *, delete_missing: bool) -> None:
-        """Upsert a source that covers the whole table, without looking for matches first."""
+    def reload(
+        self,
+        rows: DataFrame,
+        keep: Sequence[str] = (),
+        *,
+        delete_missing: bool,
+        partitions: Partitions = None,
+    ) -> None:
+        """Upsert a source that covers the whole table, or the whole of some ``partitions``."""
         base, source = self.version(), conform(rows, self.spec.schema)
-        if not base.folders:
+        covered = paths_of(base, partitions)
+        if not covered:
             self._store_all_new(base, source)
             return
-        whole = _Split(None, self.read())
-        merged = merge(whole.concerned, source, self.spec.key, keep)
+        verdicts = compare(self._with_files(covered), source, self.spec.key, [*keep, FILE])
         if delete_missing:
-            merged = merged.replace("untouched", "deleted", [ACTION])
-        self._store_merged(base, merged, whole)
-
-    def _split(self, keys: DataFrame) -> _Split:
-        """Find the stored rows that ``keys`` concern, by joining eight-byte fingerprints.
+            verdicts = verdicts.replace("untouched", "deleted", [ACTION])
+        self._store_changes(base, source, verdicts, keep)
 
-        Only partitions that hold such a row are rewritten; a new key just adds a file. If the
-        matches can be broadcast, the other rows of those partitions are copied without a shuffle.
-        """
-        partitioning = self.spec.partitioning
-        if partitioning is None or not self.version().folders:
-            return _Split(None, self.read())
-        key_hash = fingerprint(f"CAST({n} AS {self.spec.schema[n]})" for n in self.spec.key)
-        located = named(_hash=key_hash, _partition=partitioning.expression)
-        arriving = materialize(keys.select(*located).distinct())
-        nearby = self.read(_rows_per_partition(arriving, "_partition")).select(*located)
-        shared = materialize(nearby.join(arriving, "_hash", "left_semi"))
-        matches = _rows_per_partition(shared, "_partition")
-        stored = self.read(matches)
-        if sum(matches.values()) > MAX_BROADCAST_MATCHES:
-            return _Split(matches, stored)
-        concerned, bystanders = (
-            stored.join(F.broadcast(shared), F.expr(f"{key_hash} = _hash"), how)
-            for how in ("left_semi", "left_anti")
-        )
-        return _Split(matches, concerned, bystanders)
-
-    def _rejoin(self, changed: DataFrame, split: _Split) -> DataFrame:
-        """All rows to write. The bystanders come straight from their partitions' files."""
-        rows = self._arrange(changed)
-        if split.bystanders is None:
-            return rows
-        copied = split.bystanders.withColumn(ACTION, F.lit("untouched"))
-        return rows.unionByName(self.spec.partitioning.add_column(copied))
-
-    def _store_all_new(self, base: Version, source: DataFrame) -> None:
+    def _store_all_new(self, base: Version, source: DataFrame, batch: Batch | None = None) -> None:
         """Merge rows that match nothing. Only their keys are shuffled, once they are written."""
-        write_id = self._write(self._arrange(source.withColumn(ACTION, F.lit("inserted"))))
-        inserted = count_unique(self._scan(self._written_by(write_id)), self.spec.key)
-        counts = dict.fromkeys(_MERGE_COUNTS, 0) | {"inserted": inserted}
-        self._publish(base, "upsert", write_id, replacing=[], counts=counts)
+        written = self._write(self._arrange(source))
+        inserted = count_unique(self._read(written), self.spec.key)
+        self._publish(base, written, [], batch, _NO_COUNTS | {"inserted": inserted})
 
-    def _store_merged(self, base: Version, merged: DataFrame, split: _Split) -> None:
+    def _store_whole(self, base: Version, merged: DataFrame, batch: Batch | None) -> None:
         # Counted in the writing stage, where Spark takes each task's figures exactly once.
         counts = Observation()
-        counted = self._rejoin(merged, split).observe(counts, *named(**_MERGE_COUNTS))
-        write_id = self._write(counted.where(f"{ACTION} != 'deleted'"))
-        self._publish(base, "upsert", write_id, split.partitions, counts=counts.get)
+        counted = merged.observe(counts, *named(**MERGE_COUNTS))
+        written = self._write(counted.where(f"{ACTION} != 'deleted'").drop(ACTION))
+        self._publish(base, written, base.paths, batch, counts.get)
 
+    def _store_changes(
+        self,
+        base: Version,
+        source: DataFrame,
+        verdicts: DataFrame,
+        keep: Sequence[str],
+        batch: Batch | None = None,
+    ) -> None:
+        """Write the rows that differ, and what else their old versions' files hold."""
+        key = self.spec.key
+        changes = materialize(verdicts.where(F.col(ACTION).isin(*CHANGES)))
+        counts, outdated_files = Counter(_NO_COUNTS), set()
+        for action, file, rows in changes.groupBy(ACTION, FILE).count().collect():
+            counts[action] += rows
+            if file:
+                outdated_files.add(unquote(file))
+
+        def write_arrivals() -> list[str]:
+            if not (count := counts["inserted"] + counts["updated"]):
+                return []
+            arrivals = changes.where(f"{ACTION} != 'deleted'").selectExpr(
+                *key, f"IF({ACTION} = 'updated', struct({', '.join([ACTION, *keep])}), NULL) _old"
+            )
+            rows = join_on(source, _sized(arrivals, count), key, "inner")
+            kept = {name: F.expr(f"IF(_old IS NULL, {name}, _old.{name})") for name in keep}
+            return self._write(self._arrange(rows.withColumns(kept).drop("_old")))
 
-def _rows_per_partition(rows: DataFrame, partition: str) -> dict[str | None, int]:
-    """Count rows by a partition expression. Its values are dates or months, so they are few."""
-    counts = rows.groupBy(*named(value=partition)).count()
-    return dict(counts.selectExpr("CAST(value AS string)", "count").collect())
+        def copy_bystanders() -> list[str]:
+            if not (count := counts["updated"] + counts["deleted"]):
+                return []
+            outdated = _sized(changes.where(f"{ACTION} != 'inserted'").select(*key), count)
+            stored = self._read(sorted(outdated_files))
+            counts["copied"] = stored.count() - count
+            bystanders = join_on(stored, outdated, key, "left_anti")
+            return self._write(self.spec.with_partition(bystanders))
 
+        if counts.total() or batch:
+            arrived, copied = run_together(self.spark, write_arrivals, copy_bystanders)
+            self._publish(base, arrived + copied, outdated_files, batch, dict(counts))
 
-def _match_groups(rows: DataFrame, others: DataFrame, group: str, how: str) -> DataFrame:
+
+def match_groups(rows: DataFrame, others: DataFrame, group: str, how: str) -> DataFrame:
     """Semi or anti join ``rows`` to the values that the expression ``group`` has in ``others``."""
     value = f"{group} AS _group"
     groups = others.selectExpr(value).distinct()
     return lookup_join(rows.selectExpr("*", value), groups, ["_group"], how).drop("_group")
+
+
+def _sized(keys: DataFrame, count: int) -> DataFrame:
+    """Let the number of keys choose how they are joined, and nothing else."""
+    return keys.hint("broadcast" if count <= MAX_BROADCAST_MATCHES else "merge")
+
+
+def _rows_per_partition(rows: DataFrame, partition: str) -> dict[str | None, int]:
+    """Count rows by a partition expression. Its values are dates or months, so they are few."""
+    counts = rows.groupBy(*named(value=partition)).count()
+    return dict(counts.selectExpr("CAST(value AS string)", "count").collect())

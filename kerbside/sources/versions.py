@@ -1,4 +1,4 @@
-"""The version files of a table, which say which of its Parquet folders are in force."""
+"""The version files of a table, of which the newest says which Parquet files are in force."""
 
 import json
 from dataclasses import asdict, dataclass, field
@@ -23,21 +23,15 @@ class Version:
     Attributes:
         number: Counts up from 1 without gaps.
         schema: The columns with which the table was declared.
-        folders: The data folders in force.
+        paths: The data folders and files in force.
         last_batches: For each stream, the last micro-batch that has been applied.
-        operation: The kind of change that led to this version.
-        committed_at: Its UTC time in ISO format.
-        write_id: Names the folders that it wrote.
         counts: For a merge, the rows that it inserted, updated, deleted and copied.
     """
 
     number: int = 0
     schema: Schema = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
-    operation: str = ""
-    committed_at: str = ""
-    write_id: str = ""
     counts: dict[str, int] = field(default_factory=dict)
 
     def includes(self, batch: Batch | None) -> bool:
@@ -61,10 +55,6 @@ class Versions:
             self._latest = self._load(name)
         return self._latest
 
-    def all(self) -> list[Version]:
-        """Every version, oldest first."""
-        return [self._load(name) for name in self._folder.names()]
-
     def publish(self, version: Version) -> None:
         """Make a version visible, or raise ``TableError`` if its number has been taken."""
         try:

@@ -29,6 +29,8 @@ TABLES = {
         Partitioning("date_month", "string", month_or_none("date_text")),
     ),
     "silver_trips": TableSpec(schemas.SILVER_TRIPS, schemas.TRIP_SORT_KEY, BY_PICKUP_DATE),
+    "cleaned_files": TableSpec({"source_file": "string", "row_count": "bigint"}),
+    "stale_dates": TableSpec({"pickup_date": "date"}),
     "silver_zones": TableSpec(schemas.SILVER_ZONES, ("location_id",)),
     "silver_weather": TableSpec(schemas.SILVER_WEATHER, ("date_text",)),
     "dim_date": TableSpec(schemas.DIM_DATE, ("date_key",)),

@@ -9,14 +9,15 @@ from kerbside.functions.times import day_of, hour_key, hour_of
 from kerbside.layers.fact import pickup_hour_utc
 from kerbside.layers.trips import with_usable_key
 from kerbside.layers.weather import hourly
-from kerbside.operators.joins import lookup_join
+from kerbside.operators.joins import join_on, lookup_join
 from kerbside.schemas import BRONZE_TRIPS, PICKUP, TRIP, TRIP_SORT_KEY, subset
+from kerbside.session import materialize
 from kerbside.settings import DEFAULTS, Settings
 from kerbside.sources.spec import TableSpec
 from kerbside.sources.table import Table
 from kerbside.sources.versions import Batch
 from kerbside.sources.warehouse import BY_FILE_MONTH, BY_PICKUP_DATE, Warehouse, by_month_of
-from kerbside.streaming.runner import start
+from kerbside.streaming.runner import add_up, start
 
 _SEEN_TRIPS = TableSpec(subset(TRIP, *TRIP_SORT_KEY), TRIP_SORT_KEY, BY_PICKUP_DATE)
 
@@ -67,19 +68,18 @@ def track_zone_demand(
 ) -> StreamingQuery:
     """Keep :func:`hourly_zone_demand` current, counting a trip once however often it arrives.
 
-    A batch adds its unseen trip keys to a table, and the figures of its dates are counted again
-    from that table. Both steps give the same result when repeated.
+    A batch adds only its unseen trips to the stored figures. Their keys are remembered last, so a
+    batch that is delivered again finds the same trips unseen.
     """
     seen = warehouse.table("seen_trips", _SEEN_TRIPS)
+    sums = {"trips": "sum(trips)", "revenue": exact_sum_or_zero("revenue")}
 
-    def apply(keys: DataFrame, _: Batch) -> None:
-        dates = seen.partitions_touched_by(keys)
-        seen.insert_new_keys(keys.distinct(), dates)
-        hourly_zone_demand(warehouse).upsert(
-            seen.read(dates)
-            .groupBy(*named(hour_start=hour_of(PICKUP), location_id="pu_location_id"))
-            .agg(*named(trips="count(*)", revenue=exact_sum_or_zero("total_amount")))
-        )
+    def apply(keys: DataFrame, batch: Batch) -> None:
+        known = seen.matching(keys)
+        unseen = materialize(join_on(keys.distinct(), known, TRIP_SORT_KEY, "left_anti"))
+        increments = unseen.selectExpr(hour_of(PICKUP), "pu_location_id", "1L", "total_amount")
+        add_up(hourly_zone_demand(warehouse), increments.toDF(*_ZONE_HOURS.schema), batch, **sums)
+        seen.append(unseen, batch)
 
     usable = with_usable_key(bronze, settings).where("source_file IS NOT NULL")
     return start(usable.select(*TRIP_SORT_KEY), warehouse, "hourly_zone_demand", apply, interval)
@@ -115,7 +115,7 @@ def enrich_with_weather(
         "hour_utc", "rain", "temperature_2m", *named(weather_key=hour_key("hour_utc"))
     )
     rain_state = first_match({"wet": "rain > 0", "dry": "rain <= 0"}, otherwise="unknown")
-    added_up = named(**{name: f"sum({name})" for name in _RAIN_TOTALS})
+    sums = {name: f"sum({name})" for name in _RAIN_TOTALS}
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         enriched = lookup_join(rows, hours, ["hour_utc"], "left").select(
@@ -123,10 +123,7 @@ def enrich_with_weather(
         )
         trips_with_weather(warehouse).append(enriched, batch)
         increments = enriched.groupBy(*_RAIN_DAYS.key).agg(*named(**_RAIN_TOTALS))
-        _rain_totals(warehouse).rewrite(
-            lambda totals: totals.union(increments).groupBy(*_RAIN_DAYS.key).agg(*added_up),
-            batch=batch,
-        )
+        add_up(_rain_totals(warehouse), increments, batch, **sums)
 
     timed = bronze.where(f"{PICKUP} IS NOT NULL").select(
         "*", *named(hour_utc=pickup_hour_utc(settings))

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.functions.sql import named
 from kerbside.layers.trips import HAS_BOTH_TIMES
 from kerbside.quality import history
 from kerbside.quality.checks import COMPLETENESS, STRICT, forbid
 from kerbside.quality.suite import GRADE_COLUMNS, grade, measure
 from kerbside.quality.suites import bronze_trips
 from kerbside.schemas import CHECK_KEY, DQ_RESULTS, subset
+from kerbside.session import materialize
 from kerbside.sources.spec import TableSpec
 from kerbside.sources.table import Table
 from kerbside.sources.versions import Batch
-from kerbside.sources.warehouse import Warehouse
+from kerbside.sources.warehouse import BY_FILE_MONTH, Warehouse
 from kerbside.streaming.runner import start
 
 FILE_CHECKS = (
@@ -28,6 +30,7 @@ FILE_CHECKS = (
 _FILE_GRADES = TableSpec(
     {"source_file": "string", **subset(DQ_RESULTS, "check_name", *GRADE_COLUMNS)},
     key=("source_file", "check_name"),
+    partitioning=BY_FILE_MONTH,
 )
 
 _LAST_RESULT = subset(DQ_RESULTS, *CHECK_KEY, "run_id", "run_ts", "failed_pct")
@@ -45,13 +48,24 @@ def file_grades(warehouse: Warehouse) -> Table:
 def grade_files(
     bronze: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Update :func:`file_grades` after every batch. The state is one row of counts per file."""
-    grades = grade(measure(bronze, FILE_CHECKS, by=["source_file"]))
+    """Add each batch's counts to :func:`file_grades`. Files that it lacks are not touched."""
+    counted = (*_FILE_GRADES.key, "failed_rows", "total_rows", "threshold_pct")
+    sums = named(
+        failed_rows="sum(failed_rows)",
+        total_rows="sum(total_rows)",
+        threshold_pct="min(threshold_pct)",
+    )
 
-    def apply(changed_grades: DataFrame, _: Batch) -> None:
-        file_grades(warehouse).upsert(changed_grades)
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        counts = materialize(measure(rows, FILE_CHECKS, by=["source_file"]).select(*counted))
+
+        def regraded(stored: DataFrame) -> DataFrame:
+            both = stored.select(*counted).union(counts)
+            return grade(both.groupBy(*_FILE_GRADES.key).agg(*sums))
+
+        file_grades(warehouse).revise(counts, regraded, batch)
 
-    return start(grades, warehouse, "file_quality", apply, interval, output_mode="update")
+    return start(bronze, warehouse, "file_quality", apply, interval)
 
 
 def open_alerts(warehouse: Warehouse) -> Table:

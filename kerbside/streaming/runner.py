@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.functions.sql import named
+from kerbside.sources.table import Table
 from kerbside.sources.versions import Batch
 from kerbside.sources.warehouse import Warehouse
 
@@ -15,7 +17,6 @@ def start(
     name: str,
     apply: Callable[[DataFrame, Batch], None],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Pass each micro-batch to ``apply``, resuming from the checkpoint in the warehouse.
 
@@ -25,9 +26,17 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.path}/streams/{name}")
+        rows.writeStream.option("checkpointLocation", f"{warehouse.path}/streams/{name}")
         .trigger(**trigger)
         .foreachBatch(lambda batch_rows, number: apply(batch_rows, Batch(name, number)))
         .start()
     )
+
+
+def add_up(table: Table, increments: DataFrame, batch: Batch, **sums: str) -> None:
+    """Add a batch's ``increments`` to the stored rows of their keys, once, by these ``sums``."""
+
+    def added(stored: DataFrame) -> DataFrame:
+        return stored.unionByName(increments).groupBy(*table.spec.key).agg(*named(**sums))
+
+    table.revise(increments, added, batch)

@@ -1,62 +1,80 @@
 """Streams that carry trips into bronze and silver."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.sql import named
 from kerbside.functions.text import file_name
-from kerbside.functions.times import utc_now
-from kerbside.layers.trips import repair, to_bronze, updated_silver
-from kerbside.operators.joins import lookup_join
-from kerbside.schemas import SILVER_TRIPS, TRIP_SORT_KEY
+from kerbside.layers.trips import repair, to_bronze
+from kerbside.operators.joins import join_on, lookup_join
+from kerbside.plans import silver
+from kerbside.plans.run import Run
+from kerbside.schemas import TRIP, TRIP_SORT_KEY, subset
 from kerbside.settings import DEFAULTS, Settings
 from kerbside.sources.spec import TableSpec
-from kerbside.sources.table import Table
 from kerbside.sources.versions import Batch
 from kerbside.sources.warehouse import BY_PICKUP_DATE, Warehouse
-from kerbside.streaming.runner import start
+from kerbside.streaming.runner import add_up, start
+
+_SKIPPED_FILES = TableSpec({"source_file": "string"})
+_STREAMED_FILES = TableSpec({"source_file": "string", "first_batch": "bigint"})
+_TRIP_COPIES = TableSpec(
+    subset(TRIP, *TRIP_SORT_KEY) | {"copies": "bigint"}, TRIP_SORT_KEY, BY_PICKUP_DATE
+)
 
 
 def ingest_trip_files(
     landing: DataFrame, loaded_before: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append streaming landed rows to bronze, except those of the files in ``loaded_before``.
+    """Append streaming landed rows to bronze, except those of files that another job has loaded.
 
-    Those names are fixed when the stream first starts. Looking them up in bronze for every batch
-    would cut off a file whose rows span several batches.
+    Those are the files in ``loaded_before`` or in bronze, other than the ones this stream began
+    itself, whose rows may span several batches. They are looked up again whenever bronze has been
+    changed from outside.
     """
-    skipped = warehouse.table("files_loaded_before_stream", TableSpec({"source_file": "string"}))
-    if not skipped.exists():
-        names = loaded_before.select(*named(source_file=file_name("source_file")))
-        skipped.append(names.distinct())
+    bronze = warehouse["bronze_trips"]
+    skipped = warehouse.table("files_skipped_by_stream", _SKIPPED_FILES)
+    streamed = warehouse.table("streamed_files", _STREAMED_FILES)
+    left_at_version = None
 
     def apply(rows: DataFrame, batch: Batch) -> None:
+        nonlocal left_at_version
+        if bronze.version().includes(batch):
+            return
+        begun = streamed.read().where(f"first_batch < {batch.number}")
+        if bronze.version().number != left_at_version:
+            loaded = loaded_before.select("source_file").union(bronze.read().select("source_file"))
+            names = loaded.distinct().select(*named(source_file=file_name("source_file")))
+            skipped.overwrite(names.subtract(begun.select("source_file")))
         new_rows = lookup_join(rows, skipped.read(), ["source_file"], "left_anti")
-        warehouse["bronze_trips"].append(new_rows, batch)
+        files = begun.union(new_rows.selectExpr("source_file", str(batch.number)))
+        streamed.overwrite(files.groupBy("source_file").agg(*named(first_batch="min(first_batch)")))
+        bronze.append(new_rows, batch)
+        left_at_version = bronze.version().number
 
     return start(to_bronze(landing), warehouse, "bronze_trip_ingest", apply, interval)
 
 
-def live_silver_trips(warehouse: Warehouse) -> Table:
-    """The silver trips that the stream keeps, each with the number of ``copies`` that arrived."""
-    spec = TableSpec(SILVER_TRIPS | {"copies": "bigint"}, TRIP_SORT_KEY, BY_PICKUP_DATE)
-    return warehouse.table("live_silver_trips", spec)
-
-
 def upsert_silver_trips(
     bronze: DataFrame,
     warehouse: Warehouse,
     interval: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
-    """Keep :func:`live_silver_trips` at the greatest version of each trip that ever arrived."""
-    table = live_silver_trips(warehouse)
+    """Keep the silver trips at the greatest version of each that ever arrived.
+
+    This is the table that the batch jobs keep, so the facts and the checks follow it as usual.
+    """
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        fold_in = partial(updated_silver, bronze=rows, cleaned_at=utc_now(), settings=settings)
-        table.revise(repair(rows), fold_in, batch)
+        silver.upsert_trips(warehouse, rows, Run(settings=settings), batch)
+        arrivals = repair(rows).selectExpr(*TRIP_SORT_KEY, "1L AS copies")
+        add_up(warehouse.table("trip_copies", _TRIP_COPIES), arrivals, batch, copies="sum(copies)")
+
+    return start(bronze, warehouse, "silver_trip_upsert", apply, interval)
+
 
-    counted = bronze.selectExpr("*", "1L AS copies")
-    return start(counted, warehouse, "silver_trip_upsert", apply, interval)
+def streamed_trips(warehouse: Warehouse) -> DataFrame:
+    """The silver trips that the stream has seen, each with how many ``copies`` arrived."""
+    copies = warehouse.table("trip_copies", _TRIP_COPIES).read()
+    return join_on(warehouse["silver_trips"].read(), copies, TRIP_SORT_KEY, "inner")

@@ -41,6 +41,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 1)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,3 +65,10 @@ def inputs(spark, input_folder) -> Inputs:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch) -> None:
+    """Run a test as it is, and again as if its merges were too large to broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr("kerbside.sources.table.MAX_BROADCAST_MATCHES", 0)

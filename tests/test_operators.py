@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from kerbside.operators import classify, dedupe, joins, profile, sequences
 from kerbside.operators.components import connected_components
-from kerbside.operators.merge import DUPLICATE_KEY_MESSAGE, merge
+from kerbside.operators.merge import DUPLICATE_KEY_MESSAGE, compare, merge
 from tests.comparing import assert_same_rows
 from tests.rows import frame, values
 
@@ -20,13 +20,10 @@ def table(columns: str, *rows: tuple):
 
 def test_the_greatest_row_wins_with_nulls_lowest_and_null_keys_equal():
     rows = table("k a b", (1, None, 9), (1, -5, None), (1, -5, 0), (None, 1, 1), (None, 2, None))
-    counted = rows.selectExpr("*", "1 AS n")
 
     kept = dedupe.keep_greatest(rows, ["k"], ["a", "b"])
-    summed = dedupe.keep_greatest_with_total(counted, ["k"], rows.columns, "n")
 
     assert values(kept, "*") == [(None, 2, None), (1, -5, 0)]
-    assert values(summed, "*") == [(None, 2, None, 2), (1, -5, 0, 3)]
 
 
 def test_possible_repeats_keeps_all_rows_of_repeated_keys():
@@ -47,6 +44,16 @@ def test_merge_reports_each_action_and_keeps_insert_only_columns():
     ]
 
 
+def test_comparing_foretells_the_actions_of_a_merge():
+    target = table("k v w", (1, 1, None), (2, 2, 2), (None, 3, 3), (4, 4, 4), (5, 5, 5))
+    source = table("k v w", (1, None, 1), (None, 3, 3), (6, 6, 6))
+    request = {"key": ["k"], "delete": table("k", (4,), (7,))}
+
+    merged = merge(target, source, **request)
+
+    assert_same_rows(compare(target, source, **request), merged.select("k", "action"))
+
+
 def test_merging_the_same_source_again_changes_nothing():
     source = table("a b v", (None, 1, 1), (1, None, 2))
     once = merge(table("a b v", (None, 1, 0), (1, 1, 0)), source, ["a", "b"]).drop("action")
@@ -75,6 +82,15 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
     assert salted.count() == {"inner": 202, "left": 300, "left_semi": 202, "left_anti": 98}[how]
 
 
+def test_salted_totals_and_joins_equal_the_plain_ones(spark):
+    rows = spark.range(3_000).selectExpr("CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS k", "id")
+    expected = rows.selectExpr("*", "sum(id) OVER (PARTITION BY k) AS total")
+    totals = expected.drop("id").distinct()
+
+    assert_same_rows(joins.with_group_totals(rows, ["k"], "id", total="sum(id)"), expected)
+    assert_same_rows(joins.spread_join(rows, totals, ["k"], "id"), expected)
+
+
 def test_key_usage_sees_both_sides_and_ignores_repeated_members():
     rows = table("a b", (1, 2), (1, None), (9, 2))
     usage = joins.key_usage(rows, {"from": "a", "to": "b"}, table("id", (1,), (1,), (2,), (None,)))

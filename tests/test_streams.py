@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbside.layers.weather import observations
+from kerbside.plans import bronze, gold
+from kerbside.plans.run import Run
 from kerbside.queries import sql
 from kerbside.schemas import LINEAGE, TRIP_KEY
 from kerbside.sources.inputs import Inputs
@@ -14,7 +16,7 @@ from kerbside.sources.warehouse import Warehouse
 from kerbside.streaming import demand, quality, trips
 from tests import awkward
 from tests.comparing import assert_same_rows, connect
-from tests.rows import deliver, result, values
+from tests.rows import bronze_trips, deliver, landed, result, trip, values
 
 
 @pytest.fixture
@@ -70,10 +72,33 @@ def test_landed_files_are_loaded_whole_and_once(feed, warehouse, tmp_path, run_w
     assert_same_rows(warehouse["bronze_trips"].read(), expected(feed, "bronze_trips_load"))
 
 
+def test_a_file_batch_loaded_between_two_stream_runs_is_stored_once(feed, warehouse, tmp_path):
+    def catch_up() -> None:
+        landing = feed.stream("trip_landing")
+        trips.ingest_trip_files(landing, bronze_trips(), warehouse).awaitTermination()
+
+    deliver(tmp_path, "trip_landing", [landed("/in/a")])
+    catch_up()
+    deliver(tmp_path, "trip_landing", [landed("/in/a", vendor_id=1), landed("/in/b")])
+    bronze.load_trip_files(warehouse, feed.landing)
+    catch_up()
+
+    assert values(warehouse["bronze_trips"].read(), "source_file") == ["a", "a", "b"]
+
+
+def test_the_facts_follow_streamed_silver(feed, warehouse, tmp_path):
+    for fare in (12.0, 15.0):
+        deliver(tmp_path, "taxi_trips", [trip(fare_amount=fare)])
+        trips.upsert_silver_trips(feed.stream("taxi_trips"), warehouse).awaitTermination()
+        gold.catch_up_facts(warehouse, feed.labels, Run())
+
+        assert values(warehouse["fact_trips"].read(), "fare_amount") == [fare]
+
+
 def test_silver_keeps_the_greatest_version_and_counts_copies(feed, warehouse, run_with_a_crash):
     run_with_a_crash("taxi_trips", trips.upsert_silver_trips)
 
-    stored = trips.live_silver_trips(warehouse).read()
+    stored = trips.streamed_trips(warehouse)
     shown = (*TRIP_KEY, "fare_amount", *LINEAGE, "copies", "dq_status = 'FAIL' AS quarantined")
     assert_same_rows(stored.selectExpr(*shown), expected(feed, "stream_silver_trip_upsert"))
 

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -5,6 +6,7 @@ from pyspark.errors import PySparkException
 
 from kerbside.errors import TableError
 from kerbside.operators.merge import DUPLICATE_KEY_MESSAGE
+from kerbside.sources.parquet import BATCHES_PER_COMPACTION
 from kerbside.sources.spec import Partitioning, TableSpec
 from kerbside.sources.table import Table
 from kerbside.sources.versions import Batch
@@ -32,23 +34,14 @@ def partitioned(warehouse) -> Table:
 
 def test_upserts_are_counted_and_seen_by_another_reader(spark, table):
     table.create()
-    table.upsert(notes())
-    table.upsert(notes((1, "a"), (2, "b"), (None, "c")))
-    table.upsert(notes((2, "B"), (3, "d"), (None, "c")))
-
-    reopened = Table(spark, table.path, table.spec)
-    assert values(reopened.read_with_actions(), "*") == [
-        (None, "c", "unchanged"),
-        (1, "a", "untouched"),
-        (2, "B", "updated"),
-        (3, "d", "inserted"),
-    ]
-    assert values(reopened.history(), "version", "operation", "inserted", "updated", "copied") == [
-        (1, "create", None, None, None),
-        (2, "upsert", 0, 0, 0),
-        (3, "upsert", 3, 0, 0),
-        (4, "upsert", 1, 1, 2),
-    ]
+    counts = []
+    for rows in ([], [(1, "a"), (2, "b"), (None, "c")], [(2, "B"), (3, "d"), (None, "c")]):
+        table.upsert(notes(*rows))
+        reopened = Table(spark, table.path, table.spec)
+        counts.append([*map(reopened.version().counts.get, ("inserted", "updated", "copied"))])
+
+    assert values(reopened.read(), "*") == [(None, "c"), (1, "a"), (2, "B"), (3, "d")]
+    assert counts == [[0, 0, 0], [3, 0, 0], [1, 1, 1 if table.spec.partitioning else 2]]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -121,21 +114,35 @@ def test_a_second_writer_is_refused_instead_of_being_overwritten(spark, table):
     assert values(table.read(), "note") == ["theirs"]
 
 
-@pytest.mark.parametrize("broadcast_limit", [100, 0])
-def test_an_upsert_rewrites_only_partitions_with_a_match(partitioned, monkeypatch, broadcast_limit):
-    monkeypatch.setattr("kerbside.sources.table.MAX_BROADCAST_MATCHES", broadcast_limit)
-    without_a_match = set(partitioned.read(["t/=1"]).inputFiles())
+@pytest.mark.usefixtures("either_join")
+def test_an_upsert_rewrites_only_files_with_a_changed_row(partitioned):
+    before = set(partitioned.read(["t/=0", None]).inputFiles())
+    partitioned.append(notes((3, "another file of the same partition")))
+    unaffected = set(partitioned.read().inputFiles()) - before
 
     partitioned.upsert(
-        notes((2, "B"), (12, "new")), delete=notes((None, ""), (99, "never stored")).select("id")
+        notes((2, "B"), (11, "c"), (12, "new")),
+        delete=notes((None, ""), (99, "never stored")).select("id"),
     )
 
-    assert len(without_a_match) == 1 and without_a_match < set(partitioned.read().inputFiles())
-    assert values(partitioned.read(), "*") == [(1, "a"), (2, "B"), (11, "c"), (12, "new")]
-    assert values(partitioned.read_last_changes(), "id") == [2, 12]
+    assert len(unaffected) == 2 and unaffected < set(partitioned.read().inputFiles())
+    stored = partitioned.read().where("id IS DISTINCT FROM 3")
+    assert values(stored, "*") == [(1, "a"), (2, "B"), (11, "c"), (12, "new")]
     assert partitioned.version().counts == {"inserted": 1, "updated": 1, "deleted": 1, "copied": 1}
 
 
+def test_one_file_of_a_folder_is_replaced_on_its_own(spark, warehouse):
+    table = warehouse.table("notes", TableSpec(SCHEMA, ("id",), replace(BY_TENS, gather=False)))
+    table.append(spark.range(0, 9, 1, 3).selectExpr("id", "'a' AS note"))
+
+    table.upsert(notes((4, "b")))
+
+    assert values(table.read(), "*") == [(id_, "b" if id_ == 4 else "a") for id_ in range(9)]
+    assert table.version().counts["copied"] == 2
+    assert [Path(path).is_file() for path in table.superseded_paths()] == [True]
+
+
+@pytest.mark.usefixtures("either_join")
 def test_a_revision_sees_only_the_rows_of_its_keys(partitioned):
     def shout(stored):
         return stored.selectExpr("id", "upper(note) AS note").union(notes((3, "new")))
@@ -143,7 +150,15 @@ def test_a_revision_sees_only_the_rows_of_its_keys(partitioned):
     partitioned.revise(notes((2, ""), (None, ""), (3, "")), shout)
 
     assert values(partitioned.read(), "note") == ["B", "D", "a", "c", "new"]
-    assert values(partitioned.read_last_changes(), "id") == [None, 2, 3]
+    assert partitioned.version().counts == {"inserted": 1, "updated": 2, "deleted": 0, "copied": 1}
+
+
+def test_fifty_batches_leave_few_files(partitioned):
+    for number in range(50):
+        partitioned.append(notes((5, str(number))), Batch("feed", number))
+        assert len(partitioned.version().paths) <= 3 + BATCHES_PER_COMPACTION
+
+    assert partitioned.read().distinct().count() == partitioned.read().count() == 54
 
 
 def test_a_reload_deletes_the_missing_keys_only_if_told_to(partitioned):
