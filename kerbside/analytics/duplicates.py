@@ -7,7 +7,7 @@ from kerbside.functions.times import EPOCH, seconds_between
 from kerbside.layers.trips import HAS_BOTH_TIMES
 from kerbside.operators.components import connected_components
 from kerbside.operators.dedupe import count_copies, possible_repeats
-from kerbside.operators.joins import join_on, lookup_join
+from kerbside.operators.joins import lookup_join, spread_join
 from kerbside.schemas import DROPOFF, PICKUP, TRIP, TRIP_KEY
 from kerbside.session import materialize
 
@@ -77,7 +77,7 @@ def resent_chains(bronze: DataFrame, max_drift: int = 60) -> DataFrame:
     """
     points = materialize(_runs(bronze, max_drift))
     roots = connected_components(_links_between_runs(points, max_drift)).toDF("run", "root")
-    chained = join_on(points, roots, ["run"], "left").selectExpr(
+    chained = spread_join(points, roots, ["run"], "x, y", "left").selectExpr(
         *TRIP_KEY, "coalesce(root, run) AS chain"
     )
     sizes = count_copies(chained, ["chain"]).where("copies > 1")

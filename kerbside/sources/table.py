@@ -1,6 +1,5 @@
 """Stored tables that take inserts, upserts and replacements by key, each as a few joins."""
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
@@ -30,7 +29,7 @@ class Table(ParquetTable):
     """A stored table whose changes depend on what it already holds, and so can be repeated.
 
     A merge into a partitioned table writes the rows that differ, and copies only the files that
-    held their old versions. One that changes nothing writes nothing. A table without partitions is
+    held their old versions. One that changes nothing writes no data. A table without partitions is
     small, and is merged whole.
     """
 
@@ -170,7 +169,7 @@ class Table(ParquetTable):
         """Write the rows that differ, and what else their old versions' files hold."""
         key = self.spec.key
         changes = materialize(verdicts.where(F.col(ACTION).isin(*CHANGES)))
-        counts, outdated_files = Counter(_NO_COUNTS), set()
+        counts, outdated_files = dict(_NO_COUNTS), set()
         for action, file, rows in changes.groupBy(ACTION, FILE).count().collect():
             counts[action] += rows
             if file:
@@ -195,9 +194,8 @@ class Table(ParquetTable):
             bystanders = join_on(stored, outdated, key, "left_anti")
             return self._write(self.spec.with_partition(bystanders))
 
-        if counts.total() or batch:
-            arrived, copied = run_together(self.spark, write_arrivals, copy_bystanders)
-            self._publish(base, arrived + copied, outdated_files, batch, dict(counts))
+        arrived, copied = run_together(self.spark, write_arrivals, copy_bystanders)
+        self._publish(base, arrived + copied, outdated_files, batch, counts)
 
 
 def match_groups(rows: DataFrame, others: DataFrame, group: str, how: str) -> DataFrame:
