@@ -1,18 +1,13 @@
 """Words and shingles. A word is a run of anything but ASCII white space."""
 
-from itertools import repeat
-
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh64_intdigest
 
 from kerbside.llm.batches import enumerate_runs, starts_of
+from kerbside.llm.hashing import hash_ranges
 
 WORD_COUNT = r"CAST(regexp_count(coalesce(text, ''), r'[^\x20\x09-\x0D]+') AS bigint)"
 
-# The seed of Spark's xxhash64, so that SQL arrives at the same hashes.
-HASH_SEED = 42
-
 
 class Words:
     """The words of several UTF-8 texts, laid end to end and numbered from 0.
@@ -35,8 +30,7 @@ class Words:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The unsigned XXH64 of each of the :meth:`phrases`."""
-        digests = map(xxh64_intdigest, self.phrases(starts, ends), repeat(HASH_SEED))
-        return np.fromiter(digests, np.uint64, len(starts))
+        return hash_ranges(self._data, self._offsets[starts], self._offsets[ends] - 1)
 
     def shingles(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, first word and hash of every run of ``length`` words, repeats included.
