@@ -75,6 +75,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_derived(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` rows in which many columns are computed from the same few.
+
+    A checkpoint lists every equality that such columns imply, which doubles with each of them and
+    can take minutes. Inside one struct they imply none.
+    """
+    return materialize(rows.selectExpr("struct(*) AS row")).select("row.*")
+
+
 def run_together(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     """Submit independent jobs side by side, wait for all, and raise the first one's failure."""
     inherit = inheritable_thread_target(spark)

@@ -11,7 +11,7 @@ from kerbside.functions.sql import named
 from kerbside.operators.joins import MAX_BROADCAST_BYTES, join_on, lookup_join
 from kerbside.operators.merge import ACTION, CHANGES, compare, count_unique, merge
 from kerbside.schemas import conform
-from kerbside.session import materialize, run_together
+from kerbside.session import materialize, materialize_derived, run_together
 from kerbside.sources.parquet import FILE, ParquetTable, Partitions, paths_of
 from kerbside.sources.versions import Batch, Version
 
@@ -124,7 +124,7 @@ class Table(ParquetTable):
         if self.is_empty():
             self.append(revised, batch)
         else:
-            self.upsert(materialize(revised), batch=batch)
+            self.upsert(materialize_derived(revised), batch=batch)
 
     def reload(
         self,
