@@ -40,14 +40,19 @@ def text_batches(
 def map_texts(
     function: Callable[[list[bytes]], Sequence], result_type: str, text: str = "text"
 ) -> Column:
-    """The column that ``function`` computes, one value per text, a portion at a time."""
+    """The column that ``function`` computes, one value per text, a portion at a time.
+
+    Nulls become empty inside the task, so that Spark can chain this to another Arrow function in
+    one Python worker.
+    """
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    def per_text(texts: pa.Array) -> pa.Array:
+    def per_text(strings: pa.Array) -> pa.Array:
+        texts = strings.cast(pa.large_binary()).fill_null(b"")
         results = [function(texts[portion].to_pylist()) for portion in portions(texts)]
         return pa.concat_arrays([pa.array(values, arrow_type) for values in results or [[]]])
 
-    return F.arrow_udf(per_text, result_type)(F.expr(utf8(text)))
+    return F.arrow_udf(per_text, result_type)(F.col(text).cast("string"))
 
 
 def group_numbers(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
