@@ -73,7 +73,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
         "shard", "source", "explode(sequence(first_turn, first_turn + blocks - 1)) AS turn"
     )
     local_order = f"xxhash64({recipe.seed}, row_key.rank, epoch), row_key, start, epoch"
-    draws = join_on(_draws(documents, recipe), turns, ["source", "turn"], "inner").selectExpr(
+    # The turns grow from a single row, so Spark would take them for small and broadcast them.
+    dealt = join_on(_draws(documents, recipe), turns.hint("merge"), ["source", "turn"], "inner")
+    draws = dealt.selectExpr(
         "row_key",
         "start",
         "shard",

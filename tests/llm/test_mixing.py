@@ -6,7 +6,7 @@ import pytest
 
 from kerbside.llm import mixing, queries
 from kerbside.llm.mixing import Recipe
-from tests.llm.samples import AWKWARD_TEXTS, prose, rows_of, runs_python, table
+from tests.llm.samples import AWKWARD_TEXTS, prose, runs_python, table
 
 DOCS, WEIGHTS = "doc_id bigint, source string, text string", "source string, weight double"
 SMALL = Recipe(block_words=16, shard_blocks=5)
