@@ -13,6 +13,7 @@ import json
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -22,7 +23,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.functions.sql import named
 from kerbside.llm.batches import utf8
@@ -33,6 +34,7 @@ from kerbside.session import materialize
 from kerbside.sources.folder import Folder
 
 _LAYOUT_FILE = "layout.json"
+_SCAN_PARALLELISM = "spark.sql.leafNodeDefaultParallelism"
 _FRAGMENTS = "sequence_id bigint, offset bigint, ids binary, slot bigint"
 _INDEX = (
     "slot bigint, sequence_id bigint, file string, byte_offset bigint, n_tokens bigint,"
@@ -89,22 +91,23 @@ def write_shards(
 
     The ids cross the network once, straight to their shard. For that ``docs`` are read twice, to
     count and to encode, and must fall into the same partitions both times, as a stored table or a
-    checkpoint does; otherwise the job fails.
+    checkpoint does, however many executors come and go in between; otherwise the job fails.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
     texts = docs.selectExpr(
         "CAST(doc_id AS bigint)", "xxhash64(doc_id, text) AS lot", f"{utf8()} AS text"
     )
-    tokens = _write_stream_starts(texts, vocabulary, folder.path)
-    layout = Layout(tokens, vocabulary.id_type.str, sequence_length, shard_sequences, pad_id, key)
-
-    in_slot_order = (
-        _fragments(texts, vocabulary, layout, folder.uri)
-        .repartitionById(max(layout.shards, 1), *named(shard=f"int(slot DIV {shard_sequences})"))
-        .sortWithinPartitions("slot", "offset")
-    )
-    _write_files(in_slot_order, layout, folder.uri).write.parquet(f"{folder.path}/index")
+    id_type, shard = vocabulary.id_type.str, named(shard=f"int(slot DIV {shard_sequences})")
+    with _steady_splits(spark):
+        tokens = _write_stream_starts(texts, vocabulary, folder.path)
+        layout = Layout(tokens, id_type, sequence_length, shard_sequences, pad_id, key)
+        in_slot_order = (
+            _fragments(texts, vocabulary, layout, folder.uri)
+            .repartitionById(max(layout.shards, 1), *shard)
+            .sortWithinPartitions("slot", "offset")
+        )
+        _write_files(in_slot_order, layout, folder.uri).write.parquet(f"{folder.path}/index")
     index = spark.read.schema(_INDEX).parquet(f"{folder.path}/index")
     if index.selectExpr("coalesce(sum(n_tokens), 0)").first()[0] != tokens:
         raise RuntimeError("the documents changed while their shards were written")
@@ -129,6 +132,19 @@ def read_sequences(path: str, first_slot: int = 0) -> Iterator[np.ndarray]:
         slot = next_shard
 
 
+@contextmanager
+def _steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Split every scan alike. Left alone, Spark sizes splits by the cores alive at the time."""
+    if spark.conf.get(_SCAN_PARALLELISM, None) is not None:
+        yield
+        return
+    spark.conf.set(_SCAN_PARALLELISM, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SCAN_PARALLELISM)
+
+
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(str(uri).replace("s3a://", "s3://", 1))
 

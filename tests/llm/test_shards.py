@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
+from kerbside.llm import shards
 from kerbside.llm.feistel import permute
 from kerbside.llm.shards import read_sequences, write_shards
 from tests.llm.samples import AWKWARD_TEXTS, documents, prose
@@ -68,6 +69,27 @@ def test_the_bytes_do_not_depend_on_the_partitions(vocabulary, written, tmp_path
     assert np.array_equal(list(read_sequences(tmp_path)), list(read_sequences(written[0])))
 
 
+def test_cores_may_be_lost_between_the_two_reads(spark, vocabulary, tmp_path, monkeypatch):
+    rows = documents([(n, prose(n, 30)) for n in range(40)])
+    rows.repartition(4).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    write_shards(docs, vocabulary, str(tmp_path / "steady"), **SHAPE)
+    live_settings, second_read = spark.sparkContext._jsc.sc().conf(), shards._fragments
+
+    def on_the_last_core(*arguments):
+        live_settings.set("spark.default.parallelism", "1")
+        return second_read(*arguments)
+
+    monkeypatch.setattr(shards, "_fragments", on_the_last_core)
+    try:
+        write_shards(docs, vocabulary, str(tmp_path / "shrunk"), **SHAPE)
+        assert docs.select("doc_id").rdd.getNumPartitions() == 1
+    finally:
+        live_settings.remove("spark.default.parallelism")
+
+    assert np.array_equal(*(list(read_sequences(tmp_path / run)) for run in ("steady", "shrunk")))
+
+
 def test_an_empty_table_gives_a_complete_folder_that_is_not_overwritten(vocabulary, tmp_path):
     assert write_shards(documents([]), vocabulary, str(tmp_path)).isEmpty()
     assert list(read_sequences(tmp_path)) == []
