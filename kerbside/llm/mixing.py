@@ -85,13 +85,18 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The whole rows that :func:`plan_mix` takes, in training order, one partition per shard."""
+    """The whole rows that :func:`plan_mix` takes, in training order, one partition per shard.
+
+    A row travels to a shard once, however often it or its repeats are taken there.
+    """
     mix = plan_mix(docs, weights, recipe)
+    visits = mix.draws.groupBy("shard", "row_key").agg(*named(positions="collect_list(position)"))
     return (
         keyed_rows(docs)
         .dropDuplicates(["row_key"])
-        .join(mix.draws, "row_key")
+        .join(visits, "row_key")
         .repartitionById(max(mix.shards, 1), "shard")
+        .selectExpr("row", "explode(positions) AS position")
         .sortWithinPartitions("position")
         .select("row.*")
     )

@@ -92,10 +92,13 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
-    """Keep one whole row of each group: that with the smallest id, null last, and only once."""
+    """Keep one whole row of each group: that with the smallest id, null last, and only once.
+
+    The repeats of a row are dropped before the shuffle, so a flood of them overloads no task.
+    """
     members = _members(docs, ROW_KEY, shingle_words)
     leaders = link_fingerprints(members, radius).selectExpr("leader AS row_key").distinct()
-    kept = keyed_rows(docs).join(leaders, "row_key", "left_semi").dropDuplicates(["row_key"])
+    kept = keyed_rows(docs).dropDuplicates(["row_key"]).join(leaders, "row_key", "left_semi")
     return kept.select("row.*")
 
 

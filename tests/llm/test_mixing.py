@@ -93,3 +93,14 @@ def test_awkward_texts_and_sources_without_weight(spark):
 
     assert Counter(row.doc_id for row in mixed.collect()) == dict.fromkeys(range(3, 8), 2)
     assert mixing.mix_documents(table(DOCS, []), weights).isEmpty()
+
+
+def test_a_flood_of_one_row_comes_out_in_the_planned_order(spark):
+    flood = [(0, "a", "the same row")] * 90
+    docs = table(DOCS, flood + [(n, "b", prose(n, 3)) for n in range(1, 30)])
+    weights = table(WEIGHTS, [("a", 1.0), ("b", 1.0)])
+
+    mixed = mixing.mix_documents(docs, weights, SMALL)
+
+    planned = mixing.plan_mix(docs, weights, SMALL).draws.orderBy("shard", "position")
+    assert [row.doc_id for row in mixed.collect()] == [d.row_key.rank for d in planned.collect()]

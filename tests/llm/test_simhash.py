@@ -95,6 +95,14 @@ def test_awkward_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert rows_of(kept, "doc_id", "text") == [rows[at] for at in (0, 3, 4, 5, 6, 7, 11)]
 
 
+def test_repeats_of_a_row_are_dropped_before_any_shuffle(spark, capsys):
+    near_duplicates.drop_near_duplicates(documents([(1, "one")] * 9)).explain()
+
+    plan = capsys.readouterr().out
+    before_the_shuffle = plan.partition("partial_first")[2].partition("Scan")[0]
+    assert before_the_shuffle and "Exchange" not in before_the_shuffle
+
+
 def test_weighted_fingerprints_follow_their_definition(spark):
     texts = [*AWKWARD_TEXTS, "a b a b a b c", "a b a b a b c"]
 
