@@ -1,9 +1,9 @@
 """The values that coded fields may take, and their labels."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kerbside.functions.sql import literal
+from kerbside.operators.joins import dimension_join
 
 # The codes of the trip record format.
 VENDORS = (1, 2, 6)
@@ -38,7 +38,8 @@ def code_list(labels: DataFrame, code_set: str) -> DataFrame:
 
 def decode(rows: DataFrame, labels: DataFrame, code_set: str, code: str, name: str) -> DataFrame:
     """Add ``name``, the label of the column ``code``, or ``Unknown`` if the set lacks it."""
-    lookup = code_list(labels, code_set).toDF("_code", "_label")
-    return rows.join(lookup, F.expr(f"{code} = _code"), "left").selectExpr(
+    lookup = code_list(labels, code_set).where("code IS NOT NULL").toDF("_code", "_label")
+    coded = rows.selectExpr("*", f"{code} AS _code")
+    return dimension_join(coded, lookup, ["_code"], "left").selectExpr(
         "* EXCEPT (_code, _label)", f"coalesce(_label, '{UNKNOWN}') AS {name}"
     )

@@ -14,6 +14,7 @@ from kerbside.functions.times import (
     utc_seconds,
 )
 from kerbside.layers.codes import decode
+from kerbside.operators.joins import lookup_join
 from kerbside.schemas import DROPOFF, FACT_TRIPS, PICKUP, TRIP, TRIP_KEY, subset
 from kerbside.settings import DEFAULTS, Settings
 
@@ -73,4 +74,4 @@ def trip_facts(
     for code_set, (code, name) in DECODED.items():
         facts = decode(facts, labels, code_set, code, name)
     weather_keys = weather_hours.select("hour_utc", *named(weather_key=hour_key("hour_utc")))
-    return facts.join(weather_keys, "hour_utc", "left").selectExpr(*FACT_TRIPS)
+    return lookup_join(facts, weather_keys, ["hour_utc"], "left").selectExpr(*FACT_TRIPS)

@@ -13,7 +13,7 @@ from kerbside.functions.times import seconds_between
 from kerbside.layers import codes
 from kerbside.operators.classify import RowRule, breaks, classify, quarantined
 from kerbside.operators.dedupe import keep_greatest
-from kerbside.operators.joins import lookup_join
+from kerbside.operators.joins import prefilter
 from kerbside.schemas import DROPOFF, PICKUP, TRIP_SORT_KEY
 from kerbside.settings import DEFAULTS, Settings
 
@@ -153,12 +153,10 @@ def quarantined_trips(bronze: DataFrame, settings: Settings = DEFAULTS) -> DataF
     A trip can fail only by its key or if one of its versions is untraceable, so no other trip
     needs to be deduplicated.
     """
-    marked = bronze.selectExpr("*", f"{fingerprint(TRIP_SORT_KEY)} AS _trip")
-    untraceable = marked.where(_LINEAGE_RULE.condition).selectExpr("_trip", "true AS _suspect")
-    suspects = lookup_join(marked, untraceable.distinct(), ["_trip"], "left").where(
-        f"_suspect OR {breaks(_key_rules(settings), 'FAIL')}"
-    )
-    return quarantined(clean_trips(suspects.drop("_trip", "_suspect"), settings))
+    trip = fingerprint(TRIP_SORT_KEY)
+    untraceable = bronze.where(_LINEAGE_RULE.condition).selectExpr(trip).distinct()
+    suspects = prefilter(bronze, trip, untraceable, or_else=breaks(_key_rules(settings), "FAIL"))
+    return quarantined(clean_trips(suspects, settings))
 
 
 def updated_silver(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from kerbside.functions.keys import fingerprint
 from kerbside.functions.sql import named
-from kerbside.operators.joins import lookup_join
+from kerbside.operators.joins import prefilter
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -37,9 +37,9 @@ def count_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep every row whose key occurs more than once, so that exact work runs on those only.
 
-    Keys are counted by their eight-byte fingerprint. No repeated key is ever missed; a hash
-    collision merely lets a unique row through.
+    Keys are counted by their eight-byte fingerprint. No repeated key is ever missed, but unique
+    rows may come through as well: by a hash collision, or all of them if very many keys repeat.
     """
-    marked = rows.selectExpr("*", f"{fingerprint(key)} AS _fingerprint")
-    repeated = count_copies(marked, ["_fingerprint"]).where("copies > 1").drop("copies")
-    return lookup_join(marked, repeated, ["_fingerprint"], "left_semi").drop("_fingerprint")
+    hashes = rows.select(*named(key_hash=fingerprint(key)))
+    repeated = count_copies(hashes, ["key_hash"]).where("copies > 1").drop("copies")
+    return prefilter(rows, fingerprint(key), repeated)

@@ -38,10 +38,39 @@ def lookup_join(
     hold most of them. So the summary is computed once and measured. If it is small it is
     broadcast and ``rows`` stay where they are; otherwise the hot keys are salted.
     """
-    lookup = materialize(lookup)
-    if _fits(lookup, max_broadcast_bytes):
-        return join_on(rows, F.broadcast(lookup), on, how)
-    return salted_join(rows, lookup, on, how)
+    return dimension_join(rows, materialize(lookup), on, how, max_broadcast_bytes)
+
+
+def dimension_join(
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Like :func:`lookup_join`, for a side that is cheap to read twice and so is not stored.
+
+    Its measured size decides, whether or not the session allows automatic broadcasts.
+    """
+    if _fits(dimension, max_broadcast_bytes):
+        return join_on(rows, F.broadcast(dimension), on, how)
+    return salted_join(rows, dimension, on, how)
+
+
+def prefilter(rows: DataFrame, value: str, wanted: DataFrame, or_else: str = "false") -> DataFrame:
+    """At least the rows whose ``value`` is in the distinct list ``wanted``, or ``or_else`` is true.
+
+    This spares a later, exact step its shuffle of the others. A list too long to broadcast would
+    cost that very shuffle, so then all rows come back.
+    """
+    listed = materialize(wanted.toDF("_wanted"))
+    if not _fits(listed, MAX_BROADCAST_BYTES):
+        return rows
+    return (
+        rows.join(F.broadcast(listed), F.expr(f"{value} = _wanted"), "left")
+        .where(f"_wanted IS NOT NULL OR {or_else}")
+        .drop("_wanted")
+    )
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:

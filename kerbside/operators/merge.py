@@ -118,8 +118,9 @@ def count_unique(rows: DataFrame, key: Sequence[str]) -> int:
 
 
 def _refuse_duplicates(arriving: DataFrame) -> DataFrame:
-    counted = arriving.selectExpr("*", "count(*) OVER (PARTITION BY _hash, _key) AS _copies")
-    return counted.where(_if_unique("true"))
+    """Fail on the second row of a key. Spark sends no more than two of them from each task."""
+    so_far = "row_number() OVER (PARTITION BY _hash, _key ORDER BY _request) AS _copies"
+    return arriving.selectExpr("*", so_far).where(f"_copies <= 2 AND {_if_unique('true')}")
 
 
 def _if_unique(value: str, key: str = "_key") -> str:

@@ -3,11 +3,14 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from kerbside.layers import trips
+from kerbside.layers import fact, trips, weather
+from kerbside.operators.merge import merge
 from kerbside.plans.quality import tables_over_inputs
 from kerbside.quality.suite import Suite
 from kerbside.quality.suites import bronze_trips
-from kerbside.queries import audits, monitoring, travel
+from kerbside.queries import audits, monitoring, silver, travel
+from tests.comparing import assert_same_rows
+from tests.rows import at
 
 
 @pytest.fixture
@@ -19,6 +22,13 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_all_row_checks_share_one_scan(inputs, plan_of):
     row_checks = Suite("bronze", bronze_trips.PROBES[:1])
 
@@ -63,3 +73,34 @@ def test_a_checks_history_is_shuffled_once_and_by_day(spark, input_folder, plan_
 
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
     assert "_period" in plan.partition("FileScan")[0].rpartition("Exchange")[2]
+
+
+@pytest.mark.usefixtures("no_automatic_broadcast")
+def test_trips_are_never_shuffled_by_a_code_or_their_hour(inputs, plan_of):
+    hours = weather.observed_hours(weather.observations(inputs.weather))
+    valid = trips.valid_trips(inputs.trips)
+
+    plan = plan_of(fact.trip_facts(valid, hours, inputs.labels, at("2026-06-01")))
+
+    assert plan.count("BroadcastHashJoin") == 5 and "SortMergeJoin" not in plan
+
+
+def test_a_key_repeated_in_a_merge_is_thinned_before_the_shuffle(inputs, plan_of):
+    plan = plan_of(merge(inputs.zones, inputs.zones, ["location_id"]))
+
+    assert plan.count("Exchange") == 2
+    assert "WindowGroupLimit" in plan.rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [audits.trip_merge_key_conflicts, audits.duplicate_rows_by_file, silver.trip_quarantine],
+)
+def test_too_many_suspects_are_not_joined_at_all(spark, input_folder, plan_of, monkeypatch, query):
+    prefiltered = query(spark, input_folder)
+    monkeypatch.setattr("kerbside.operators.joins.MAX_BROADCAST_BYTES", 0)
+
+    unfiltered = query(spark, input_folder)
+
+    assert "Join" in plan_of(prefiltered) and "Join" not in plan_of(unfiltered)
+    assert_same_rows(unfiltered, prefiltered)
