@@ -8,10 +8,11 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 
 from kerbside.functions.sql import named
-from kerbside.llm.batches import map_texts, text_batches, utf8
+from kerbside.llm.batches import starts_of, text_batches, utf8
 from kerbside.llm.transducers import (
     INSULT,
     INTENSIFIER,
@@ -22,6 +23,7 @@ from kerbside.llm.transducers import (
     TARGET,
     VIOLENCE,
 )
+from kerbside.session import materialize
 
 TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)?|["“”«»]""")
 
@@ -48,6 +50,7 @@ _PORTION_BYTES = 2 << 20
 _MIN_LIFT = 5
 # A term is learned if it explains this many toxic documents, and this share of them.
 _MIN_GAIN, _MIN_GAIN_SHARE = 1.5, 0.002
+_BEST_FIRST = [("gain", "descending"), ("shortfall", "ascending"), ("term", "ascending")]
 
 
 def normalise(text: bytes) -> str:
@@ -60,78 +63,114 @@ def terms_of(word: str) -> list[str]:
     return [word, *(word[:length] + "*" for length in _STEM_LENGTHS if length < len(word))]
 
 
-def learn_insults(sample: DataFrame, max_terms: int) -> dict[str, float]:
+def learn_insults(sample: DataFrame) -> dict[str, float]:
     """The words and stems that mark the ``toxic`` texts of a bounded sample, with their weights.
 
-    Spark counts all terms and keeps ``max_terms`` candidates. Of those, the one that explains most
-    of the toxic texts not yet explained is taken, again and again. So the innocent words of a much
-    copied toxic text are not learned along with its insults. A weight is the term's precision.
+    Each text has its own ``text_id``. The term that explains most of the toxic texts not yet
+    explained is taken, again and again. So the innocent words of a much copied toxic text are not
+    learned along with its insults. At every step Spark weighs all candidates, and only the best is
+    fetched. A weight is the term's precision.
     """
-    candidates = _candidate_terms(sample, max_terms)
-    if not candidates:
-        return {}
-    text, term, count, toxic = _occurrences(sample, candidates)
-    strength = 1 - 0.5**count
-    # One stray match will not condemn a clean text, so it is held against a term only a little.
-    false_alarms = np.bincount(term, strength**3 * ~toxic[text], len(candidates))
-    hits = np.bincount(term, strength * toxic[text], len(candidates))
-
-    insults, unexplained = {}, toxic.astype(float)
-    worth = np.array([1 - _STEM_RISK / len(c) if c.endswith("*") else 1 for c in candidates])
-    while True:
-        explained = np.bincount(term, strength * unexplained[text], len(candidates))
-        gains = np.round(worth * (explained - false_alarms), 6)
-        best = gains.argmax()
-        if gains[best] < max(_MIN_GAIN, _MIN_GAIN_SHARE * toxic.sum()):
-            return insults
-        insults[candidates[best]] = round(hits[best] / (hits[best] + false_alarms[best] + 1), 6)
-        matches = np.bincount(text, count * (term == best), len(toxic))
+    toxic_ids = np.sort(sample.where("toxic").select("text_id").toArrow()["text_id"].to_numpy())
+    min_gain = max(_MIN_GAIN, _MIN_GAIN_SHARE * len(toxic_ids))
+    # Every step reads all candidates, in one wave of tasks.
+    cores = sample.sparkSession.sparkContext.defaultParallelism
+    candidates = materialize(_candidate_terms(sample, toxic_ids, min_gain)).coalesce(cores)
+
+    insults, unexplained = {}, np.ones(len(toxic_ids))
+    while (best := _best_term(candidates, unexplained, set(insults))) and best.gain >= min_gain:
+        counts = np.array(best.counts)
+        hits = _strength(counts).sum()
+        insults[best.term] = round(hits / (hits + best.false_alarms + 1), 6)
+        matches = np.bincount(best.texts, counts, len(toxic_ids))
         unexplained = np.maximum(unexplained - matches / _MATCHES_THAT_EXPLAIN, 0)
-        worth *= [not _overlap(candidates[best], other) for other in candidates]
+    return insults
+
+
+def _strength(counts: np.ndarray) -> np.ndarray:
+    """How surely so many matches mark a text."""
+    return 1 - 0.5**counts
 
 
-def _overlap(term: str, other: str) -> bool:
-    """Whether one entry matches all the words that the other does."""
-    return term in terms_of(other) or other in terms_of(term)
+def _candidate_terms(sample: DataFrame, toxic_ids: np.ndarray, min_gain: float) -> DataFrame:
+    """Every term that could be learned, with the toxic ``texts`` that hold it and its ``counts``.
 
+    Gains only fall, so a term that cannot reach ``min_gain`` at the start never will.
+    """
 
-def _candidate_terms(sample: DataFrame, max_terms: int) -> list[str]:
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_batches(batches, _PORTION_BYTES):
-            expand, texts_with = cache(terms_of), {False: Counter(), True: Counter()}
-            for row in rows.to_pylist():
-                words = set(TOKEN.findall(normalise(row["text"])))
-                texts_with[row["toxic"]].update(set(chain.from_iterable(map(expand, words))))
-            for toxic, counts in texts_with.items():
-                if counts:
-                    columns = [list(counts), pa.repeat(toxic, len(counts)), list(counts.values())]
-                    yield pa.record_batch(columns, ["term", "toxic", "texts"])
-
-    toxic, clean = sample.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
-    best = (
-        sample.selectExpr(f"{utf8()} AS text", "toxic")
-        .mapInArrow(count_terms, "term string, toxic boolean, texts bigint")
+        return (_occurrences(rows, toxic_ids) for rows in text_batches(batches, _PORTION_BYTES))
+
+    toxic, clean = len(toxic_ids), sample.where("NOT toxic").count()
+    schema = "term string, misses bigint, false_alarms double, texts array<int>, counts array<int>"
+    totals = named(
+        hits="sum(size(texts))",
+        misses="sum(misses)",
+        false_alarms="sum(false_alarms)",
+        found="collect_list(IF(size(texts) > 0, struct(texts, counts), NULL))",
+    )
+    lists = named(texts="flatten(found.texts)", counts="flatten(found.counts)")
+    return (
+        sample.selectExpr("text_id", f"{utf8()} AS text", "toxic")
+        .mapInArrow(count_terms, schema)
         .groupBy("term")
-        .agg(*named(hits="sum(IF(toxic, texts, 0))", misses="sum(IF(toxic, 0, texts))"))
+        .agg(*totals)
         .where(f"hits > 1 AND hits * {clean} > {_MIN_LIFT} * misses * {toxic}")
-        .selectExpr("misses - hits AS shortfall", "term")
-        .orderBy("shortfall", "term")
-        .limit(max_terms)
+        .where(f"round(hits - false_alarms, 6) >= {min_gain}D")
+        .select("term", "false_alarms", *named(shortfall="misses - hits"), *lists)
     )
-    return [row.term for row in best.collect()]
 
 
-def _occurrences(sample: DataFrame, candidates: list[str]) -> tuple[np.ndarray, ...]:
-    """The sparse matrix of counts as text, candidate and count, and whether each text is toxic."""
-    numbers = {term: number for number, term in enumerate(candidates)}
+def _occurrences(rows: pa.RecordBatch, toxic_ids: np.ndarray) -> pa.RecordBatch:
+    """Per term of some texts: totals over the clean ones, and its count in each toxic one.
+
+    A toxic text is known by its place in the sorted ``toxic_ids``.
+    """
+    expand = cache(terms_of)
+    words = (TOKEN.findall(normalise(text)) for text in rows["text"].to_pylist())
+    found = [Counter(chain.from_iterable(map(expand, tokens))) for tokens in words]
+    terms = pa.array(list(chain.from_iterable(found)), pa.string()).dictionary_encode()
+    term, distinct = terms.indices.to_numpy(), len(terms.dictionary)
+    count = np.fromiter(chain.from_iterable(map(Counter.values, found)), np.int32)
+    row = np.repeat(np.arange(len(found)), list(map(len, found)))
+    toxic = rows["toxic"].to_numpy(zero_copy_only=False)[row]
+    text = np.searchsorted(toxic_ids, rows["text_id"].to_numpy()).astype(np.int32)[row]
+
+    hits = np.flatnonzero(toxic)[np.argsort(term[toxic], kind="stable")]
+    starts = pa.array(starts_of(np.bincount(term[hits], minlength=distinct)), pa.int32())
+    # One stray match will not condemn a clean text, so it is held against a term only a little.
+    false_alarms = np.bincount(term, _strength(count) ** 3 * ~toxic, distinct)
+    return pa.record_batch(
+        {
+            "term": terms.dictionary,
+            "misses": np.bincount(term[~toxic], minlength=distinct),
+            "false_alarms": pa.array(false_alarms, pa.float64()),
+            "texts": pa.ListArray.from_arrays(starts, text[hits]),
+            "counts": pa.ListArray.from_arrays(starts, count[hits]),
+        }
+    )
 
-    def count_candidates(texts: list[bytes]) -> list[list[tuple[int, int]]]:
-        matching = cache(lambda word: [numbers[term] for term in terms_of(word) if term in numbers])
-        found = (map(matching, TOKEN.findall(normalise(text))) for text in texts)
-        return [list(Counter(chain.from_iterable(terms)).items()) for terms in found]
 
-    counts = map_texts(count_candidates, "array<struct<term: int, count: int>>")
-    table = sample.select(counts.alias("counts"), "toxic").toArrow()
-    lists = table["counts"].combine_chunks()
-    term, count = (field.to_numpy() for field in lists.flatten().flatten())
-    return lists.value_parent_indices().to_numpy(), term, count, table["toxic"].to_numpy()
+def _best_term(candidates: DataFrame, unexplained: np.ndarray, learned: set[str]) -> Row | None:
+    """The candidate with the highest ``gain``, of those that overlap no ``learned`` term.
+
+    Two entries overlap if one matches all the words that the other does.
+    """
+    wider = set(chain.from_iterable(map(terms_of, learned)))
+
+    def best_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            terms, term = rows["term"].to_pylist(), rows["texts"].value_parent_indices().to_numpy()
+            text, count = (rows[name].flatten().to_numpy() for name in ("texts", "counts"))
+            explained = np.bincount(term, _strength(count) * unexplained[text], len(terms))
+            worth = np.array([1 - _STEM_RISK / len(t) if t.endswith("*") else 1 for t in terms])
+            gains = np.round(worth * (explained - rows["false_alarms"].to_numpy()), 6)
+            weighed = rows.append_column("gain", pa.array(gains))
+            for place in pc.sort_indices(weighed, _BEST_FIRST).to_numpy().tolist():
+                if terms[place] not in wider and learned.isdisjoint(terms_of(terms[place])):
+                    yield weighed.take([place])
+                    break
+
+    best = candidates.mapInArrow(best_of_each, f"{candidates.schema.toDDL()}, gain double")
+    names, directions = zip(*_BEST_FIRST, strict=True)
+    return best.orderBy(*names, ascending=[way == "ascending" for way in directions]).first()

@@ -78,7 +78,6 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 20_000,
-    max_terms: int = 5_000,
     cues: Mapping[str, int] = ENGLISH_CUES,
 ) -> ToxicityModel:
     """Learn insults and the calibration from the texts of at most ``max_rows`` labelled documents.
@@ -93,9 +92,10 @@ def train_toxicity(
     )
     chosen = F.broadcast(bounded_sample(verdicts, "doc_id", max_rows))
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
-    sample = materialize(labelled.select("text", "toxic").distinct())
+    texts = labelled.select("text", "toxic").distinct()
+    sample = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
 
-    model = ToxicityModel(cues, learn_insults(sample, max_terms))
+    model = ToxicityModel(cues, learn_insults(sample))
     features = map_texts(lambda texts: model.features(texts).tolist(), "array<double>")
     rows = sorted(sample.select(features, "toxic").collect())
     if not rows:

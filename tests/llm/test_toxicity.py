@@ -1,5 +1,7 @@
 """The abusive sentences in this file are made up for the tests."""
 
+from hashlib import sha256
+
 import pytest
 
 from kerbside.llm import queries, toxicity
@@ -51,6 +53,20 @@ def test_insults_and_their_stems_are_learned_but_not_the_words_beside_them(spark
     assert (model.scores(texts) >= THRESHOLD).tolist() == [True, False, False]
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
+    # Made up for the test: 30 kB of nonsense words that no clean text has, and one insult.
+    rant = " ".join(sha256(b"%d" % n).hexdigest()[:9] for n in range(3_000)) + ". Zarv" * 8
+    clean = [(n, prose(n, 60)) for n in range(200)]
+    unrelated = [(n, f"quolp{n} {prose(n, 60)} quolp{n}x. Quolp{n}y") for n in range(200, 230)]
+    copied = [(n, f"{rant} {n}") for n in range(230, 530)]
+    docs = documents(clean + unrelated + copied)
+
+    model = toxicity.train_toxicity(docs, table(LABELS, [(n, int(n >= 200)) for n in range(530)]))
+
+    assert rows_of(toxicity.drop_toxic(docs, model), "count(*)", "max(doc_id)") == [(200, 199)]
+    assert list(model.insults) == ["zarv", "quolp2*"]
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     folder = str(data_root / "sf0.1")
     labels = queries.read_table(spark, folder, "labels")
