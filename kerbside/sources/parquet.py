@@ -33,6 +33,9 @@ FILE = "_file"
 SMALL_FILE_BYTES = 32 * 1024 * 1024
 BATCHES_PER_COMPACTION = 8
 
+# Unlike Snappy, this halves the hexadecimal keys that make up most of a fact file.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -148,7 +151,8 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write_id={uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.spec.partition_schema).parquet(f"{self._data.path}/{folder}")
+        writer = rows.write.options(**_COMPRESSION).partitionBy(*self.spec.partition_schema)
+        writer.parquet(f"{self._data.path}/{folder}")
         return self._folders_in(folder)
 
     def _folders_in(self, write_folder: str) -> list[str]:
