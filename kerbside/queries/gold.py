@@ -11,6 +11,8 @@ from kerbside.layers.fact import FACT_NAMES
 from kerbside.layers.trips import valid_trips
 from kerbside.layers.weather import observations, observed_hours
 from kerbside.layers.zones import clean_zones
+from kerbside.operators.dedupe import resolve_repeats
+from kerbside.operators.sieve import sparse_left_join
 from kerbside.plans import gold
 from kerbside.plans.run import Run
 from kerbside.queries.derived import Derived
@@ -81,7 +83,7 @@ def fact_upsert_keep_created_at(spark: SparkSession, input_folder: str) -> DataF
         warehouse, inputs.trips, inputs.weather, inputs.labels, Run(started_at=SECOND_RUN_AT)
     )
     lacked_weather = first.where("weather_key IS NULL").selectExpr("trip_key", "true AS lacked")
-    return second.join(lacked_weather, "trip_key", "left").selectExpr(
+    return sparse_left_join(second, lacked_weather, ["trip_key"]).selectExpr(
         *(f"{FACT_NAMES.get(name, name)} AS {name}" for name in TRIP_KEY),
         "fare_amount",
         "weather_key",
@@ -99,7 +101,7 @@ def _upsert_facts(
     warehouse: Warehouse, trips: DataFrame, weather: DataFrame, labels: DataFrame, run: Run
 ) -> DataFrame:
     hours = observed_hours(observations(weather))
-    gold.upsert_facts(warehouse, valid_trips(trips), hours, labels, run)
+    gold.upsert_facts(warehouse, valid_trips(trips, choose=resolve_repeats), hours, labels, run)
     return warehouse["fact_trips"].read()
 
 
