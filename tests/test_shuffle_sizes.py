@@ -62,3 +62,14 @@ def test_a_second_fact_run_does_not_shuffle_the_trips_again(spark, star, folder)
 
     assert totals == [(20_000, 360)]
     assert shuffled < 2.75 * one_shuffle_of(star["fact_trips"].read())
+
+
+def test_silver_is_reconciled_without_shuffling_every_key(trips, star):
+    suite = SUITES["silver"].only(silver_trips=["dedup_removal_rate", "rows_reconcile_with_bronze"])
+    bronze = trips.union(trips.where(FIRST_TRIP))
+    tables = Tables.of({"bronze_trips": bronze, "silver_trips": star["silver_trips"].read()})
+
+    counts, shuffled = measured(lambda: suite.run(tables), "failed_rows", "total_rows")
+
+    assert counts == [(0, 1), (1, 20_001)]
+    assert shuffled < one_shuffle_of(trips.select(*TRIP_KEY))
