@@ -73,3 +73,15 @@ def test_silver_is_reconciled_without_shuffling_every_key(trips, star):
 
     assert counts == [(0, 1), (1, 20_001)]
     assert shuffled < one_shuffle_of(trips.select(*TRIP_KEY))
+
+
+def test_the_fact_grain_is_checked_without_shuffling_every_key(star):
+    suite = SUITES["gold"].only(fact_trips=["one_row_per_trip_key", "rows_reconcile_with_silver"])
+    facts = star["fact_trips"].read()
+    doubled = facts.union(facts.where(FIRST_TRIP))
+    tables = Tables.of({"silver_trips": star["silver_trips"].read(), "fact_trips": doubled})
+
+    counts, shuffled = measured(lambda: suite.run(tables), "failed_rows", "total_rows")
+
+    assert counts == [(1, 1), (1, 20_001)]
+    assert shuffled < 1.5 * one_shuffle_of(facts.select("trip_key"))
