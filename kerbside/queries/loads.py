@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.analytics import reconciliation
 from kerbside.functions.sql import named
 from kerbside.layers.trips import with_bronze_names
-from kerbside.operators.dedupe import keep_greatest
+from kerbside.operators.dedupe import keep_greatest, resolve_repeats
 from kerbside.operators.joins import join_on
-from kerbside.operators.merge import compare
+from kerbside.operators.merge import ACTION, compare
+from kerbside.operators.sieve import Sieve
 from kerbside.plans import bronze, gold, restatement, silver, weather_extract
 from kerbside.plans.run import Run
 from kerbside.queries.derived import Derived
@@ -138,7 +139,9 @@ def _loaded_charges(inputs: Inputs) -> Table:
 
 def _apply_corrections(table: Table, inputs: Inputs) -> DataFrame:
     """Upsert the landed trips, and return the rows then stored, each with its ``action``."""
-    corrections = keep_greatest(with_bronze_names(inputs.landing), TRIP_SORT_KEY, _CORRECTABLE)
-    actions = compare(table.read(), corrections, TRIP_SORT_KEY)
+    corrections = resolve_repeats(with_bronze_names(inputs.landing), TRIP_SORT_KEY, _CORRECTABLE)
+    landed = Sieve.of_rows(corrections, table.spec.hash_of(TRIP_SORT_KEY))
+    actions = compare(landed.keep(table.read()), corrections, TRIP_SORT_KEY)
     table.upsert(corrections)
-    return join_on(table.read(), actions, TRIP_SORT_KEY, "inner")
+    untouched = landed.rest(table.read()).selectExpr("*", f"'untouched' AS {ACTION}")
+    return join_on(landed.keep(table.read()), actions, TRIP_SORT_KEY, "inner").union(untouched)

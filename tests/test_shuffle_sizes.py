@@ -85,3 +85,12 @@ def test_the_fact_grain_is_checked_without_shuffling_every_key(star):
 
     assert counts == [(1, 1), (1, 20_001)]
     assert shuffled < 1.5 * one_shuffle_of(facts.select("trip_key"))
+
+
+def test_corrections_are_reported_without_joining_the_untouched_trips(spark, trips, folder):
+    query = all_queries()["merge_rerun_proof"]
+
+    counts, shuffled = measured(lambda: query(spark, folder), "attempt", "inserted", "copied")
+
+    assert counts == [(1, 1, 20_000), (2, 0, 20_001)]
+    assert shuffled < 2.5 * one_shuffle_of(trips.select(*TRIP_KEY, "fare_amount", "tip_amount"))
