@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.analytics import reconciliation
 from kerbside.functions.sql import named
 from kerbside.layers.trips import with_bronze_names
-from kerbside.operators.dedupe import keep_greatest, resolve_repeats
+from kerbside.operators.dedupe import resolve_repeats
 from kerbside.operators.joins import join_on
 from kerbside.operators.merge import ACTION, compare
 from kerbside.operators.sieve import Sieve
@@ -133,7 +133,7 @@ def merge_rerun_proof(spark: SparkSession, input_folder: str) -> DataFrame:
 
 def _loaded_charges(inputs: Inputs) -> Table:
     table = Warehouse.scratch(inputs.spark).table("trip_charges", _TRIP_CHARGES)
-    table.append(keep_greatest(inputs.trips, TRIP_SORT_KEY, _CORRECTABLE))
+    table.append(resolve_repeats(inputs.trips, TRIP_SORT_KEY, _CORRECTABLE))
     return table
 
 

@@ -94,3 +94,14 @@ def test_corrections_are_reported_without_joining_the_untouched_trips(spark, tri
 
     assert counts == [(1, 1, 20_000), (2, 0, 20_001)]
     assert shuffled < 2.5 * one_shuffle_of(trips.select(*TRIP_KEY, "fare_amount", "tip_amount"))
+
+
+def test_the_loaded_charges_cross_one_shuffle(spark, trips, folder):
+    query = all_queries()["trip_corrections_upsert"]
+
+    totals, shuffled = measured(
+        lambda: query(spark, folder), "count(*)", "count_if(action = 'untouched')"
+    )
+
+    assert totals == [(20_001, 20_000)]
+    assert shuffled < 2 * one_shuffle_of(trips.select(*TRIP_KEY, "fare_amount", "tip_amount"))
