@@ -92,7 +92,7 @@ def refresh_facts(
         trips = within.keep(trips)
     facts = trip_facts(trips, _weather_hours(warehouse), labels, run.started_at, run.settings)
     warehouse["fact_trips"].reload(
-        facts, _SET_ON_INSERT, delete_missing=True, partitions=dates, within=within
+        facts, _SET_ON_INSERT, delete_missing=True, partitions=dates, within=within, gathered=True
     )
 
 

@@ -105,3 +105,13 @@ def test_the_loaded_charges_cross_one_shuffle(spark, trips, folder):
 
     assert totals == [(20_001, 20_000)]
     assert shuffled < 2 * one_shuffle_of(trips.select(*TRIP_KEY, "fare_amount", "tip_amount"))
+
+
+def test_facts_are_written_where_their_silver_trips_are_read(warehouse, trips, inputs):
+    silver.upsert_trips(warehouse, trips, Run())
+
+    shuffled = shuffled_bytes(lambda: gold.refresh_facts(warehouse, inputs.labels, Run()))
+
+    facts = warehouse["fact_trips"].read()
+    assert (facts.count(), len(facts.inputFiles())) == (20_000, 3)
+    assert shuffled < one_shuffle_of(facts) / 4
