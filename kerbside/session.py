@@ -26,6 +26,16 @@ _COMMON_OPTIONS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# A trip takes 20 bytes in Parquet and over 200 in a sort, so Spark's usual split of 128 MB would
+# be gigabytes in one task. The cost of opening a file shrinks with the split, so that as many small
+# files share a task as before.
+_SPLIT_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 * 1024 * 1024,
+    "spark.sql.files.openCostInBytes": 512 * 1024,
+}
+_OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_WRITERS = 8
+
 
 def open_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Open a session whose master and resources come from ``spark-submit`` or ``options``."""
@@ -47,6 +57,20 @@ def local_session(cores: int, options: Mapping[str, str] | None = None) -> Spark
     return open_session({**local_options, **(options or {})})
 
 
+def bound_tasks(spark: SparkSession) -> None:
+    """Keep what one task reads, and so sorts or aggregates, the same however large a table is.
+
+    A task that writes to only a few partitions does so without sorting its rows. DataFrames are
+    planned when they run, so the settings stay on the session. Smaller splits are left as they are.
+    """
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    for setting, most in _SPLIT_BYTES.items():
+        if in_bytes(spark.conf.get(setting)) > most:
+            spark.conf.set(setting, most)
+    if spark.conf.get(_OPEN_WRITERS_SETTING, None) is None:
+        spark.conf.set(_OPEN_WRITERS_SETTING, _OPEN_WRITERS)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the checkpoint folder that every executor can reach.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside import schemas
 from kerbside.errors import SourceError
+from kerbside.session import bound_tasks
 
 DECLARED: dict[str, schemas.Schema] = {
     "taxi_trips": schemas.BRONZE_TRIPS,
@@ -27,6 +28,7 @@ class Inputs:
     """The sources in ``folder``, each a file or a folder named ``<source>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        bound_tasks(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 

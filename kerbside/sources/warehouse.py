@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from kerbside import schemas
 from kerbside.functions.text import month_or_none
 from kerbside.functions.times import day_of, month_of
-from kerbside.session import scratch_path
+from kerbside.session import bound_tasks, scratch_path
 from kerbside.sources.spec import Partitioning, TableSpec
 from kerbside.sources.table import Table
 
@@ -59,6 +59,7 @@ class Warehouse:
     """The tables under one folder. Those in ``TABLES`` are items: ``warehouse["dim_date"]``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        bound_tasks(spark)
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._opened: dict[str, Table] = {}
