@@ -10,7 +10,7 @@ from kerbside.functions.text import file_name, month_in
 from kerbside.functions.times import month_text
 from kerbside.layers import charges, codes, trips
 from kerbside.layers.trips import ZONE_ROLES
-from kerbside.operators.dedupe import count_copies
+from kerbside.operators.dedupe import count_copies, repeat_sieve
 from kerbside.operators.joins import key_usage
 from kerbside.quality.checks import (
     ADVISORY,
@@ -201,6 +201,14 @@ def _file_balances(tables: Tables) -> DataFrame:
     )
 
 
+def _copies(tables: Tables) -> DataFrame:
+    """The ``copies`` of each distinct row. Only rows that may have several are shuffled whole."""
+    rows = tables["bronze_trips"]
+    repeats = repeat_sieve(rows, [*TRIP])
+    counted = count_copies(repeats.keep(rows), [*TRIP]).select("copies")
+    return counted.union(repeats.rest(rows).selectExpr("1L"))
+
+
 def _zone_usage(tables: Tables) -> DataFrame:
     return key_usage(
         tables["bronze_trips"], ZONE_ROLES, tables["bronze_zones"].select("location_id")
@@ -213,7 +221,7 @@ PROBES = (
         lambda tables: tables["bronze_trips"],
         COMPLETENESS_CHECKS + VALIDITY_CHECKS + CONSISTENCY_CHECKS + CHARGE_CHECKS,
     ),
-    Probe(TABLE, lambda tables: count_copies(tables["bronze_trips"], [*TRIP]), (NO_EXACT_COPIES,)),
+    Probe(TABLE, _copies, (NO_EXACT_COPIES,)),
     Probe(TABLE, _zone_usage, LOOKUP_CHECKS),
     Probe(TABLE, _file_balances, FIDELITY_CHECKS),
 )

@@ -115,3 +115,13 @@ def test_facts_are_written_where_their_silver_trips_are_read(warehouse, trips, i
     facts = warehouse["fact_trips"].read()
     assert (facts.count(), len(facts.inputFiles())) == (20_000, 3)
     assert shuffled < one_shuffle_of(facts) / 4
+
+
+def test_exact_copies_are_counted_without_shuffling_every_row(trips):
+    suite = SUITES["bronze"].only(taxi_trips=["no_exact_duplicate_rows"])
+    tables = Tables.of({"bronze_trips": trips.union(trips.where(FIRST_TRIP))})
+
+    counts, shuffled = measured(lambda: suite.run(tables), "failed_rows", "total_rows")
+
+    assert counts == [(1, 20_001)]
+    assert shuffled < one_shuffle_of(trips) / 2
