@@ -38,6 +38,7 @@ def test_a_smaller_split_is_left_as_it_is(one_core, input_folder):
         "bronze_trips_load",
         "trip_file_replace",
         "silver_status_shares",
+        "borough_flow_matrix",
     ],
 )
 def test_a_query_runs_on_bounded_splits(one_core, input_folder, name):
