@@ -40,6 +40,7 @@ def test_a_smaller_split_is_left_as_it_is(one_core, input_folder):
         "silver_status_shares",
         "borough_flow_matrix",
         "demand_by_hour_of_week",
+        "learned_zone_segments",
     ],
 )
 def test_a_query_runs_on_bounded_splits(one_core, input_folder, name):
