@@ -8,6 +8,7 @@ from kerbside.functions.text import file_name
 from kerbside.layers.trips import ZONE_ROLES, with_bronze_names
 from kerbside.operators.classify import IS_QUARANTINED
 from kerbside.operators.joins import count_sides, key_usage, lookup_join
+from kerbside.operators.sieve import unpaired
 from kerbside.schemas import TRIP
 from kerbside.session import materialize
 
@@ -128,12 +129,17 @@ def zone_gaps(bronze: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per pickup date, the facts added, withdrawn and repriced between two states, and the sums."""
+    """Per pickup date, the facts added, withdrawn and repriced between two states, and the sums.
 
-    def state(facts: DataFrame, name: str) -> DataFrame:
-        amounts = f"struct(fare_amount, total_amount) AS {name}"
-        return facts.selectExpr("pickup_date", "trip_key", amounts)
+    A fact that is the same in both states is counted where it is read, without being joined.
+    """
+    key = ["pickup_date", "trip_key"]
+
+    def state(facts: DataFrame, *names: str) -> DataFrame:
+        amounts = (f"struct(fare_amount, total_amount) AS {name}" for name in names)
+        return facts.selectExpr(*key, *amounts)
 
+    changed = unpaired(before, after, [*key, "fare_amount", "total_amount"])
     sums = {
         f"{figure}_{side}": exact_sum_or_zero(f"{side}.{amount}")
         for figure, amount in (("fares", "fare_amount"), ("revenue", "total_amount"))
@@ -141,8 +147,9 @@ def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
     }
     in_both = "before IS NOT NULL AND after IS NOT NULL"
     return (
-        state(before, "before")
-        .join(state(after, "after"), ["pickup_date", "trip_key"], "full")
+        state(changed.keep(before), "before")
+        .join(state(changed.keep(after), "after"), key, "full")
+        .union(state(changed.rest(before), "before", "after"))
         .groupBy("pickup_date")
         .agg(
             *named(

@@ -39,6 +39,18 @@ def measured(job: Callable[[], DataFrame], *columns: str) -> tuple[list, int]:
     return result, shuffled_bytes(lambda: result.extend(values(job(), *columns)))
 
 
+def test_a_restatement_report_joins_only_the_facts_that_changed(star):
+    before = star["fact_trips"].read()
+    after = before.withColumn("fare_amount", F.expr(f"IF({FIRST_TRIP}, NULL, fare_amount)"))
+
+    totals, shuffled = measured(
+        lambda: restated_days(before, after), "sum(trips_after)", "sum(repriced)", "sum(added)"
+    )
+
+    assert totals == [(20_000, 1, 0)]
+    assert shuffled < one_shuffle_of(before.select("trip_key", "fare_amount", "total_amount"))
+
+
 @pytest.fixture(scope="module")
 def folder(trips, inputs, tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("many")
