@@ -35,6 +35,8 @@ _SPLIT_BYTES = {
 }
 _OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _OPEN_WRITERS = 8
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+_ADAPTIVE_SHUFFLE_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def open_session(options: Mapping[str, str] | None = None) -> SparkSession:
@@ -71,6 +73,20 @@ def bound_tasks(spark: SparkSession) -> None:
         spark.conf.set(_OPEN_WRITERS_SETTING, _OPEN_WRITERS)
 
 
+def bound_shuffles(scan: DataFrame) -> None:
+    """Give the session's shuffles at least one partition for each file split of ``scan``.
+
+    Spark merges shuffle partitions that are small, but never divides those of a window or an
+    aggregate, so with a fixed number each task would sort a fixed share of the table. As with
+    :func:`bound_tasks`, the setting stays on the session. A larger number is left as it is.
+    """
+    conf, splits = scan.sparkSession.conf, scan.select().rdd.getNumPartitions()
+    for setting in (_SHUFFLE_SETTING, _ADAPTIVE_SHUFFLE_SETTING):
+        partitions = conf.get(setting)
+        if partitions is not None and int(partitions) < splits:
+            conf.set(setting, splits)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the checkpoint folder that every executor can reach.
 

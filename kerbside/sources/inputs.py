@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside import schemas
 from kerbside.errors import SourceError
-from kerbside.session import bound_tasks
+from kerbside.session import bound_shuffles, bound_tasks
 
 DECLARED: dict[str, schemas.Schema] = {
     "taxi_trips": schemas.BRONZE_TRIPS,
@@ -64,8 +64,10 @@ class Inputs:
 
     @cached_property
     def trips(self) -> DataFrame:
-        """Uncleaned meter records that were loaded earlier."""
-        return self.read("taxi_trips")
+        """Uncleaned meter records that were loaded earlier. Shuffles are sized to hold them."""
+        trips = self.read("taxi_trips")
+        bound_shuffles(trips)
+        return trips
 
     @cached_property
     def landing(self) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Many made-up trips, and the bytes that Spark shuffles for a job on them."""
+"""Many made-up trips, and what Spark shuffles for a job on them."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,3 +42,21 @@ def shuffled_bytes(job: Callable[[], object]) -> int:
 def one_shuffle_of(rows: DataFrame) -> int:
     """The bytes that it takes to shuffle these rows once."""
     return shuffled_bytes(rows.repartition(4).write.format("noop").mode("overwrite").save)
+
+
+def most_rows_shuffled_to_a_task(job: Callable[[], object]) -> int:
+    context, tag = SparkSession.active().sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = (tracker.getJobInfo(job_id).get() for job_id in tracker.getJobIdsForTag(tag))
+    stages = {stage for info in jobs for stage in info.stageIds()}
+    return max(
+        tasks.apply(index).taskMetrics().get().shuffleReadMetrics().recordsRead()
+        for tasks in (context.statusStore().taskList(stage, 0, 10_000) for stage in stages)
+        for index in range(tasks.size())
+    )

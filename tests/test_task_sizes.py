@@ -5,8 +5,11 @@ from pyspark.sql import SparkSession
 
 from kerbside.queries.index import all_queries
 from kerbside.sources.inputs import Inputs
+from tests.measuring import many_trips, most_rows_shuffled_to_a_task
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
+PARTITIONS = "spark.sql.shuffle.partitions"
+ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 @pytest.fixture
@@ -47,3 +50,50 @@ def test_a_query_runs_on_bounded_splits(one_core, input_folder, name):
     all_queries()[name](one_core, input_folder)
 
     assert one_core.conf.get(SPLIT) == str(16 * 1024 * 1024)
+
+
+@pytest.fixture
+def miniature(spark) -> SparkSession:
+    """A new session with two shuffle partitions, to which a megabyte is a large table."""
+    session = spark.newSession()
+    session.conf.set(PARTITIONS, 2)
+    session.conf.set(SPLIT, "64k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    return session
+
+
+@pytest.fixture(scope="module")
+def growing_folders(inputs, tmp_path_factory) -> list[str]:
+    """Two input folders, the second with four times as many trip files of the same size."""
+    folders = {count: tmp_path_factory.mktemp("growing") for count in (10_000, 40_000)}
+    for count, folder in folders.items():
+        writer = many_trips(count).write.option("maxRecordsPerFile", 5_000)
+        writer.parquet(f"{folder}/taxi_trips.parquet")
+        inputs.zones.write.parquet(f"{folder}/taxi_zones.parquet")
+    return [str(folder) for folder in folders.values()]
+
+
+@pytest.mark.parametrize("setting", [PARTITIONS, ADAPTIVE_PARTITIONS])
+def test_shuffle_partitions_rise_with_the_trips_and_never_fall(miniature, growing_folders, setting):
+    miniature.conf.set(setting, 2)
+
+    many, few = (Inputs(miniature, folder).trips for folder in reversed(growing_folders))
+
+    assert int(miniature.conf.get(setting)) == many.rdd.getNumPartitions()
+    assert many.rdd.getNumPartitions() > few.rdd.getNumPartitions() > 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "silver_status_shares",
+    ],
+)
+def test_more_trips_do_not_make_larger_tasks_after_the_shuffle(miniature, growing_folders, name):
+    def largest_task(folder: str) -> int:
+        query = all_queries()[name]
+        return most_rows_shuffled_to_a_task(lambda: query(miniature, folder).collect())
+
+    small, large = map(largest_task, growing_folders)
+
+    assert 0 < large < 1.5 * small
