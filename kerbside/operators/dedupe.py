@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from kerbside.functions.keys import fingerprint
 from kerbside.functions.sql import named
 from kerbside.operators.joins import prefilter
-from kerbside.operators.sieve import Sieve
+from kerbside.operators.sieve import Sieve, may_be_listed
+from kerbside.session import materialize_unmerged
 
 Chooser = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 
@@ -38,6 +39,15 @@ def resolve_repeats(rows: DataFrame, key: Sequence[str], precedence: Sequence[st
     return keep_greatest(repeats.keep(rows), key, precedence).union(repeats.rest(rows))
 
 
+def resolve_table_repeats(
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[str]
+) -> DataFrame:
+    """:func:`resolve_repeats` for a whole table, which takes one more job to keep tasks small."""
+    repeated = materialize_unmerged(_repeated_hashes(rows, key), "key_hash")
+    may_repeat = may_be_listed(repeated, fingerprint(key))
+    return keep_greatest(rows.where(may_repeat), key, precedence).union(rows.where(~may_repeat))
+
+
 def _deciding(key: Sequence[str], precedence: Sequence[str]) -> list[str]:
     return [name for name in dict.fromkeys(precedence) if name not in key]
 

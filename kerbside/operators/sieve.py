@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.keys import fingerprint
@@ -14,7 +16,12 @@ from kerbside.session import materialize
 # A bucket takes about 64 bytes in a broadcast hash table.
 BUCKETS = 1 << 20
 
-_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_sieved, {by}) & 63))" for by in (52, 58))
+
+def _two_bits(key_hash: str) -> str:
+    return " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {by}) & 63))" for by in (52, 58))
+
+
+_BITS = _two_bits("_sieved")
 
 
 @dataclass(frozen=True)
@@ -33,8 +40,7 @@ class Sieve:
     @classmethod
     def of(cls, hashes: DataFrame, key_hash: str, or_else: str = "false") -> "Sieve":
         """List the values of the one column of ``hashes``."""
-        by_bucket = hashes.toDF("_sieved").groupBy(*named(_bucket=f"pmod(_sieved, {BUCKETS})"))
-        return cls(key_hash, materialize(by_bucket.agg(*named(_bits=f"bit_or({_BITS})"))), or_else)
+        return cls(key_hash, materialize(_filled_buckets(hashes)), or_else)
 
     @classmethod
     def of_rows(cls, rows: DataFrame, key_hash: str, or_else: str = "false") -> "Sieve":
@@ -62,6 +68,24 @@ class Sieve:
         )
 
 
+def _filled_buckets(hashes: DataFrame) -> DataFrame:
+    by_bucket = hashes.toDF("_sieved").groupBy(*named(_bucket=f"pmod(_sieved, {BUCKETS})"))
+    return by_bucket.agg(*named(_bits=f"bit_or({_BITS})"))
+
+
+def may_be_listed(hashes: DataFrame, key_hash: str) -> Column:
+    """A :class:`Sieve` as a condition without a join, which is true or false for every row.
+
+    The buckets reach the tasks as one array, which takes 8 MB however many hashes are listed.
+    """
+    filled, bits = (column.to_numpy() for column in _filled_buckets(hashes).toArrow())
+    buckets = np.zeros(BUCKETS, dtype=np.int64)
+    buckets[filled] = bits
+    shared = hashes.sparkSession.createDataFrame(pa.table({"buckets": [buckets]})).scalar()
+    found = F.get(shared, F.expr(f"int(pmod({key_hash}, {BUCKETS}))"))
+    return F.bitwise_not(found).bitwiseAND(F.expr(_two_bits(key_hash))).eqNullSafe(0)
+
+
 def unpaired(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Sieve:
     """A sieve that holds back only rows whose fingerprint occurs exactly once on either side."""
     row_hash = named(_hash=fingerprint(columns))

@@ -8,16 +8,20 @@ from kerbside.layers.fact import bare_facts
 from kerbside.layers.trips import repair, valid_versions
 from kerbside.layers.weather import observations
 from kerbside.layers.zones import clean_zones, zone_dimension
+from kerbside.operators.dedupe import resolve_table_repeats
 from kerbside.sources.inputs import Inputs
 
 
 class Derived(Inputs):
-    """An input folder together with lazy views of what silver and gold would make of it."""
+    """An input folder together with views of what silver and gold would make of it."""
 
     @cached_property
     def facts(self) -> DataFrame:
-        """The valid trips under their fact names, without their issue lists."""
-        return bare_facts(repair(valid_versions(self.trips)))
+        """The valid trips under their fact names, without their issue lists.
+
+        The trips that were sent more than once are found at once, and only they are sorted.
+        """
+        return bare_facts(repair(valid_versions(self.trips, choose=resolve_table_repeats)))
 
     @cached_property
     def typed_weather(self) -> DataFrame:

@@ -87,6 +87,11 @@ def bound_shuffles(scan: DataFrame) -> None:
             conf.set(setting, splits)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before Spark merges the small ones."""
+    return int(spark.conf.get(_ADAPTIVE_SHUFFLE_SETTING) or spark.conf.get(_SHUFFLE_SETTING))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the checkpoint folder that every executor can reach.
 
@@ -124,6 +129,15 @@ def materialize_derived(rows: DataFrame) -> DataFrame:
     return materialize(rows.selectExpr("struct(*) AS row")).select("row.*")
 
 
+def materialize_unmerged(groups: DataFrame, key: str) -> DataFrame:
+    """:func:`materialize` an aggregate by ``key``, with one task for each shuffle partition.
+
+    Spark merges partitions by their compressed size, and narrow rows take ten times that in a hash
+    table. Asking for the partitioning that the aggregate has anyway keeps it, without a shuffle.
+    """
+    return materialize(groups.repartition(shuffle_partitions(groups.sparkSession), key))
+
+
 def run_together(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     """Submit independent jobs side by side, wait for all, and raise the first one's failure."""
     inherit = inheritable_thread_target(spark)

@@ -45,6 +45,14 @@ def one_shuffle_of(rows: DataFrame) -> int:
 
 
 def most_rows_shuffled_to_a_task(job: Callable[[], object]) -> int:
+    return max(task.shuffleReadMetrics().recordsRead() for task in _task_metrics(job))
+
+
+def most_memory_of_a_task(job: Callable[[], object]) -> int:
+    return max(task.peakExecutionMemory() for task in _task_metrics(job))
+
+
+def _task_metrics(job: Callable[[], object]) -> list:
     context, tag = SparkSession.active().sparkContext._jsc.sc(), uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -55,8 +63,8 @@ def most_rows_shuffled_to_a_task(job: Callable[[], object]) -> int:
     tracker = context.statusTracker()
     jobs = (tracker.getJobInfo(job_id).get() for job_id in tracker.getJobIdsForTag(tag))
     stages = {stage for info in jobs for stage in info.stageIds()}
-    return max(
-        tasks.apply(index).taskMetrics().get().shuffleReadMetrics().recordsRead()
+    return [
+        tasks.apply(index).taskMetrics().get()
         for tasks in (context.statusStore().taskList(stage, 0, 10_000) for stage in stages)
         for index in range(tasks.size())
-    )
+    ]

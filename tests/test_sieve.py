@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from kerbside.operators.dedupe import keep_greatest, resolve_repeats
+from kerbside.operators.dedupe import keep_greatest, resolve_repeats, resolve_table_repeats
 from kerbside.operators.merge import DUPLICATE_KEY_MESSAGE
 from kerbside.plans import silver
 from kerbside.plans.run import Run
@@ -31,6 +31,21 @@ def test_resolving_only_the_repeats_keeps_the_greatest_rows(spark):
     assert_same_rows(resolve_repeats(rows, ["k"], ["v"]), keep_greatest(rows, ["k"], ["v"]))
 
 
+@pytest.mark.parametrize("buckets", [1, 1_024])
+@pytest.mark.parametrize("count", [0, 1, 300, 900])
+def test_a_table_keeps_its_greatest_rows_however_many_repeat(spark, monkeypatch, buckets, count):
+    monkeypatch.setattr("kerbside.operators.sieve.BUCKETS", buckets)
+    key = (
+        "CASE id % 280 WHEN 0 THEN NULL WHEN 1 THEN double('NaN')"
+        " WHEN 100 THEN 0D WHEN 101 THEN double('-0.0') ELSE id % 280 END"
+    )
+    rows = spark.range(count).selectExpr(f"{key} AS k", "nullif(id % 3, 0) AS v", "id")
+
+    resolved = resolve_table_repeats(rows, ["k"], ["v", "id"])
+
+    assert_same_rows(resolved, keep_greatest(rows, ["k"], ["v", "id"]))
+
+
 @pytest.mark.usefixtures("crowded")
 def test_a_merge_finds_its_matches_whichever_side_of_a_partition_is_smaller(spark, warehouse):
     def notes(ids: list, note: str):

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from kerbside.queries.index import all_queries
+from kerbside.schemas import PICKUP
 from kerbside.sources.inputs import Inputs
-from tests.measuring import many_trips, most_rows_shuffled_to_a_task
+from tests.measuring import many_trips, most_memory_of_a_task, most_rows_shuffled_to_a_task
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -100,3 +101,22 @@ def test_more_trips_do_not_make_larger_tasks_after_the_shuffle(miniature, growin
     small, large = map(largest_task, growing_folders)
 
     assert 0 < large < 1.5 * small
+
+
+@pytest.fixture(scope="module")
+def one_row_group(inputs, tmp_path_factory) -> str:
+    """An input folder whose trips a single task has to read."""
+    folder = tmp_path_factory.mktemp("undivided")
+    many_trips(400_000).coalesce(1).write.parquet(f"{folder}/taxi_trips.parquet")
+    inputs.zones.write.parquet(f"{folder}/taxi_zones.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["borough_flow_matrix"])
+def test_trips_that_were_sent_once_are_not_sorted(one_core, one_row_group, name):
+    in_order = Inputs(one_core, one_row_group).trips.sortWithinPartitions(PICKUP)
+    one_sort = most_memory_of_a_task(in_order.write.format("noop").mode("overwrite").save)
+
+    largest = most_memory_of_a_task(lambda: all_queries()[name](one_core, one_row_group).collect())
+
+    assert 0 < largest < 0.6 * one_sort
