@@ -25,6 +25,9 @@ from kerbside.settings import DEFAULTS, Settings
 
 def by_hour_of_week(facts: DataFrame, dim_zone: DataFrame) -> DataFrame:
     """Trips per borough, weekday and hour, with each slot's share and rank in its borough."""
+    # The total takes the order of the rank, so that both need only one window and one sort.
+    by_demand = "PARTITION BY borough ORDER BY trips DESC"
+    all_slots = f"{by_demand} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (
         with_borough(facts, dim_zone, "pickup_location_id", "borough")
         .groupBy(
@@ -38,8 +41,8 @@ def by_hour_of_week(facts: DataFrame, dim_zone: DataFrame) -> DataFrame:
             *named(
                 is_weekend=is_weekend("day_of_week"),
                 trips="trips",
-                pct=percent("trips", "sum(trips) OVER (PARTITION BY borough)"),
-                demand_rank="rank() OVER (PARTITION BY borough ORDER BY trips DESC)",
+                pct=percent("trips", f"sum(trips) OVER ({all_slots})"),
+                demand_rank=f"rank() OVER ({by_demand})",
             ),
         )
     )

@@ -65,6 +65,11 @@ def test_trips_are_never_shuffled_by_zone_to_find_their_borough(spark, input_fol
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
 
 
+def test_the_share_and_rank_of_a_slot_take_one_sort(spark, input_folder, plan_of):
+    plan = plan_of(travel.demand_by_hour_of_week(spark, input_folder))
+    assert plan.count("Sort [borough") == 1
+
+
 def test_a_checks_history_is_shuffled_once_and_by_day(spark, input_folder, plan_of):
     trend = monitoring.dq_check_trend(spark, input_folder)
     trend.collect()

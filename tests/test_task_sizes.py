@@ -112,7 +112,7 @@ def one_row_group(inputs, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["borough_flow_matrix"])
+@pytest.mark.parametrize("name", ["borough_flow_matrix", "demand_by_hour_of_week"])
 def test_trips_that_were_sent_once_are_not_sorted(one_core, one_row_group, name):
     in_order = Inputs(one_core, one_row_group).trips.sortWithinPartitions(PICKUP)
     one_sort = most_memory_of_a_task(in_order.write.format("noop").mode("overwrite").save)
