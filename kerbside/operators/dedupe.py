@@ -3,12 +3,13 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbside.functions.keys import fingerprint
 from kerbside.functions.sql import named
 from kerbside.operators.joins import prefilter
 from kerbside.operators.sieve import Sieve, may_be_listed
-from kerbside.session import materialize_unmerged
+from kerbside.session import materialize_unmerged, shuffle_partitions
 
 Chooser = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 
@@ -42,8 +43,14 @@ def resolve_repeats(rows: DataFrame, key: Sequence[str], precedence: Sequence[st
 def resolve_table_repeats(
     rows: DataFrame, key: Sequence[str], precedence: Sequence[str]
 ) -> DataFrame:
-    """:func:`resolve_repeats` for a whole table, which takes one more job to keep tasks small."""
-    repeated = materialize_unmerged(_repeated_hashes(rows, key), "key_hash")
+    """:func:`resolve_repeats` for a whole table, in small tasks however its files were written.
+
+    One task has to read all of a Parquet row group, so the fingerprints are dealt out before they
+    are counted. The copies of a hot key go to a different task from each split.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    dealt = _key_hashes(rows, key).repartition(partitions, "key_hash", F.spark_partition_id())
+    repeated = materialize_unmerged(_repeated(dealt), "key_hash")
     may_repeat = may_be_listed(repeated, fingerprint(key))
     return keep_greatest(rows.where(may_repeat), key, precedence).union(rows.where(~may_repeat))
 
@@ -72,5 +79,12 @@ def repeat_sieve(rows: DataFrame, key: Sequence[str]) -> Sieve:
 
 
 def _repeated_hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    hashes = rows.select(*named(key_hash=fingerprint(key)))
+    return _repeated(_key_hashes(rows, key))
+
+
+def _key_hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.select(*named(key_hash=fingerprint(key)))
+
+
+def _repeated(hashes: DataFrame) -> DataFrame:
     return count_copies(hashes, ["key_hash"]).where("copies > 1").drop("copies")

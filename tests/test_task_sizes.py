@@ -120,3 +120,15 @@ def test_trips_that_were_sent_once_are_not_sorted(one_core, one_row_group, name)
     largest = most_memory_of_a_task(lambda: all_queries()[name](one_core, one_row_group).collect())
 
     assert 0 < largest < 0.6 * one_sort
+
+
+def test_a_larger_row_group_does_not_make_a_larger_task(miniature, growing_folders, one_row_group):
+    miniature.conf.set(SPLIT, "512k")
+
+    def largest_task(folder: str) -> int:
+        query = all_queries()["learned_zone_segments"]
+        return most_memory_of_a_task(lambda: query(miniature, folder).collect())
+
+    small, large = map(largest_task, (growing_folders[0], one_row_group))
+
+    assert 0 < large < 1.2 * small
